@@ -1,0 +1,204 @@
+"""Positions within ordered groups that stay balanced when one group is huge.
+
+`Window.partitionBy(key).orderBy(...)` sends every row of a key to one task. In a fleet feed
+one tracker can carry a third of all rows, so that task would hold a third of the data.
+`order_within_groups` computes the same row numbers with one range shuffle instead:
+
+1. Range-partition on (keys, order). Spark samples the sort key, so a hot key is cut into
+   many contiguous slices; each partition is then sorted locally.
+2. One Arrow pass per partition numbers the rows of each key run locally, from the start
+   and from the end, and notes each run's first and last values.
+3. A key that spans partitions needs the counts of the slices before and after it. Those
+   come from a per-(partition, key) aggregate. Only keys cut by a partition boundary need a
+   correction, so the correction table has at most about two rows per partition (times the
+   sub-keys of a counter) whatever the data size: a proven bound, hence broadcast.
+
+The result equals `row_number()` over `Window.partitionBy(keys).orderBy(order)` (and its
+descending twin), provided `order` is a total order within each key.
+"""
+
+from __future__ import annotations
+
+from dataclasses import dataclass, field
+from functools import reduce
+
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+from pyspark import StorageLevel
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+PID = "__pid"
+
+
+@dataclass(frozen=True)
+class Counter:
+    """Number the rows where `where` holds, per group and per `subkeys` within the group.
+
+    Adds `<name>_pos` (1 for the first such row) and `<name>_rpos` (1 for the last); both are
+    NULL on rows where `where` is false or NULL.
+    """
+
+    name: str
+    where: Column | None = None
+    subkeys: tuple[str, ...] = field(default_factory=tuple)
+
+
+def _codes(frame: pd.DataFrame, cols: list[str]) -> np.ndarray:
+    """One integer code per distinct combination of `cols`, NULL equal to NULL."""
+    if not cols:
+        return np.zeros(len(frame), dtype=np.int64)
+    combined = np.zeros(len(frame), dtype=np.int64)
+    for c in cols:
+        codes, uniques = pd.factorize(frame[c], use_na_sentinel=False)
+        combined = combined * (len(uniques) + 1) + codes
+    return combined
+
+
+def _local_numbers(keys, counters, ends):
+    """Build the per-partition Arrow function (rows arrive sorted by keys, then order).
+
+    `counters` is a list of (name, subkeys) pairs: the closure must not hold Columns.
+    """
+
+    def run(batches):
+        batch_list = list(batches)
+        if not batch_list:
+            return
+        table = pa.Table.from_batches(batch_list)
+        n = table.num_rows
+        if n == 0:
+            return
+        wanted = sorted(set(keys) | {c for _, subkeys in counters for c in subkeys}
+                        | {f"__w_{name}" for name, _ in counters})
+        frame = table.select(wanted).to_pandas()
+        key_codes = _codes(frame, list(keys))
+        change = np.ones(n, dtype=bool)
+        change[1:] = key_codes[1:] != key_codes[:-1]
+        run_id = np.cumsum(change) - 1
+        starts = np.flatnonzero(change)
+        stops = np.append(starts[1:] - 1, n - 1)
+        out = table
+        for c in ends:
+            col = table.column(c)
+            out = out.append_column(f"__first_{c}", col.take(pa.array(starts[run_id])))
+            out = out.append_column(f"__last_{c}", col.take(pa.array(stops[run_id])))
+        for name, subkeys in counters:
+            where = frame[f"__w_{name}"].fillna(False).to_numpy(dtype=bool)
+            pos = np.zeros(n, dtype=np.int64)
+            rpos = np.zeros(n, dtype=np.int64)
+            if where.any():
+                groups = pd.DataFrame({"run": run_id[where]})
+                for i, c in enumerate(subkeys):
+                    groups[f"sub{i}"] = _codes(frame.loc[where], [c])
+                grouped = groups.groupby(list(groups.columns), sort=False)
+                first = grouped.cumcount().to_numpy() + 1
+                size = grouped["run"].transform("size").to_numpy()
+                pos[where] = first
+                rpos[where] = size - first + 1
+            out = out.append_column(f"__lpos_{name}", pa.array(pos, mask=~where))
+            out = out.append_column(f"__lrpos_{name}", pa.array(rpos, mask=~where))
+        yield from out.to_batches()
+
+    return run
+
+
+def order_within_groups(df: DataFrame, keys: list[str], order: list[Column | str],
+                        counters: list[Counter] = (), ends: list[str] = (),
+                        num_partitions: int | None = None) -> DataFrame:
+    """Number rows within groups of `keys` ordered by `order`, robust to hot keys.
+
+    Adds, for each counter, `<name>_pos` and `<name>_rpos` (see `Counter`), and for each
+    column `c` in `ends`, `first_<c>` and `last_<c>`: the values on the group's first and
+    last row. `order` must break all ties within a group so the numbering is deterministic.
+    `num_partitions` defaults to the session's shuffle partitions; it is fixed, so adaptive
+    execution does not re-cut the partitions the corrections refer to.
+    """
+    spark = df.sparkSession
+    keys = list(keys)
+    counters = list(counters)
+    ends = list(ends)
+    n_parts = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    order_cols = [F.col(c) if isinstance(c, str) else c for c in order]
+
+    staged = df
+    for ct in counters:
+        staged = staged.withColumn(f"__w_{ct.name}", F.coalesce(
+            ct.where if ct.where is not None else F.lit(True), F.lit(False)))
+    ranged = (staged.repartitionByRange(n_parts, *[F.col(k) for k in keys], *order_cols)
+              .sortWithinPartitions(*[F.col(k) for k in keys], *order_cols)
+              .withColumn(PID, F.spark_partition_id()))
+
+    extra = []
+    for c in ends:
+        dtype = ranged.schema[c].dataType
+        extra += [T.StructField(f"__first_{c}", dtype), T.StructField(f"__last_{c}", dtype)]
+    for ct in counters:
+        extra += [T.StructField(f"__lpos_{ct.name}", T.LongType()),
+                  T.StructField(f"__lrpos_{ct.name}", T.LongType())]
+    plain = [(ct.name, tuple(ct.subkeys)) for ct in counters]
+    local = ranged.mapInArrow(_local_numbers(keys, plain, ends),
+                              T.StructType(ranged.schema.fields + extra))
+
+    # The numbered rows feed both the slice summaries and the result, so they are kept
+    # once; recomputing them would repeat the range shuffle and could cut keys differently.
+    local = local.persist(StorageLevel.MEMORY_AND_DISK)
+
+    # Per (partition, key) slice summaries; a key with more than one slice was cut by a
+    # partition boundary and needs the counts and end values of its other slices.
+    slice_aggs = [F.count(F.lit(1)).alias("__rows")]
+    for c in ends:
+        slice_aggs += [F.first(f"__first_{c}").alias(f"__sfirst_{c}"),
+                       F.first(f"__last_{c}").alias(f"__slast_{c}")]
+    slices = local.groupBy(PID, *keys).agg(*slice_aggs)
+    by_key = Window.partitionBy(*keys)
+    slices = slices.withColumn("__slices", F.count(F.lit(1)).over(by_key)).where("__slices > 1")
+    whole = by_key.orderBy(PID).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    bound_cols = [F.col(c).alias(f"__bk_{c}") for c in [PID, *keys]]
+    for c in ends:
+        bound_cols += [F.first(f"__sfirst_{c}").over(whole).alias(f"__bfirst_{c}"),
+                       F.last(f"__slast_{c}").over(whole).alias(f"__blast_{c}")]
+    boundary = slices.select(*bound_cols, F.lit(True).alias("__cut"))
+
+    result = local
+    if ends:
+        b = F.broadcast(boundary)
+        on = reduce(lambda x, y: x & y,
+                    [result[c].eqNullSafe(b[f"__bk_{c}"]) for c in [PID, *keys]])
+        result = result.join(b, on, "left").select(
+            local["*"], *[b[c] for c in boundary.columns if not c.startswith("__bk_")])
+        for c in ends:
+            result = (result
+                      .withColumn(f"first_{c}", F.when(F.col("__cut"), F.col(f"__bfirst_{c}"))
+                                  .otherwise(F.col(f"__first_{c}")))
+                      .withColumn(f"last_{c}", F.when(F.col("__cut"), F.col(f"__blast_{c}"))
+                                  .otherwise(F.col(f"__last_{c}"))))
+
+    for ct in counters:
+        group = keys + list(ct.subkeys)
+        counts = local.where(F.col(f"__w_{ct.name}")).groupBy(PID, *group).agg(
+            F.max(f"__lpos_{ct.name}").alias("__n"))
+        by_group = Window.partitionBy(*group).orderBy(PID)
+        before = F.sum("__n").over(by_group.rowsBetween(Window.unboundedPreceding, -1))
+        after = F.sum("__n").over(by_group.rowsBetween(1, Window.unboundedFollowing))
+        offsets = (counts.select(PID, *group, F.coalesce(before, F.lit(0)).alias("__before"),
+                                 F.coalesce(after, F.lit(0)).alias("__after"))
+                   .where("__before > 0 OR __after > 0"))
+        o = F.broadcast(offsets.select(*[F.col(c).alias(f"__o_{c}") for c in [PID, *group]],
+                                       "__before", "__after"))
+        on = reduce(lambda x, y: x & y,
+                    [result[c].eqNullSafe(o[f"__o_{c}"]) for c in [PID, *group]])
+        kept = result.columns
+        result = result.join(o, on & result[f"__w_{ct.name}"], "left").select(
+            *[result[c] for c in kept], "__before", "__after")
+        result = (result
+                  .withColumn(f"{ct.name}_pos",
+                              F.col(f"__lpos_{ct.name}") + F.coalesce("__before", F.lit(0)))
+                  .withColumn(f"{ct.name}_rpos",
+                              F.col(f"__lrpos_{ct.name}") + F.coalesce("__after", F.lit(0)))
+                  .drop("__before", "__after"))
+
+    helper = [c for c in result.columns if c.startswith("__")]
+    return result.drop(*helper)
