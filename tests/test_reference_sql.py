@@ -1,0 +1,44 @@
+"""Jobs against plain DuckDB statements of the same rules, on the small and odd tables."""
+
+import math
+import os
+
+import duckdb
+import pytest
+
+from waypoint.jobs import models
+from waypoint.jobs.reference_sql import VEHICLE_PERIOD_DISPLACEMENT_SQL
+
+TABLES = ["vehicle_feed", "period_feed", "dim_operating_periods", "fact_vehicle_events",
+          "dim_vehicles", "mart_op_stats", "feed_lines", "run_requests"]
+
+
+def duck(folder, sql):
+    con = duckdb.connect()
+    for name in TABLES:
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{folder}/{name}.parquet')")
+    rel = con.execute(sql)
+    cols = [d[0] for d in rel.description]
+    return cols, rel.fetchall()
+
+
+def normal(value):
+    if isinstance(value, float):
+        return None if math.isnan(value) else round(value, 6)
+    return value
+
+
+def multiset(rows):
+    return sorted((tuple(normal(v) for v in r) for r in rows), key=repr)
+
+
+@pytest.fixture(params=["sf0.001", "sf0.01", "odd"])
+def folder(request, data_dir):
+    return os.path.join(data_dir, request.param)
+
+
+def test_vehicle_period_displacement(spark, folder):
+    got = models.vehicle_period_displacement(spark, folder)
+    cols, want = duck(folder, VEHICLE_PERIOD_DISPLACEMENT_SQL)
+    assert got.columns == cols
+    assert multiset(got.collect()) == multiset(want)

@@ -84,20 +84,16 @@ def update_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Flag each vehicle's first and last position update; other kinds are false."""
     rows = all_vehicle_rows(spark, tables_dir)
     numbered = number_vehicle_events(rows, None)
-    return numbered.select(
-        "vehicle_id", "event", "event_at", "source_file",
-        F.coalesce(F.col("upd_pos") == 1, F.lit(False)).alias("is_first_update"),
-        F.coalesce(F.col("upd_rpos") == 1, F.lit(False)).alias("is_last_update"))
+    return numbered.select("vehicle_id", "event", "event_at", "source_file",
+                           "is_first_update", "is_last_update")
 
 
 def period_update_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Flag each vehicle's first and last update within each operating period."""
     numbered = number_vehicle_events(all_vehicle_rows(spark, tables_dir),
                                      all_periods(spark, tables_dir))
-    return numbered.select(
-        "vehicle_id", "event", "event_at", "source_file", "operating_period_id",
-        F.coalesce(F.col("op_pos") == 1, F.lit(False)).alias("is_first_op_update"),
-        F.coalesce(F.col("op_rpos") == 1, F.lit(False)).alias("is_last_op_update"))
+    return numbered.select("vehicle_id", "event", "event_at", "source_file",
+                           "operating_period_id", "is_first_op_update", "is_last_op_update")
 
 
 def parse_event_times(spark: SparkSession, tables_dir: str) -> DataFrame:

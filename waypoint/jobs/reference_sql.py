@@ -1,0 +1,105 @@
+"""Plain-SQL statements of what the event jobs return, for checking them with DuckDB.
+
+They read the stored tables as views named like the tables and spell out the same rules
+without any of the distributed machinery: window functions over whole vehicles and a
+direct interval join. Table order is the scan order (`row_number() OVER ()` with DuckDB's
+default insertion-order preservation).
+"""
+
+# Usable vehicle rows: `on` exactly 'vehicle', an id, and ISO-8601 `at` as a UTC instant.
+VEHICLE_ROWS_SQL = r"""
+vehicle_rows AS (
+  SELECT * FROM (
+  SELECT data.id AS vehicle_id, event, organization_id, source_file,
+         row_number() OVER () AS pos,
+         CASE WHEN isnan(data.location.lat) THEN NULL ELSE data.location.lat END AS latitude,
+         CASE WHEN isnan(data.location.lng) THEN NULL ELSE data.location.lng END AS longitude,
+         CAST(try_cast(CASE WHEN regexp_matches("at", '[Zz]$|[+-]\d{2}:\d{2}$') THEN "at"
+                            ELSE "at" || 'Z' END AS TIMESTAMPTZ) AT TIME ZONE 'UTC' AS TIMESTAMP)
+           AS event_at
+  FROM vehicle_feed
+  WHERE "on" = 'vehicle' AND data.id IS NOT NULL
+    AND regexp_matches("at", '^\d{4}-\d{2}-\d{2}[Tt]\d{2}:\d{2}:\d{2}(\.\d{1,9})?([Zz]|[+-]\d{2}:\d{2})?$')
+  ) WHERE event_at IS NOT NULL
+)"""
+
+# The stored period dimension with every period event upserted (latest event per id wins).
+PERIODS_SQL = r"""
+period_events AS (
+  SELECT data.id AS operating_period_id, organization_id,
+         CAST(try_cast("at" AS TIMESTAMPTZ) AT TIME ZONE 'UTC' AS TIMESTAMP) AS created_at,
+         CAST(try_cast(data.start AS TIMESTAMPTZ) AT TIME ZONE 'UTC' AS TIMESTAMP) AS started_at,
+         CAST(try_cast(data.finish AS TIMESTAMPTZ) AT TIME ZONE 'UTC' AS TIMESTAMP) AS ended_at,
+         row_number() OVER () AS pos
+  FROM period_feed
+  WHERE "on" = 'operating_period' AND data.id IS NOT NULL
+), period_batch AS (
+  SELECT * EXCLUDE (pos, w) FROM (
+    SELECT *, row_number() OVER (PARTITION BY operating_period_id
+                                 ORDER BY created_at DESC NULLS LAST, pos DESC) AS w
+    FROM period_events) WHERE w = 1
+), periods AS (
+  SELECT operating_period_id, organization_id, created_at, started_at, ended_at FROM period_batch
+  UNION ALL
+  SELECT operating_period_id, organization_id, created_at, started_at, ended_at
+  FROM dim_operating_periods
+  WHERE operating_period_id NOT IN (SELECT operating_period_id FROM period_batch)
+)"""
+
+TAGGED_SQL = r"""
+tagged AS (
+  SELECT v.*, (SELECT min(p.operating_period_id) FROM periods p
+               WHERE p.started_at <= v.event_at AND v.event_at <= p.ended_at)
+           AS operating_period_id
+  FROM source_rows v
+)"""
+
+# Rank, lifecycle verdict and flags over one set of rows named `tagged`.
+FLAGGED_SQL = r"""
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY vehicle_id ORDER BY event_at, source_file, pos) AS rank,
+         count(*) OVER (PARTITION BY vehicle_id) AS n
+  FROM tagged
+), verdict AS (
+  SELECT vehicle_id,
+         max(CASE WHEN rank = 1 THEN event END) AS first_event,
+         max(CASE WHEN rank = n THEN event END) AS last_event
+  FROM ranked GROUP BY vehicle_id
+), kept AS (
+  SELECT r.* FROM ranked r JOIN verdict v USING (vehicle_id)
+  WHERE v.first_event IS NOT DISTINCT FROM 'register'
+    AND v.last_event IS NOT DISTINCT FROM 'deregister'
+), flagged AS (
+  SELECT *,
+    event = 'update' AND operating_period_id IS NOT NULL AND row_number() OVER (
+      PARTITION BY vehicle_id, operating_period_id, event = 'update'
+      ORDER BY event_at, source_file, pos) = 1 AS is_first_op_update,
+    event = 'update' AND operating_period_id IS NOT NULL AND row_number() OVER (
+      PARTITION BY vehicle_id, operating_period_id, event = 'update'
+      ORDER BY event_at DESC, source_file, pos) = 1 AS is_last_op_update
+  FROM kept
+)"""
+
+VEHICLE_PERIOD_DISPLACEMENT_SQL = f"""
+WITH {VEHICLE_ROWS_SQL.strip()},
+source_rows AS (SELECT * FROM vehicle_rows WHERE source_file LIKE '%.json'),
+{PERIODS_SQL.strip()},
+{TAGGED_SQL.strip()},
+{FLAGGED_SQL.strip()},
+firsts AS (SELECT * FROM flagged WHERE is_first_op_update),
+lasts AS (SELECT * FROM flagged WHERE is_last_op_update)
+SELECT f.vehicle_id, f.operating_period_id,
+       f.event_at AS first_op_update_at, f.latitude AS first_op_update_latitude,
+       f.longitude AS first_op_update_longitude,
+       l.event_at AS last_op_update_at, l.latitude AS last_op_update_latitude,
+       l.longitude AS last_op_update_longitude,
+       CASE WHEN f.latitude IS NULL OR f.longitude IS NULL OR l.latitude IS NULL
+                 OR l.longitude IS NULL THEN NULL
+            WHEN f.latitude = l.latitude AND f.longitude = l.longitude THEN 0.0
+            ELSE degrees(acos(greatest(-1.0, least(1.0,
+                   sin(radians(f.latitude)) * sin(radians(l.latitude))
+                   + cos(radians(f.latitude)) * cos(radians(l.latitude))
+                     * cos(radians(f.longitude - l.longitude)))))) * 60 * 1.1515 * 1.609344
+       END AS distance_km
+FROM firsts f JOIN lasts l USING (vehicle_id, operating_period_id)
+"""

@@ -17,7 +17,10 @@ from waypoint.operators.ordering import Counter, order_within_groups
 from waypoint.schemas import VEHICLE_EVENTS, columns
 from waypoint.sources.feeds import EVENT_ORDER
 
-IS_UPDATE = F.col("event") == "update"
+
+
+def is_update() -> F.Column:
+    return F.col("event") == "update"
 
 
 @dataclass
@@ -33,17 +36,37 @@ def number_vehicle_events(rows: DataFrame, periods: DataFrame | None,
                           num_partitions: int | None = None) -> DataFrame:
     """Tag rows with their period and number them per vehicle in event order.
 
-    Adds `operating_period_id` (when `periods` is given), `seq_pos` (the rank),
-    `upd_pos`/`upd_rpos` among updates, `op_pos`/`op_rpos` among updates per period, and the
-    vehicle's `first_event` and `last_event`.
+    Adds `operating_period_id` (when `periods` is given), `seq_pos` (the rank), the
+    vehicle's `first_event` and `last_event`, and the booleans `is_first_update`,
+    `is_last_update` and, with periods, `is_first_op_update`, `is_last_op_update`.
+    A tie in time goes to the lower file name, then the earlier table row, for first and
+    last alike.
     """
     tagged = tag_with_interval(rows, periods) if periods is not None else rows
-    counters = [Counter("seq"), Counter("upd", IS_UPDATE)]
+    # `*_tie` counters number rows that share a time; a "last" flag goes to the first row
+    # of the latest time, so ties break toward the earlier row in both directions.
+    counters = [Counter("seq"), Counter("upd", is_update()),
+                Counter("updtie", is_update(), ("event_at",))]
+    if periods is not None:
+        in_period = is_update() & F.col("operating_period_id").isNotNull()
+        counters += [Counter("op", in_period, ("operating_period_id",)),
+                     Counter("optie", in_period, ("operating_period_id", "event_at"))]
+    numbered = order_within_groups(tagged, ["vehicle_id"], EVENT_ORDER, counters=counters,
+                                   ends=["event"], num_partitions=num_partitions)
+    numbered = (numbered
+                .withColumn("is_first_update", F.coalesce(F.col("upd_pos") == 1, F.lit(False)))
+                .withColumn("is_last_update", _last_flag("upd", "updtie")))
     if periods is not None:
-        counters.append(Counter("op", IS_UPDATE & F.col("operating_period_id").isNotNull(),
-                                ("operating_period_id",)))
-    return order_within_groups(tagged, ["vehicle_id"], EVENT_ORDER, counters=counters,
-                               ends=["event"], num_partitions=num_partitions)
+        numbered = (numbered
+                    .withColumn("is_first_op_update", F.coalesce(F.col("op_pos") == 1, F.lit(False)))
+                    .withColumn("is_last_op_update", _last_flag("op", "optie")))
+    return numbered
+
+
+def _last_flag(counter: str, tie_counter: str) -> F.Column:
+    """First row of the group's latest time: all later rows share its time."""
+    in_last_tie = F.col(f"{counter}_rpos") == F.col(f"{tie_counter}_rpos")
+    return F.coalesce(in_last_tie & (F.col(f"{tie_counter}_pos") == 1), F.lit(False))
 
 
 def build_vehicle_events(rows: DataFrame, periods: DataFrame,
@@ -58,10 +81,7 @@ def build_vehicle_events(rows: DataFrame, periods: DataFrame,
     fact = numbered.where(reason.isNull()).select(
         "event", "event_at", "organization_id", "vehicle_id", "latitude", "longitude",
         F.col("seq_pos").cast("int").alias("rank"), "operating_period_id",
-        F.coalesce(F.col("upd_pos") == 1, F.lit(False)).alias("is_first_update"),
-        F.coalesce(F.col("upd_rpos") == 1, F.lit(False)).alias("is_last_update"),
-        F.coalesce(F.col("op_pos") == 1, F.lit(False)).alias("is_first_op_update"),
-        F.coalesce(F.col("op_rpos") == 1, F.lit(False)).alias("is_last_op_update"),
+        "is_first_update", "is_last_update", "is_first_op_update", "is_last_op_update",
         F.to_date("event_at").alias("event_date"))
     rejected = numbered.where(reason.isNotNull()).select(
         "source_file", "vehicle_id", "event", "event_at", reason.alias("reason"))
