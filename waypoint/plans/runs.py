@@ -9,6 +9,8 @@ the mark where it was and the next run redoes the whole window; every write is i
 
 from __future__ import annotations
 
+import logging
+import time
 import uuid
 from dataclasses import dataclass, field
 from datetime import date, datetime, timedelta, timezone
@@ -28,6 +30,7 @@ from waypoint.sinks.warehouse import FACT, MART, PERIODS, VEHICLE_DIM, Warehouse
 from waypoint.sources.feeds import FILE_COL, ROW_COL, unusable_vehicle_rows, vehicle_rows
 from waypoint.sources.raw import strict_date
 
+LOG = logging.getLogger(__name__)
 MODES = ("reload", "incremental", "full_refresh")
 STEPS = ("setup", "land", "periods", "fact_build", "vehicles", "mart", "fact_write")
 
@@ -165,7 +168,12 @@ def run_pipeline(warehouse: Warehouse, vehicle_feed: DataFrame, period_feed: Dat
     run_ts = run_ts or datetime.now(timezone.utc).replace(tzinfo=None)
     run_id = uuid.uuid4().hex[:12]
 
+    clock = [time.monotonic()]
+
     def done(step: str) -> None:
+        now = time.monotonic()
+        LOG.info("run %s: step %s took %.1fs", run_id, step, now - clock[0])
+        clock[0] = now
         if stop_after == step:
             raise RunStopped(step)
 

@@ -61,6 +61,8 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._versions: dict[str, str] | None = None
+        self._fact_known = False
 
     # ---- paths -------------------------------------------------------------------------
     def path(self, *parts: str) -> str:
@@ -74,9 +76,12 @@ class Warehouse:
             return self.spark.createDataFrame([], COMMITS_SCHEMA)
 
     def current_version(self, table: str) -> str | None:
-        row = (self._commits().where(F.col("table_name") == table)
-               .agg(F.max("version").alias("v")).first())
-        return row["v"] if row else None
+        """Latest committed version; the commit log is read once per Warehouse object,
+        which is the single writer, and kept current by `replace`."""
+        if self._versions is None:
+            latest = self._commits().groupBy("table_name").agg(F.max("version").alias("v"))
+            self._versions = {r["table_name"]: r["v"] for r in latest.collect()}
+        return self._versions.get(table)
 
     def exists(self, table: str) -> bool:
         if table == FACT:
@@ -89,7 +94,7 @@ class Warehouse:
         if table == FACT:
             if not self._fact_exists():
                 return self.spark.createDataFrame([], schema)
-            return self.spark.read.parquet(self.path(FACT)).select(*schema.fieldNames())
+            return self.spark.read.schema(schema).parquet(self.path(FACT))
         version = self.current_version(table)
         if version is None:
             return self.spark.createDataFrame([], schema)
@@ -104,15 +109,20 @@ class Warehouse:
             [(table, version, datetime.now(timezone.utc).replace(tzinfo=None, microsecond=0))],
             COMMITS_SCHEMA)
         commit.coalesce(1).write.mode("append").parquet(self.path("_commits"))
+        if self._versions is not None:
+            self._versions[table] = version
         return version
 
     # ---- the fact ----------------------------------------------------------------------
     def _fact_exists(self) -> bool:
+        if self._fact_known:
+            return True
         try:
             self.spark.read.parquet(self.path(FACT)).schema
-            return True
+            self._fact_known = True
         except AnalysisException:
             return False
+        return True
 
     def replace_fact_dates(self, rows: DataFrame, dates: list) -> None:
         """Replace the fact's `event_date` partitions in `dates` with `rows`.
