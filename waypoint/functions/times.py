@@ -1,9 +1,9 @@
 """ISO-8601 text to a UTC TIMESTAMP_NTZ, as a pure column expression.
 
-The text is matched against a strict ISO-8601 date-time pattern, its fields are assembled
-with `try_make_timestamp_ntz` (impossible dates such as Feb 30 or hour 25 give NULL), and a
-numeric offset is subtracted. Nothing depends on the session time zone, and nothing leaves
-the JVM, so the expression stays inside whole-stage code generation.
+The text must match a strict ISO-8601 date-time pattern; it is then parsed as an instant
+with `try_to_timestamp` (impossible dates such as Feb 30 or hour 25 give NULL) and placed
+on the UTC wall clock by adding its epoch microseconds to the NTZ epoch. Nothing depends
+on the session time zone, and everything stays inside whole-stage code generation.
 """
 
 from __future__ import annotations
@@ -13,35 +13,23 @@ from pyspark.sql import functions as F
 
 # date 'T' time, optional fraction of 1-9 digits, optional zone: Z or +HH:MM / -HH:MM.
 # Text without a zone is taken as UTC, the feed's stated clock.
-ISO_PATTERN = (r"^(\d{4})-(\d{2})-(\d{2})[Tt](\d{2}):(\d{2}):(\d{2})"
-               r"(?:\.(\d{1,9}))?([Zz]|[+-]\d{2}:\d{2})?$")
-
-
-def _part(text: Column, index: int) -> Column:
-    return F.regexp_extract(text, ISO_PATTERN, index)
+ISO_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:\d{2})?$"
+ZONE_SUFFIX = r"(Z|[+-]\d{2}:\d{2})$"
+INSTANT_FORMAT = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSSSSS]XXX"
 
 
 def iso_to_utc(text: Column | str) -> Column:
     """Parse ISO-8601 text to TIMESTAMP_NTZ in UTC; NULL when it is not a valid date-time.
 
-    Fractions are kept to the microsecond; a missing fraction is zero.
+    'Z' and numeric offsets are converted; fractions are kept to the microsecond and a
+    missing fraction is zero.
     """
     text = F.col(text) if isinstance(text, str) else text
-    fraction = F.rpad(F.substring(_part(text, 7), 1, 6), 6, "0")
-    seconds = F.concat(_part(text, 6), F.lit("."), fraction).cast("decimal(8,6)")
-    local = F.try_make_timestamp_ntz(
-        _part(text, 1).cast("int"), _part(text, 2).cast("int"), _part(text, 3).cast("int"),
-        _part(text, 4).cast("int"), _part(text, 5).cast("int"), seconds)
-    zone = _part(text, 8)
-    offset_minutes = (
-        F.when(zone.rlike("^[+-]"),
-               (F.substring(zone, 2, 2).cast("int") * 60 + F.substring(zone, 5, 2).cast("int"))
-               * F.when(zone.startswith("-"), F.lit(-1)).otherwise(F.lit(1)))
-        .otherwise(F.lit(0)))
-    minutes_ok = F.substring(zone, 5, 2).cast("int") < 60
-    valid_zone = ~zone.rlike("^[+-]") | minutes_ok
-    return F.when(text.rlike(ISO_PATTERN) & valid_zone,
-                  F.timestamp_add("MINUTE", -offset_minutes, local))
+    zoned = F.when(text.rlike(ZONE_SUFFIX), text).otherwise(F.concat(text, F.lit("Z")))
+    instant = F.try_to_timestamp(zoned, F.lit(INSTANT_FORMAT))
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    return F.when(text.rlike(ISO_PATTERN),
+                  F.timestamp_add("MICROSECOND", F.unix_micros(instant), epoch))
 
 
 def iso_is_valid(text: Column | str) -> Column:

@@ -14,12 +14,12 @@ vehicle_rows AS (
          row_number() OVER () AS pos,
          CASE WHEN isnan(data.location.lat) THEN NULL ELSE data.location.lat END AS latitude,
          CASE WHEN isnan(data.location.lng) THEN NULL ELSE data.location.lng END AS longitude,
-         CAST(try_cast(CASE WHEN regexp_matches("at", '[Zz]$|[+-]\d{2}:\d{2}$') THEN "at"
+         CAST(try_cast(CASE WHEN regexp_matches("at", 'Z$|[+-]\d{2}:\d{2}$') THEN "at"
                             ELSE "at" || 'Z' END AS TIMESTAMPTZ) AT TIME ZONE 'UTC' AS TIMESTAMP)
            AS event_at
   FROM vehicle_feed
   WHERE "on" = 'vehicle' AND data.id IS NOT NULL
-    AND regexp_matches("at", '^\d{4}-\d{2}-\d{2}[Tt]\d{2}:\d{2}:\d{2}(\.\d{1,9})?([Zz]|[+-]\d{2}:\d{2})?$')
+    AND regexp_matches("at", '^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:\d{2})?$')
   ) WHERE event_at IS NOT NULL
 )"""
 

@@ -46,23 +46,22 @@ class Counter:
     subkeys: tuple[str, ...] = field(default_factory=tuple)
 
 
-def _codes(frame: pd.DataFrame, cols: list[str]) -> np.ndarray:
-    """One integer code per distinct combination of `cols`, NULL equal to NULL."""
-    if not cols:
-        return np.zeros(len(frame), dtype=np.int64)
-    combined = np.zeros(len(frame), dtype=np.int64)
-    for c in cols:
-        codes, uniques = pd.factorize(frame[c], use_na_sentinel=False)
-        combined = combined * (len(uniques) + 1) + codes
-    return combined
-
-
 def _local_numbers(keys, counters, ends):
     """Build the per-partition Arrow function (rows arrive sorted by keys, then order).
 
-    `counters` is a list of (name, subkeys) pairs: the closure must not hold Columns.
+    `counters` is a list of (name, subkeys) pairs: the closure must not hold Columns. All
+    helpers live inside the closure, so it is shipped to executors by value and needs no
+    installed copy of this package there.
     """
 
+    def _codes(frame: pd.DataFrame, cols: list[str]) -> np.ndarray:
+        """One integer code per distinct combination of `cols`, NULL equal to NULL."""
+        combined = np.zeros(len(frame), dtype=np.int64)
+        for c in cols:
+            codes, uniques = pd.factorize(frame[c], use_na_sentinel=False)
+            combined = combined * (len(uniques) + 1) + codes
+        return combined
+
     def run(batches):
         batch_list = list(batches)
         if not batch_list:
@@ -142,9 +141,12 @@ def order_within_groups(df: DataFrame, keys: list[str], order: list[Column | str
     local = ranged.mapInArrow(_local_numbers(keys, plain, ends),
                               T.StructType(ranged.schema.fields + extra))
 
-    # The numbered rows feed both the slice summaries and the result, so they are kept
-    # once; recomputing them would repeat the range shuffle and could cut keys differently.
+    # The numbered rows feed the slice summaries and the result, so they are computed once
+    # and kept (memory, spilling to disk) before the small summary jobs start. A lost
+    # block is recomputed from the same range shuffle, and the total order makes that
+    # recomputation give the same numbers.
     local = local.persist(StorageLevel.MEMORY_AND_DISK)
+    local.count()
 
     # Per (partition, key) slice summaries; a key with more than one slice was cut by a
     # partition boundary and needs the counts and end values of its other slices.
@@ -163,6 +165,7 @@ def order_within_groups(df: DataFrame, keys: list[str], order: list[Column | str
     boundary = slices.select(*bound_cols, F.lit(True).alias("__cut"))
 
     result = local
+    derived = []
     if ends:
         b = F.broadcast(boundary)
         on = reduce(lambda x, y: x & y,
@@ -170,11 +173,11 @@ def order_within_groups(df: DataFrame, keys: list[str], order: list[Column | str
         result = result.join(b, on, "left").select(
             local["*"], *[b[c] for c in boundary.columns if not c.startswith("__bk_")])
         for c in ends:
-            result = (result
-                      .withColumn(f"first_{c}", F.when(F.col("__cut"), F.col(f"__bfirst_{c}"))
-                                  .otherwise(F.col(f"__first_{c}")))
-                      .withColumn(f"last_{c}", F.when(F.col("__cut"), F.col(f"__blast_{c}"))
-                                  .otherwise(F.col(f"__last_{c}"))))
+            derived += [
+                F.when(F.col("__cut"), F.col(f"__bfirst_{c}")).otherwise(F.col(f"__first_{c}"))
+                .alias(f"first_{c}"),
+                F.when(F.col("__cut"), F.col(f"__blast_{c}")).otherwise(F.col(f"__last_{c}"))
+                .alias(f"last_{c}")]
 
     for ct in counters:
         group = keys + list(ct.subkeys)
@@ -187,18 +190,18 @@ def order_within_groups(df: DataFrame, keys: list[str], order: list[Column | str
                                  F.coalesce(after, F.lit(0)).alias("__after"))
                    .where("__before > 0 OR __after > 0"))
         o = F.broadcast(offsets.select(*[F.col(c).alias(f"__o_{c}") for c in [PID, *group]],
-                                       "__before", "__after"))
+                                       F.col("__before").alias(f"__before_{ct.name}"),
+                                       F.col("__after").alias(f"__after_{ct.name}")))
         on = reduce(lambda x, y: x & y,
                     [result[c].eqNullSafe(o[f"__o_{c}"]) for c in [PID, *group]])
         kept = result.columns
         result = result.join(o, on & result[f"__w_{ct.name}"], "left").select(
-            *[result[c] for c in kept], "__before", "__after")
-        result = (result
-                  .withColumn(f"{ct.name}_pos",
-                              F.col(f"__lpos_{ct.name}") + F.coalesce("__before", F.lit(0)))
-                  .withColumn(f"{ct.name}_rpos",
-                              F.col(f"__lrpos_{ct.name}") + F.coalesce("__after", F.lit(0)))
-                  .drop("__before", "__after"))
-
-    helper = [c for c in result.columns if c.startswith("__")]
-    return result.drop(*helper)
+            *[result[c] for c in kept], f"__before_{ct.name}", f"__after_{ct.name}")
+        derived += [
+            (F.col(f"__lpos_{ct.name}") + F.coalesce(f"__before_{ct.name}", F.lit(0)))
+            .alias(f"{ct.name}_pos"),
+            (F.col(f"__lrpos_{ct.name}") + F.coalesce(f"__after_{ct.name}", F.lit(0)))
+            .alias(f"{ct.name}_rpos")]
+
+    result = result.select(*[c for c in df.columns], *derived)
+    return result

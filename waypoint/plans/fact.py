@@ -53,14 +53,12 @@ def number_vehicle_events(rows: DataFrame, periods: DataFrame | None,
                      Counter("optie", in_period, ("operating_period_id", "event_at"))]
     numbered = order_within_groups(tagged, ["vehicle_id"], EVENT_ORDER, counters=counters,
                                    ends=["event"], num_partitions=num_partitions)
-    numbered = (numbered
-                .withColumn("is_first_update", F.coalesce(F.col("upd_pos") == 1, F.lit(False)))
-                .withColumn("is_last_update", _last_flag("upd", "updtie")))
+    flags = [F.coalesce(F.col("upd_pos") == 1, F.lit(False)).alias("is_first_update"),
+             _last_flag("upd", "updtie").alias("is_last_update")]
     if periods is not None:
-        numbered = (numbered
-                    .withColumn("is_first_op_update", F.coalesce(F.col("op_pos") == 1, F.lit(False)))
-                    .withColumn("is_last_op_update", _last_flag("op", "optie")))
-    return numbered
+        flags += [F.coalesce(F.col("op_pos") == 1, F.lit(False)).alias("is_first_op_update"),
+                  _last_flag("op", "optie").alias("is_last_op_update")]
+    return numbered.select("*", *flags)
 
 
 def _last_flag(counter: str, tie_counter: str) -> F.Column:
