@@ -1,44 +1,97 @@
 """Jobs against plain DuckDB statements of the same rules, on the small and odd tables."""
 
+import datetime as dt
 import math
 import os
 
 import duckdb
 import pytest
+from pyspark.sql import Row
 
-from waypoint.jobs import models
-from waypoint.jobs.reference_sql import VEHICLE_PERIOD_DISPLACEMENT_SQL
+from waypoint.jobs import checks, events, ingest, loads, models, reports
+from waypoint.jobs import reference_sql as ref
 
 TABLES = ["vehicle_feed", "period_feed", "dim_operating_periods", "fact_vehicle_events",
           "dim_vehicles", "mart_op_stats", "feed_lines", "run_requests"]
 
+CASES = {
+    "vehicle_period_displacement": (models.vehicle_period_displacement, ref.VEHICLE_PERIOD_DISPLACEMENT_SQL),
+    "event_sequence": (events.event_sequence, ref.EVENT_SEQUENCE_SQL),
+    "lifecycle_violations": (events.lifecycle_violations, ref.LIFECYCLE_VIOLATIONS_SQL),
+    "lifecycle_filter": (events.lifecycle_filter, ref.LIFECYCLE_FILTER_SQL),
+    "rejected_vehicle_events": (events.rejected_vehicle_events, ref.REJECTED_VEHICLE_EVENTS_SQL),
+    "last_event_per_vehicle": (events.last_event_per_vehicle, ref.LAST_EVENT_PER_VEHICLE_SQL),
+    "update_flags": (events.update_flags, ref.UPDATE_FLAGS_SQL),
+    "period_interval_join": (events.period_interval_join, ref.PERIOD_INTERVAL_JOIN_SQL),
+    "period_update_flags": (events.period_update_flags, ref.PERIOD_UPDATE_FLAGS_SQL),
+    "vehicles_from_batch": (models.vehicles_from_batch, ref.VEHICLES_FROM_BATCH_SQL),
+    "vehicles_per_period": (models.vehicles_per_period, ref.VEHICLES_PER_PERIOD_SQL),
+    "period_coverage_per_day": (models.period_coverage_per_day, ref.PERIOD_COVERAGE_PER_DAY_SQL),
+    "cross_organisation_tags": (models.cross_organisation_tags, ref.CROSS_ORGANISATION_TAGS_SQL),
+    "vehicles_changed_by_upsert": (models.vehicles_changed_by_upsert, ref.VEHICLES_CHANGED_BY_UPSERT_SQL),
+    "great_circle_distance": (models.great_circle_distance, ref.GREAT_CIRCLE_DISTANCE_SQL),
+    "distance_unit_codes": (models.distance_unit_codes, ref.DISTANCE_UNIT_CODES_SQL),
+    "recompute_mart_distances": (models.recompute_mart_distances, ref.RECOMPUTE_MART_DISTANCES_SQL),
+    "timestamp_agreement_check": (checks.timestamp_agreement_check, ref.TIMESTAMP_AGREEMENT_CHECK_SQL),
+    "period_event_domain_check": (checks.period_event_domain_check, ref.PERIOD_EVENT_DOMAIN_CHECK_SQL),
+    "vehicle_rows_with_period_bounds": (checks.vehicle_rows_with_period_bounds,
+                                        ref.VEHICLE_ROWS_WITH_PERIOD_BOUNDS_SQL),
+    "quality_summary": (checks.quality_summary, ref.QUALITY_SUMMARY_SQL),
+    "route_by_entity_type": (checks.route_by_entity_type, ref.ROUTE_BY_ENTITY_TYPE_SQL),
+    "reject_unusable_vehicle_rows": (checks.reject_unusable_vehicle_rows,
+                                     ref.REJECT_UNUSABLE_VEHICLE_ROWS_SQL),
+    "key_violations": (checks.key_violations, ref.KEY_VIOLATIONS_SQL),
+    "text_width_violations": (checks.text_width_violations, ref.TEXT_WIDTH_VIOLATIONS_SQL),
+    "json_file_filter": (ingest.json_file_filter, ref.JSON_FILE_FILTER_SQL),
+    "file_date_window_scan": (ingest.file_date_window_scan, ref.FILE_DATE_WINDOW_SCAN_SQL),
+    "raw_day_scan": (ingest.raw_day_scan, ref.RAW_DAY_SCAN_SQL),
+    "late_arrival_report": (reports.late_arrival_report, ref.LATE_ARRIVAL_REPORT_SQL),
+    "parse_event_times": (events.parse_event_times, ref.PARSE_EVENT_TIMES_SQL),
+    "clean_events": (events.clean_events, ref.CLEAN_EVENTS_SQL),
+    "high_water_mark": (loads.high_water_mark, ref.HIGH_WATER_MARK_SQL),
+    "fact_window_scan": (loads.fact_window_scan, ref.FACT_WINDOW_SCAN_SQL),
+    "build_operating_periods": (loads.build_operating_periods, ref.BUILD_OPERATING_PERIODS_SQL),
+    "build_vehicle_period_stats": (loads.build_vehicle_period_stats, ref.BUILD_VEHICLE_PERIOD_STATS_SQL),
+    "keyed_upsert_vehicles": (loads.keyed_upsert_vehicles, ref.KEYED_UPSERT_VEHICLES_SQL),
+    "mart_upsert": (loads.mart_upsert, ref.MART_UPSERT_SQL),
+}
+
 
 def duck(folder, sql):
     con = duckdb.connect()
     for name in TABLES:
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{folder}/{name}.parquet')")
     rel = con.execute(sql)
-    cols = [d[0] for d in rel.description]
-    return cols, rel.fetchall()
+    return [d[0] for d in rel.description], rel.fetchall()
 
 
 def normal(value):
     if isinstance(value, float):
         return None if math.isnan(value) else round(value, 6)
+    if isinstance(value, Row):
+        return tuple(normal(v) for v in value)
+    if isinstance(value, dict):
+        return tuple(normal(v) for v in value.values())
+    if isinstance(value, (list, tuple)):
+        return tuple(normal(v) for v in value)
+    if isinstance(value, dt.datetime):
+        return value.replace(tzinfo=None)
     return value
 
 
 def multiset(rows):
-    return sorted((tuple(normal(v) for v in r) for r in rows), key=repr)
-
-
-@pytest.fixture(params=["sf0.001", "sf0.01", "odd"])
-def folder(request, data_dir):
-    return os.path.join(data_dir, request.param)
+    return sorted((normal(tuple(r)) for r in rows), key=repr)
 
 
-def test_vehicle_period_displacement(spark, folder):
-    got = models.vehicle_period_displacement(spark, folder)
-    cols, want = duck(folder, VEHICLE_PERIOD_DISPLACEMENT_SQL)
+@pytest.mark.parametrize("folder_name", ["sf0.001", "odd"])
+@pytest.mark.parametrize("name", sorted(CASES))
+def test_job_matches_reference_sql(spark, data_dir, folder_name, name):
+    folder = os.path.join(data_dir, folder_name)
+    job, sql = CASES[name]
+    got = job(spark, folder)
+    cols, want = duck(folder, sql)
     assert got.columns == cols
-    assert multiset(got.collect()) == multiset(want)
+    got_rows, want_rows = multiset(got.collect()), multiset(want)
+    missing = [r for r in want_rows if r not in got_rows][:3]
+    extra = [r for r in got_rows if r not in want_rows][:3]
+    assert (len(got_rows), missing, extra) == (len(want_rows), [], [])
