@@ -54,6 +54,15 @@ CASES = {
     "build_vehicle_period_stats": (loads.build_vehicle_period_stats, ref.BUILD_VEHICLE_PERIOD_STATS_SQL),
     "keyed_upsert_vehicles": (loads.keyed_upsert_vehicles, ref.KEYED_UPSERT_VEHICLES_SQL),
     "mart_upsert": (loads.mart_upsert, ref.MART_UPSERT_SQL),
+    "build_vehicle_events_fact": (loads.build_vehicle_events_fact, ref.BUILD_VEHICLE_EVENTS_FACT_SQL),
+    "partition_replace_fact": (loads.partition_replace_fact, ref.PARTITION_REPLACE_FACT_SQL),
+    "run_full_refresh": (loads.run_full_refresh, ref.RUN_FULL_REFRESH_SQL),
+    "build_vehicles_dimension": (loads.build_vehicles_dimension, ref.BUILD_VEHICLES_DIMENSION_SQL),
+    "resolve_run_windows": (loads.resolve_run_windows, ref.RESOLVE_RUN_WINDOWS_SQL),
+    "overlapping_periods": (models.overlapping_periods, ref.OVERLAPPING_PERIODS_SQL),
+    "raw_range_coverage": (ingest.raw_range_coverage, ref.RAW_RANGE_COVERAGE_SQL),
+    "repeated_event_report": (reports.repeated_event_report, ref.REPEATED_EVENT_REPORT_SQL),
+    "parquet_run_snapshot": (loads.parquet_run_snapshot, ref.PARQUET_RUN_SNAPSHOT_SQL),
 }
 
 

@@ -478,3 +478,129 @@ SELECT m.vehicle_id, m.operating_period_id, m.first_op_update_at, m.first_op_upd
        m.last_op_update_longitude, m.distance_km
 FROM mart_op_stats m ANTI JOIN batch b USING (vehicle_id, operating_period_id)
 """
+
+FACT_COLUMNS_SQL = """
+SELECT event, event_at, organization_id, vehicle_id, latitude, longitude, CAST(rank AS INT) AS rank,
+       operating_period_id, is_first_update, is_last_update, first_op AS is_first_op_update,
+       last_op AS is_last_op_update, event_date
+FROM fact"""
+
+BUILD_VEHICLE_EVENTS_FACT_SQL = _with(*FACT_CTES) + FACT_COLUMNS_SQL
+
+PARTITION_REPLACE_FACT_SQL = _with(*FACT_CTES) + """
+, batch AS (""" + FACT_COLUMNS_SQL + """)
+SELECT * FROM batch
+UNION ALL
+SELECT event, event_at, organization_id, vehicle_id, latitude, longitude, rank, operating_period_id,
+       is_first_update, is_last_update, is_first_op_update, is_last_op_update, event_date
+FROM fact_vehicle_events
+WHERE event_date NOT IN (SELECT DISTINCT CAST(event_at AS DATE) FROM source_rows)
+"""
+
+# Full refresh: periods come from the period feed alone.
+RUN_FULL_REFRESH_SQL = VEHICLE_PERIOD_DISPLACEMENT_SQL.replace(
+    """periods AS (
+  SELECT operating_period_id, organization_id, created_at, started_at, ended_at FROM period_batch
+  UNION ALL
+  SELECT operating_period_id, organization_id, created_at, started_at, ended_at
+  FROM dim_operating_periods
+  WHERE operating_period_id NOT IN (SELECT operating_period_id FROM period_batch)
+)""", """periods AS (
+  SELECT operating_period_id, organization_id, created_at, started_at, ended_at FROM period_batch
+)""")
+
+BUILD_VEHICLES_DIMENSION_SQL = r"""
+WITH fact AS (SELECT * FROM fact_vehicle_events WHERE vehicle_id IS NOT NULL),
+reg AS (SELECT vehicle_id, organization_id, event_at FROM (
+  SELECT *, row_number() OVER (PARTITION BY vehicle_id ORDER BY event_at, rank) AS r
+  FROM fact WHERE event = 'register') WHERE r = 1),
+dereg AS (SELECT vehicle_id, max(event_at) AS event_at FROM fact WHERE event = 'deregister'
+          GROUP BY vehicle_id),
+firsts AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY vehicle_id
+           ORDER BY event_at, rank) AS r FROM fact WHERE is_first_update) WHERE r = 1),
+lasts AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY vehicle_id
+          ORDER BY event_at DESC, rank DESC) AS r FROM fact WHERE is_last_update) WHERE r = 1),
+batch AS (
+  SELECT reg.vehicle_id, reg.organization_id, reg.event_at AS registered_at,
+         dereg.event_at AS deregistered_at,
+         firsts.event_at AS first_location_update_at, firsts.latitude AS first_location_latitude,
+         firsts.longitude AS first_location_longitude,
+         lasts.event_at AS last_location_update_at, lasts.latitude AS last_location_latitude,
+         lasts.longitude AS last_location_longitude
+  FROM reg JOIN dereg USING (vehicle_id) JOIN firsts USING (vehicle_id) JOIN lasts USING (vehicle_id))
+SELECT * FROM batch
+UNION ALL
+SELECT d.vehicle_id, d.organization_id, d.registered_at, d.deregistered_at,
+       d.first_location_update_at, d.first_location_latitude, d.first_location_longitude,
+       d.last_location_update_at, d.last_location_latitude, d.last_location_longitude
+FROM dim_vehicles d ANTI JOIN batch b USING (vehicle_id)
+"""
+
+STRICT_DATE_SQL = r"""(CASE WHEN regexp_matches({0}, '^\d{{4}}-\d{{2}}-\d{{2}}$')
+  THEN try_cast({0} AS DATE) END)"""
+
+RESOLVE_RUN_WINDOWS_SQL = """
+WITH m AS (SELECT max(event_date) AS mark FROM fact_vehicle_events),
+r AS (
+  SELECT run_id, pipeline_mode AS mode,
+         {lo} AS lo, {hi} AS hi, {rd} AS run_day, m.mark
+  FROM run_requests, m
+), w AS (
+  SELECT *, coalesce(CAST(mark + INTERVAL 1 DAY AS DATE), CAST(run_day - INTERVAL 1 DAY AS DATE)) AS inc_lo,
+         CAST(run_day - INTERVAL 1 DAY AS DATE) AS inc_hi FROM r
+), v AS (
+  SELECT *, coalesce(inc_lo > inc_hi, true) AS inc_empty,
+         CASE WHEN mode = 'reload' THEN
+                CASE WHEN lo IS NULL OR hi IS NULL THEN 'bad_dates' WHEN lo > hi THEN 'reversed' END
+              WHEN mode IN ('incremental', 'full_refresh') THEN NULL
+              ELSE 'bad_mode' END AS reason
+  FROM w
+)
+SELECT run_id, reason IS NULL AS valid, reason,
+       CASE WHEN reason IS NULL THEN CASE WHEN mode = 'reload' THEN lo
+            WHEN mode = 'incremental' AND NOT inc_empty THEN inc_lo END END AS window_from,
+       CASE WHEN reason IS NULL THEN CASE WHEN mode = 'reload' THEN hi
+            WHEN mode = 'incremental' AND NOT inc_empty THEN inc_hi END END AS window_to,
+       reason IS NULL AND mode = 'full_refresh' AS unbounded,
+       reason IS NULL AND mode = 'incremental' AND inc_empty AS empty
+FROM v
+""".format(lo=STRICT_DATE_SQL.format("reload_from"), hi=STRICT_DATE_SQL.format("reload_to"),
+           rd=STRICT_DATE_SQL.format("run_date"))
+
+OVERLAPPING_PERIODS_SQL = _with(PERIODS_SQL) + """
+, valid AS (SELECT * FROM periods WHERE started_at IS NOT NULL AND ended_at IS NOT NULL
+            AND started_at <= ended_at)
+SELECT a.operating_period_id AS a, b.operating_period_id AS b,
+       CASE WHEN greatest(a.started_at, b.started_at) = least(a.ended_at, b.ended_at)
+            THEN 'touch' ELSE 'overlap' END AS kind
+FROM valid a JOIN valid b ON a.operating_period_id < b.operating_period_id
+ AND a.started_at <= b.ended_at AND b.started_at <= a.ended_at
+UNION ALL
+SELECT operating_period_id, NULL,
+       CASE WHEN started_at IS NULL OR ended_at IS NULL THEN 'open' ELSE 'inverted' END
+FROM periods WHERE started_at IS NULL OR ended_at IS NULL OR started_at > ended_at
+"""
+
+RAW_RANGE_COVERAGE_SQL = f"""
+WITH req AS (
+  SELECT run_id, {STRICT_DATE_SQL.format('reload_from')} AS lo,
+         {STRICT_DATE_SQL.format('reload_to')} AS hi
+  FROM run_requests WHERE pipeline_mode = 'reload'
+), days AS (
+  SELECT run_id, CAST(unnest(generate_series(lo, hi, INTERVAL 1 DAY)) AS DATE) AS day
+  FROM req WHERE lo IS NOT NULL AND hi IS NOT NULL AND lo <= hi
+), per_day AS (
+  SELECT {UTC_DAY_SQL} AS day, count(*) AS events FROM vehicle_feed
+  WHERE {ISO_VALID_SQL} GROUP BY 1
+)
+SELECT d.run_id, d.day, p.events IS NOT NULL AS present, coalesce(p.events, 0) AS events
+FROM days d LEFT JOIN per_day p USING (day)
+"""
+
+REPEATED_EVENT_REPORT_SQL = """
+SELECT data.id AS vehicle_id, event, "at", count(*) AS copies,
+       count(DISTINCT source_file) AS files
+FROM vehicle_feed GROUP BY event, "on", "at", data, organization_id HAVING count(*) > 1
+"""
+
+PARQUET_RUN_SNAPSHOT_SQL = "SELECT * FROM dim_vehicles"

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waypoint.functions.geo import great_circle
+from waypoint.plans.vehicles import earliest_first, latest_first
 from waypoint.schemas import VEHICLE_OP_STATS, columns
 
 
@@ -16,15 +17,14 @@ def vehicle_period_stats(fact: DataFrame) -> DataFrame:
     `is_last_op_update` row; distance_km is the great-circle distance between them: the
     displacement, not the path length. A single aggregation with partial results.
     """
-    tie = F.struct("event_at", "rank")
     position = F.struct(F.col("event_at").alias("at"), F.col("latitude").alias("lat"),
                         F.col("longitude").alias("lng"))
     keyed = fact.where(F.col("vehicle_id").isNotNull() & F.col("operating_period_id").isNotNull())
     agg = keyed.groupBy("vehicle_id", "operating_period_id").agg(
         F.min_by(F.when(F.col("is_first_op_update"), position),
-                 F.when(F.col("is_first_op_update"), tie)).alias("first"),
+                 F.when(F.col("is_first_op_update"), earliest_first())).alias("first"),
         F.max_by(F.when(F.col("is_last_op_update"), position),
-                 F.when(F.col("is_last_op_update"), tie)).alias("last"))
+                 F.when(F.col("is_last_op_update"), latest_first())).alias("last"))
     out = agg.where(F.col("first").isNotNull() & F.col("last").isNotNull())
     return out.select(
         "vehicle_id", "operating_period_id",

@@ -8,6 +8,18 @@ from pyspark.sql import functions as F
 from waypoint.schemas import VEHICLES, columns
 
 
+def earliest_first() -> F.Column:
+    """Ordering for "earliest row": by time, then rank, NULLs after any value."""
+    return F.struct(F.col("event_at").isNull(), F.col("event_at"),
+                    F.col("rank").isNull(), F.col("rank"))
+
+
+def latest_first() -> F.Column:
+    """Ordering for "latest row" (used with max_by): NULL times and ranks lose."""
+    return F.struct(F.col("event_at").isNotNull(), F.col("event_at"),
+                    F.col("rank").isNotNull(), F.col("rank"))
+
+
 def vehicles_from_fact(fact: DataFrame) -> DataFrame:
     """One row per vehicle that has a register, a deregister and a first and last update.
 
@@ -17,18 +29,18 @@ def vehicles_from_fact(fact: DataFrame) -> DataFrame:
     map-side partial results, so a vehicle with a huge history does not load one task.
     """
     ev = F.col("event")
-    tie = F.struct("event_at", "rank")
     position = F.struct(F.col("event_at").alias("at"), F.col("latitude").alias("lat"),
                         F.col("longitude").alias("lng"))
+    first_flag, last_flag = F.col("is_first_update"), F.col("is_last_update")
     agg = fact.where(F.col("vehicle_id").isNotNull()).groupBy("vehicle_id").agg(
         F.min_by(F.when(ev == "register", F.struct("event_at", "organization_id")),
-                 F.when(ev == "register", tie)).alias("reg"),
+                 F.when(ev == "register", earliest_first())).alias("reg"),
+        F.count_if(ev == "deregister").alias("deregisters"),
         F.max(F.when(ev == "deregister", F.col("event_at"))).alias("deregistered_at"),
-        F.min_by(F.when(F.col("is_first_update"), position),
-                 F.when(F.col("is_first_update"), tie)).alias("first"),
-        F.max_by(F.when(F.col("is_last_update"), position),
-                 F.when(F.col("is_last_update"), tie)).alias("last"))
-    out = agg.where(F.col("reg").isNotNull() & F.col("deregistered_at").isNotNull()
+        F.min_by(F.when(first_flag, position), F.when(first_flag, earliest_first())).alias("first"),
+        F.max_by(F.when(last_flag, position), F.when(last_flag, latest_first())).alias("last"))
+    # A vehicle qualifies by holding each kind of row; a row's time may still be NULL.
+    out = agg.where(F.col("reg").isNotNull() & (F.col("deregisters") > 0)
                     & F.col("first").isNotNull() & F.col("last").isNotNull())
     return out.select(
         "vehicle_id", F.col("reg.organization_id").alias("organization_id"),
