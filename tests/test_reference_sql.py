@@ -63,6 +63,8 @@ CASES = {
     "raw_range_coverage": (ingest.raw_range_coverage, ref.RAW_RANGE_COVERAGE_SQL),
     "repeated_event_report": (reports.repeated_event_report, ref.REPEATED_EVENT_REPORT_SQL),
     "parquet_run_snapshot": (loads.parquet_run_snapshot, ref.PARQUET_RUN_SNAPSHOT_SQL),
+    "run_reload": (loads.run_reload, ref.RUN_RELOAD_SQL),
+    "run_incremental": (loads.run_incremental, ref.RUN_INCREMENTAL_SQL),
 }
 
 

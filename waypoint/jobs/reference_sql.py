@@ -604,3 +604,23 @@ FROM vehicle_feed GROUP BY event, "on", "at", data, organization_id HAVING count
 """
 
 PARQUET_RUN_SNAPSHOT_SQL = "SELECT * FROM dim_vehicles"
+
+
+def _windowed_mart_sql(lo: str, hi: str) -> str:
+    """The window's new mart rows: vehicle and period events whose UTC date lies in
+    [lo, hi] (SQL date expressions), periods upserted into the stored dimension."""
+    sql = VEHICLE_PERIOD_DISPLACEMENT_SQL.replace(
+        "source_rows AS (SELECT * FROM vehicle_rows WHERE source_file LIKE '%.json'),",
+        f"source_rows AS (SELECT * FROM vehicle_rows WHERE source_file LIKE '%.json'\n"
+        f"  AND CAST(event_at AS DATE) BETWEEN {lo} AND {hi}),")
+    sql = sql.replace(
+        "    FROM period_events) WHERE w = 1",
+        f"    FROM period_events WHERE CAST(created_at AS DATE) BETWEEN {lo} AND {hi}) WHERE w = 1")
+    return sql
+
+
+RUN_RELOAD_SQL = _windowed_mart_sql("DATE '2024-05-06'", "DATE '2024-05-19'")
+
+RUN_INCREMENTAL_SQL = _windowed_mart_sql(
+    "coalesce((SELECT max(event_date) FROM fact_vehicle_events) + 1, DATE '2024-05-19')",
+    "DATE '2024-05-19'")
