@@ -1,8 +1,9 @@
 """ISO-8601 text to a UTC TIMESTAMP_NTZ, as a pure column expression.
 
-The text must match a strict ISO-8601 date-time pattern; it is then parsed as an instant
-with `try_to_timestamp` (impossible dates such as Feb 30 or hour 25 give NULL) and placed
-on the UTC wall clock by adding its epoch microseconds to the NTZ epoch. Nothing depends
+The text must match a strict ISO-8601 date-time pattern; it is then parsed as an instant by
+Spark's own string-to-timestamp cast (`try_cast`; impossible dates such as Feb 30 or hour
+25 give NULL) and placed on the UTC wall clock by adding its epoch microseconds to the NTZ
+epoch. Nothing depends
 on the session time zone, and everything stays inside whole-stage code generation.
 """
 
@@ -15,7 +16,6 @@ from pyspark.sql import functions as F
 # Text without a zone is taken as UTC, the feed's stated clock.
 ISO_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:\d{2})?$"
 ZONE_SUFFIX = r"(Z|[+-]\d{2}:\d{2})$"
-INSTANT_FORMAT = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSSSSS]XXX"
 
 
 def iso_to_utc(text: Column | str) -> Column:
@@ -26,7 +26,7 @@ def iso_to_utc(text: Column | str) -> Column:
     """
     text = F.col(text) if isinstance(text, str) else text
     zoned = F.when(text.rlike(ZONE_SUFFIX), text).otherwise(F.concat(text, F.lit("Z")))
-    instant = F.try_to_timestamp(zoned, F.lit(INSTANT_FORMAT))
+    instant = zoned.try_cast("timestamp")
     epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
     return F.when(text.rlike(ISO_PATTERN),
                   F.timestamp_add("MICROSECOND", F.unix_micros(instant), epoch))

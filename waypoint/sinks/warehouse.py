@@ -14,6 +14,10 @@ Layout under one root folder (any Hadoop path: local, HDFS, object store):
 * `snapshots/<table>/run_date=<d>/` - the rows a run produced, replaced per run date.
 * `quarantine/` - raw lines that could not be parsed, with the reason.
 
+Partitioned writes carry a `rebalance` hint: adaptive execution then sizes the output
+partitions (coalescing small ones, splitting a hot date across tasks), so a date directory
+gets a few well-sized files instead of one file per task, and no task holds a whole day.
+
 One writer at a time per root is assumed.
 """
 
@@ -104,7 +108,8 @@ class Warehouse:
         """Make `rows` the table's whole content: write a new version, then commit it."""
         version = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
         columns = with_audit(SCHEMAS[table]).fieldNames()
-        rows.select(*columns).write.mode("errorifexists").parquet(self.path(table, f"v={version}"))
+        (rows.select(*columns).hint("rebalance").write.mode("errorifexists")
+         .parquet(self.path(table, f"v={version}")))
         commit = self.spark.createDataFrame(
             [(table, version, datetime.now(timezone.utc).replace(tzinfo=None, microsecond=0))],
             COMMITS_SCHEMA)
@@ -138,7 +143,7 @@ class Warehouse:
         columns = with_audit(VEHICLE_EVENTS).fieldNames()
         with_rows = {r["event_date"] for r in rows.select("event_date").distinct().collect()}
         if with_rows:
-            (rows.select(*columns).write.mode("overwrite")
+            (rows.select(*columns).hint("rebalance", "event_date").write.mode("overwrite")
              .option("partitionOverwriteMode", "dynamic")
              .partitionBy("event_date").parquet(self.path(FACT)))
         empty_schema = T.StructType([f for f in with_audit(VEHICLE_EVENTS).fields
@@ -153,7 +158,7 @@ class Warehouse:
     def overwrite_fact(self, rows: DataFrame) -> None:
         """Replace the whole fact (full refresh)."""
         columns = with_audit(VEHICLE_EVENTS).fieldNames()
-        (rows.select(*columns).write.mode("overwrite")
+        (rows.select(*columns).hint("rebalance", "event_date").write.mode("overwrite")
          .option("partitionOverwriteMode", "static").partitionBy("event_date")
          .parquet(self.path(FACT)))
 
@@ -188,7 +193,7 @@ class Warehouse:
     # ---- snapshots, raw layer, quarantine ------------------------------------------------
     def snapshot(self, table: str, rows: DataFrame, run_date: str) -> None:
         """Store `rows` as the table's snapshot for `run_date`, replacing only that date."""
-        (rows.withColumn("run_date", F.lit(run_date)).write.mode("overwrite")
+        (rows.withColumn("run_date", F.lit(run_date)).hint("rebalance").write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("run_date")
          .parquet(self.path("snapshots", table)))
 
@@ -199,7 +204,7 @@ class Warehouse:
     def land_raw(self, rows: DataFrame) -> None:
         """Write raw events partitioned by event_date then source_date, replacing only the
         partitions present in `rows`."""
-        (rows.write.mode("overwrite")
+        (rows.hint("rebalance", "event_date", "source_date").write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic")
          .partitionBy("event_date", "source_date").parquet(self.path("raw")))
 
