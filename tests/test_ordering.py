@@ -63,3 +63,11 @@ def test_sub_keys_and_null_keys(spark):
     assert out[("a", 2)] == (1, 1) and out[("a", 4)] == (None, None)
     assert out[(None, 1)] == (1, 2) and out[(None, 2)] == (2, 1)
     assert out[("b", 1)] == (1, 1)
+
+
+def test_small_arrow_batches_carry_runs_across_batches(spark, odd_dir):
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    try:
+        test_matches_window_functions(spark, odd_dir, 5)
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")

@@ -7,7 +7,9 @@ one tracker can carry a third of all rows, so that task would hold a third of th
 1. Range-partition on (keys, order). Spark samples the sort key, so a hot key is cut into
    many contiguous slices; each partition is then sorted locally.
 2. One Arrow pass per partition numbers the rows of each key run locally, from the start
-   and from the end, and notes each run's first and last values.
+   and from the end, and notes each run's first and last values. It streams: only the
+   unfinished key run is held back, so memory is bounded by the longest run inside one
+   partition, which the range partitioning itself keeps near the partition size target.
 3. A key that spans partitions needs the counts of the slices before and after it. Those
    come from a per-(partition, key) aggregate. Only keys cut by a partition boundary need a
    correction, so the correction table has at most about two rows per partition (times the
@@ -62,16 +64,12 @@ def _local_numbers(keys, counters, ends):
             combined = combined * (len(uniques) + 1) + codes
         return combined
 
-    def run(batches):
-        batch_list = list(batches)
-        if not batch_list:
-            return
-        table = pa.Table.from_batches(batch_list)
+    wanted = sorted(set(keys) | {c for _, subkeys in counters for c in subkeys}
+                    | {f"__w_{name}" for name, _ in counters})
+
+    def number(table: pa.Table):
+        """Number a chunk made of whole key runs (within this partition)."""
         n = table.num_rows
-        if n == 0:
-            return
-        wanted = sorted(set(keys) | {c for _, subkeys in counters for c in subkeys}
-                        | {f"__w_{name}" for name, _ in counters})
         frame = table.select(wanted).to_pandas()
         key_codes = _codes(frame, list(keys))
         change = np.ones(n, dtype=bool)
@@ -99,7 +97,38 @@ def _local_numbers(keys, counters, ends):
                 rpos[where] = size - first + 1
             out = out.append_column(f"__lpos_{name}", pa.array(pos, mask=~where))
             out = out.append_column(f"__lrpos_{name}", pa.array(rpos, mask=~where))
-        yield from out.to_batches()
+        return out.to_batches()
+
+    def key_of(table: pa.Table, row: int) -> tuple:
+        return tuple(table.column(k)[row].as_py() for k in keys)
+
+    def last_run_start(table: pa.Table) -> int:
+        """Row where the table's last key run begins."""
+        frame = table.select(list(keys)).to_pandas()
+        codes = _codes(frame, list(keys))
+        changes = np.flatnonzero(codes[1:] != codes[:-1])
+        return int(changes[-1]) + 1 if len(changes) else 0
+
+    def run(batches):
+        # Rows arrive sorted, so a key's rows are contiguous. Complete runs are numbered
+        # and emitted as soon as a later key shows up; only the unfinished last run is
+        # carried, so memory holds one run (plus a batch), not the whole partition.
+        pending: list[pa.Table] = []
+        for batch in batches:
+            if batch.num_rows == 0:
+                continue
+            chunk = pa.Table.from_batches([batch])
+            if pending and key_of(pending[-1], pending[-1].num_rows - 1) == key_of(chunk, 0) \
+                    and last_run_start(chunk) == 0:
+                pending.append(chunk)
+                continue
+            table = pa.concat_tables(pending + [chunk]) if pending else chunk
+            cut = last_run_start(table)
+            if cut > 0:
+                yield from number(table.slice(0, cut))
+            pending = [table.slice(cut)]
+        if pending:
+            yield from number(pa.concat_tables(pending))
 
     return run
 
