@@ -27,11 +27,12 @@ from functools import reduce
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from waypoint.session import shared_dir
+
 PID = "__pid"
 
 
@@ -171,11 +172,11 @@ def order_within_groups(df: DataFrame, keys: list[str], order: list[Column | str
                               T.StructType(ranged.schema.fields + extra))
 
     # The numbered rows feed the slice summaries and the result, so they are computed once
-    # and kept (memory, spilling to disk) before the small summary jobs start. A lost
-    # block is recomputed from the same range shuffle, and the total order makes that
-    # recomputation give the same numbers.
-    local = local.persist(StorageLevel.MEMORY_AND_DISK)
-    local.count()
+    # and checkpointed to the session's shared checkpoint folder before the small summary
+    # jobs start: the lineage is cut, a lost executor costs no recomputation of the range
+    # shuffle, and no executor memory stays pinned after the job.
+    shared_dir(spark)
+    local = local.checkpoint(eager=True)
 
     # Per (partition, key) slice summaries; a key with more than one slice was cut by a
     # partition boundary and needs the counts and end values of its other slices.
