@@ -65,6 +65,8 @@ CASES = {
     "parquet_run_snapshot": (loads.parquet_run_snapshot, ref.PARQUET_RUN_SNAPSHOT_SQL),
     "run_reload": (loads.run_reload, ref.RUN_RELOAD_SQL),
     "run_incremental": (loads.run_incremental, ref.RUN_INCREMENTAL_SQL),
+    "parse_event_lines": (ingest.parse_event_lines, ref.PARSE_EVENT_LINES_SQL),
+    "quarantine_bad_lines": (ingest.quarantine_bad_lines, ref.QUARANTINE_BAD_LINES_SQL),
 }
 
 

@@ -624,3 +624,61 @@ RUN_RELOAD_SQL = _windowed_mart_sql("DATE '2024-05-06'", "DATE '2024-05-19'")
 RUN_INCREMENTAL_SQL = _windowed_mart_sql(
     "coalesce((SELECT max(event_date) FROM fact_vehicle_events) + 1, DATE '2024-05-19')",
     "DATE '2024-05-19'")
+
+# Raw JSON lines: objects or arrays of objects whose envelope fields have the declared JSON
+# types; everything else gives no event. `json_type` is NULL for an absent path.
+_STRING_PATHS = ["$.event", "$.on", "$.at", "$.organization_id", "$.data.id",
+                 "$.data.location.at", "$.data.start", "$.data.finish"]
+_NUMBER_PATHS = ["$.data.location.lat", "$.data.location.lng"]
+_OBJECT_PATHS = ["$.data", "$.data.location"]
+_TYPE_CHECKS = " AND ".join(
+    [f"coalesce(json_type(obj, '{p}'), 'NULL') IN ('VARCHAR', 'NULL')" for p in _STRING_PATHS]
+    + [f"coalesce(json_type(obj, '{p}'), 'NULL') IN ('DOUBLE', 'UBIGINT', 'BIGINT', 'NULL')"
+       for p in _NUMBER_PATHS]
+    + [f"coalesce(json_type(obj, '{p}'), 'NULL') IN ('OBJECT', 'NULL')" for p in _OBJECT_PATHS])
+
+LINE_OBJECTS_SQL = f"""
+typed AS (
+  SELECT source_file, line_no, line,
+         CASE WHEN json_valid(line) THEN json_type(line) END AS top
+  FROM feed_lines
+), objs AS (
+  SELECT source_file, line_no, 0 AS element_no, CAST(line AS JSON) AS obj FROM typed WHERE top = 'OBJECT'
+  UNION ALL
+  SELECT source_file, line_no, unnest(range(CAST(json_array_length(line) AS BIGINT))) AS element_no,
+         unnest(json_extract(line, '$[*]')) AS obj
+  FROM typed WHERE top = 'ARRAY'
+), checked AS (
+  SELECT *, json_type(obj) = 'OBJECT' AS is_object,
+         json_type(obj) = 'OBJECT' AND {_TYPE_CHECKS} AS typed_ok
+  FROM objs
+), lines_ok AS (
+  SELECT source_file, line_no, bool_and(is_object) AS all_objects, bool_and(typed_ok) AS all_typed,
+         count(*) AS n
+  FROM checked GROUP BY source_file, line_no
+)"""
+
+PARSE_EVENT_LINES_SQL = "WITH " + LINE_OBJECTS_SQL.strip() + """
+SELECT c.source_file, c.line_no,
+       json_extract_string(obj, '$.event') AS event, json_extract_string(obj, '$.on') AS "on",
+       json_extract_string(obj, '$.at') AS "at", json_extract_string(obj, '$.data.id') AS id,
+       CAST(json_extract(obj, '$.data.location.lat') AS DOUBLE) AS lat,
+       CAST(json_extract(obj, '$.data.location.lng') AS DOUBLE) AS lng,
+       json_extract_string(obj, '$.data.location.at') AS location_at,
+       json_extract_string(obj, '$.data.start') AS "start",
+       json_extract_string(obj, '$.data.finish') AS finish,
+       json_extract_string(obj, '$.organization_id') AS organization_id
+FROM checked c JOIN lines_ok l USING (source_file, line_no)
+WHERE l.all_objects AND l.all_typed
+"""
+
+QUARANTINE_BAD_LINES_SQL = "WITH " + LINE_OBJECTS_SQL.strip() + r"""
+SELECT t.source_file, t.line_no, t.line,
+       CASE WHEN regexp_matches(t.line, '^\s*$') THEN 'blank'
+            WHEN t.top IS NULL THEN 'not_json'
+            WHEN t.top NOT IN ('OBJECT', 'ARRAY') OR l.n IS NULL OR NOT l.all_objects THEN 'not_object'
+            ELSE 'bad_type' END AS reason
+FROM typed t LEFT JOIN lines_ok l USING (source_file, line_no)
+WHERE t.top IS NULL OR t.top NOT IN ('OBJECT', 'ARRAY') OR l.n IS NULL
+   OR NOT (l.all_objects AND l.all_typed)
+"""
