@@ -67,6 +67,7 @@ CASES = {
     "run_incremental": (loads.run_incremental, ref.RUN_INCREMENTAL_SQL),
     "parse_event_lines": (ingest.parse_event_lines, ref.PARSE_EVENT_LINES_SQL),
     "quarantine_bad_lines": (ingest.quarantine_bad_lines, ref.QUARANTINE_BAD_LINES_SQL),
+    "land_raw_events": (ingest.land_raw_events, ref.LAND_RAW_EVENTS_SQL),
 }
 
 

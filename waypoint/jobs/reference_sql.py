@@ -682,3 +682,26 @@ FROM typed t LEFT JOIN lines_ok l USING (source_file, line_no)
 WHERE t.top IS NULL OR t.top NOT IN ('OBJECT', 'ARRAY') OR l.n IS NULL
    OR NOT (l.all_objects AND l.all_typed)
 """
+
+LAND_RAW_EVENTS_SQL = "WITH " + LINE_OBJECTS_SQL.strip() + r""",
+events AS (
+  SELECT c.source_file, c.line_no,
+         json_extract_string(obj, '$.event') AS event, json_extract_string(obj, '$.on') AS "on",
+         json_extract_string(obj, '$.at') AS "at",
+         CASE WHEN json_type(obj, '$.data') = 'OBJECT' THEN struct_pack(
+           id := json_extract_string(obj, '$.data.id'),
+           location := CASE WHEN json_type(obj, '$.data.location') = 'OBJECT' THEN struct_pack(
+             lat := CAST(json_extract(obj, '$.data.location.lat') AS DOUBLE),
+             lng := CAST(json_extract(obj, '$.data.location.lng') AS DOUBLE),
+             "at" := json_extract_string(obj, '$.data.location.at')) END,
+           "start" := json_extract_string(obj, '$.data.start'),
+           finish := json_extract_string(obj, '$.data.finish')) END AS data,
+         json_extract_string(obj, '$.organization_id') AS organization_id
+  FROM checked c JOIN lines_ok l USING (source_file, line_no)
+  WHERE l.all_objects AND l.all_typed AND c.source_file LIKE '%.json'
+)
+SELECT """ + UTC_DAY_SQL + r""" AS event_date,
+       CASE WHEN regexp_matches(substr(source_file, 1, 10), '^\d{4}-\d{2}-\d{2}$')
+            THEN try_cast(substr(source_file, 1, 10) AS DATE) END AS source_date,
+       source_file, line_no, event, "on", "at", data, organization_id
+FROM events WHERE """ + ISO_VALID_SQL + "\n"
