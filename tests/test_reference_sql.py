@@ -10,6 +10,7 @@ from pyspark.sql import Row
 
 from waypoint.jobs import checks, events, ingest, loads, models, reports
 from waypoint.jobs import reference_sql as ref
+from waypoint.streaming import jobs as streams
 
 TABLES = ["vehicle_feed", "period_feed", "dim_operating_periods", "fact_vehicle_events",
           "dim_vehicles", "mart_op_stats", "feed_lines", "run_requests"]
@@ -68,6 +69,7 @@ CASES = {
     "parse_event_lines": (ingest.parse_event_lines, ref.PARSE_EVENT_LINES_SQL),
     "quarantine_bad_lines": (ingest.quarantine_bad_lines, ref.QUARANTINE_BAD_LINES_SQL),
     "land_raw_events": (ingest.land_raw_events, ref.LAND_RAW_EVENTS_SQL),
+    "stream_quality_counts": (streams.stream_quality_counts, ref.STREAM_QUALITY_COUNTS_SQL),
 }
 
 

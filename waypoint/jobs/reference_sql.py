@@ -705,3 +705,13 @@ SELECT """ + UTC_DAY_SQL + r""" AS event_date,
             THEN try_cast(substr(source_file, 1, 10) AS DATE) END AS source_date,
        source_file, line_no, event, "on", "at", data, organization_id
 FROM events WHERE """ + ISO_VALID_SQL + "\n"
+
+STREAM_QUALITY_COUNTS_SQL = f"""
+SELECT {UTC_DAY_SQL} AS event_date, count(*) AS rows,
+       count(*) FILTER (WHERE data.location."at" IS NOT NULL
+                        AND data.location."at" IS DISTINCT FROM "at") AS location_time_mismatches,
+       count(*) FILTER (WHERE "on" = 'vehicle'
+                        AND (data."start" IS NOT NULL OR data.finish IS NOT NULL)) AS vehicle_rows_with_bounds,
+       count(*) FILTER (WHERE "on" IS DISTINCT FROM 'vehicle') AS ignored_entity_rows
+FROM vehicle_feed WHERE {ISO_VALID_SQL} GROUP BY 1
+"""

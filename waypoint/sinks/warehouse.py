@@ -46,7 +46,6 @@ SCHEMAS = {
     VEHICLE_DIM: VEHICLES,
     MART: VEHICLE_OP_STATS,
 }
-KEYED = (PERIODS, VEHICLE_DIM, MART)
 
 COMMITS_SCHEMA = T.StructType([
     T.StructField("table_name", T.StringType()),

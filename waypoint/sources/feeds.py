@@ -28,13 +28,6 @@ def read_feed(spark: SparkSession, path: str) -> DataFrame:
         F.col("_metadata.row_index").alias(ROW_COL))
 
 
-def with_table_order(df: DataFrame, *order_cols: str) -> DataFrame:
-    """Attach table-order columns to a frame whose order is given by `order_cols`."""
-    return (df.withColumn(FILE_COL, F.concat_ws("/", *[F.col(c).cast("string") for c in order_cols[:-1]])
-                          if len(order_cols) > 1 else F.lit(""))
-            .withColumn(ROW_COL, F.col(order_cols[-1]).cast("long")))
-
-
 def vehicle_rows(feed: DataFrame, json_files_only: bool = False,
                  lo: str | None = None, hi: str | None = None) -> DataFrame:
     """Usable vehicle events of a feed, flattened.
