@@ -70,6 +70,7 @@ CASES = {
     "quarantine_bad_lines": (ingest.quarantine_bad_lines, ref.QUARANTINE_BAD_LINES_SQL),
     "land_raw_events": (ingest.land_raw_events, ref.LAND_RAW_EVENTS_SQL),
     "stream_quality_counts": (streams.stream_quality_counts, ref.STREAM_QUALITY_COUNTS_SQL),
+    "vehicle_day_activity": (reports.vehicle_day_activity, ref.VEHICLE_DAY_ACTIVITY_SQL),
 }
 
 

@@ -715,3 +715,20 @@ SELECT {UTC_DAY_SQL} AS event_date, count(*) AS rows,
        count(*) FILTER (WHERE "on" IS DISTINCT FROM 'vehicle') AS ignored_entity_rows
 FROM vehicle_feed WHERE {ISO_VALID_SQL} GROUP BY 1
 """
+
+VEHICLE_DAY_ACTIVITY_SQL = _with(VEHICLE_ROWS_SQL) + f"""
+, days AS (
+  SELECT *, CAST(event_at AS DATE) AS event_date,
+         row_number() OVER (PARTITION BY vehicle_id, CAST(event_at AS DATE)
+                            ORDER BY event_at, source_file, pos) AS r,
+         count(*) OVER (PARTITION BY vehicle_id, CAST(event_at AS DATE)) AS n
+  FROM vehicle_rows WHERE event = 'update'
+), ends AS (
+  SELECT f.vehicle_id, f.event_date, f.n AS updates, f.event_at AS first_update_at,
+         l.event_at AS last_update_at,
+         {_km_sql('f.latitude', 'f.longitude', 'l.latitude', 'l.longitude')} AS displacement_km
+  FROM days f JOIN days l ON f.vehicle_id = l.vehicle_id AND f.event_date = l.event_date
+  WHERE f.r = 1 AND l.r = l.n
+)
+SELECT * FROM ends
+"""

@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from waypoint.functions.geo import great_circle
 from waypoint.functions.names import file_date
 from waypoint.jobs.events import all_vehicle_rows
 from waypoint.sources import tables as t
+from waypoint.sources.feeds import FILE_COL, ROW_COL
 
 
 def late_arrival_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -43,3 +45,24 @@ def approx_distinct_vehicles_per_day(spark: SparkSession, tables_dir: str) -> Da
     return rows.groupBy("event_date").agg(
         F.approx_count_distinct("vehicle_id", 0.01).alias("vehicles"),
         F.count(F.lit(1)).alias("rows"))
+
+
+def vehicle_day_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per vehicle and UTC day: position updates, first and last update time, and the
+    straight-line distance between the day's first and last position; spots idle or
+    runaway trackers. First and last follow the event order (time, file name, table row).
+    One aggregation with map-side partial results, so a tracker that reports all day does
+    not load one task."""
+    rows = all_vehicle_rows(spark, tables_dir).where(F.col("event") == "update")
+    position = F.struct(F.col("event_at").alias("at"), F.col("latitude").alias("lat"),
+                        F.col("longitude").alias("lng"))
+    order = F.struct("event_at", "source_file", FILE_COL, ROW_COL)
+    daily = rows.groupBy("vehicle_id", F.to_date("event_at").alias("event_date")).agg(
+        F.count(F.lit(1)).alias("updates"),
+        F.min_by(position, order).alias("first"),
+        F.max_by(position, order).alias("last"))
+    return daily.select(
+        "vehicle_id", "event_date", "updates",
+        F.col("first.at").alias("first_update_at"), F.col("last.at").alias("last_update_at"),
+        great_circle("first.lat", "first.lng", "last.lat", "last.lng", "K")
+        .alias("displacement_km"))
