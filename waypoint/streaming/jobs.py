@@ -119,8 +119,13 @@ def stream_quality_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
         "ignored_entity_rows")
 
 
-def period_endpoints(tagged: DataFrame) -> DataFrame:
-    """Per (vehicle, period): first and last update position, and the distance between."""
+# Events arrive up to three days late; a vehicle-period pair is final that long after its
+# period ends, and its streaming state is dropped then.
+ALLOWED_LATENESS = "3 days"
+
+
+def period_endpoints(tagged: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
+    """Per (vehicle, period, *keys): first and last update position, and their distance."""
     updates = tagged.where((F.col("event") == "update")
                            & F.col("operating_period_id").isNotNull())
     # Ties in time go to the earlier table row, for the first and the last update alike.
@@ -128,7 +133,7 @@ def period_endpoints(tagged: DataFrame) -> DataFrame:
     last_order = F.struct("event_at", -F.col(ROW_COL))
     position = F.struct(F.col("event_at").alias("at"), F.col("latitude").alias("lat"),
                         F.col("longitude").alias("lng"))
-    agg = updates.groupBy("vehicle_id", "operating_period_id").agg(
+    agg = updates.groupBy("vehicle_id", "operating_period_id", *keys).agg(
         F.min_by(position, first_order).alias("first"),
         F.max_by(position, last_order).alias("last"))
     return agg.select(
@@ -147,7 +152,10 @@ def stream_vehicle_period_stats(spark: SparkSession, tables_dir: str) -> DataFra
 
     Each micro-batch updates the first and last position held in state for the
     (vehicle, period) pairs it touched and appends those pairs' new rows; the current
-    table is the latest row per pair. The lifecycle check
+    table is the latest row per pair. The pair's period end is part of the grouping key and
+    carries the watermark, so a pair's state is dropped once the stream has moved
+    `ALLOWED_LATENESS` past its period's end; events later than that are not counted.
+    The lifecycle check
     needs a vehicle's whole history, so this live view covers every vehicle; the batch
     load applies the check when it builds the mart.
     """
@@ -161,7 +169,11 @@ def stream_vehicle_period_stats(spark: SparkSession, tables_dir: str) -> DataFra
 
     events = vehicle_rows(read_table_stream(spark, tables_dir, t.VEHICLE_FEED),
                           json_files_only=True)
-    stats = period_endpoints(tag_with_interval(events, periods))
+    ends = F.broadcast(periods.select("operating_period_id",
+                                      F.col("ended_at").cast("timestamp").alias("period_end")))
+    tagged = tag_with_interval(events, periods).join(ends, "operating_period_id", "left")
+    stats = period_endpoints(tagged.withWatermark("period_end", ALLOWED_LATENESS),
+                             ("period_end",)).drop("period_end")
     query = (stats.writeStream.outputMode("update").foreachBatch(write)
              .option("checkpointLocation", f"{work}/checkpoint").trigger(availableNow=True)
              .start())
