@@ -189,6 +189,26 @@ class Warehouse:
         else:
             self.replace(table, rows)
 
+    def register_views(self, prefix: str = "") -> list[str]:
+        """Expose the current tables as temporary views for `spark.sql`, e.g.
+        `SELECT ... FROM vehicles_op_stats WHERE operating_period_id = 'op_20'`."""
+        names = []
+        for table in (PERIODS, FACT, VEHICLE_DIM, MART):
+            self.read(table).createOrReplaceTempView(prefix + table)
+            names.append(prefix + table)
+        return names
+
+    def raw_days(self, lo: str | None = None, hi: str | None = None) -> DataFrame:
+        """Raw events of the event days in [lo, hi] (all days when both are missing); the
+        bounds are partition filters, so other days are not read. A day with no data gives
+        no rows."""
+        raw = self.read_raw()
+        if lo is not None:
+            raw = raw.where(F.col("event_date") >= F.to_date(F.lit(lo)))
+        if hi is not None:
+            raw = raw.where(F.col("event_date") <= F.to_date(F.lit(hi)))
+        return raw
+
     # ---- snapshots, raw layer, quarantine ------------------------------------------------
     def snapshot(self, table: str, rows: DataFrame, run_date: str) -> None:
         """Store `rows` as the table's snapshot for `run_date`, replacing only that date."""
