@@ -49,6 +49,15 @@ class Counter:
     subkeys: tuple[str, ...] = field(default_factory=tuple)
 
 
+def _sub_text(cols) -> Column:
+    """Exact text form of a counter's sub-key values (NULL distinct from every value)."""
+    if not cols:
+        return F.lit("")
+    parts = [F.when(F.col(c).isNull(), F.lit("n")).otherwise(F.concat(F.lit("v"), F.col(c).cast("string")))
+             for c in cols]
+    return F.concat_ws("\u0001", *parts)
+
+
 def _local_numbers(keys, counters, ends):
     """Build the per-partition Arrow function (rows arrive sorted by keys, then order).
 
@@ -209,23 +218,40 @@ def order_within_groups(df: DataFrame, keys: list[str], order: list[Column | str
                 F.when(F.col("__cut"), F.col(f"__blast_{c}")).otherwise(F.col(f"__last_{c}"))
                 .alias(f"last_{c}")]
 
-    for ct in counters:
-        group = keys + list(ct.subkeys)
-        counts = local.where(F.col(f"__w_{ct.name}")).groupBy(PID, *group).agg(
-            F.max(f"__lpos_{ct.name}").alias("__n"))
-        by_group = Window.partitionBy(*group).orderBy(PID)
+    if counters:
+        # One aggregation serves every counter: per (partition, key, counter, sub-key) counts,
+        # then the counts of the same group in earlier and later partitions. Only groups cut
+        # by a partition boundary keep a row, so the table is small and bounded; it is
+        # checkpointed once and broadcast to each counter's join.
+        per_counter = [
+            local.where(F.col(f"__w_{ct.name}")).select(
+                PID, *keys, F.lit(ct.name).alias("__counter"),
+                _sub_text(ct.subkeys).alias("__sub"), f"__lpos_{ct.name}")
+            .withColumnRenamed(f"__lpos_{ct.name}", "__lpos")
+            for ct in counters]
+        counts = reduce(DataFrame.unionAll, per_counter).groupBy(
+            PID, *keys, "__counter", "__sub").agg(F.max("__lpos").alias("__n"))
+        by_group = Window.partitionBy(*keys, "__counter", "__sub").orderBy(PID)
         before = F.sum("__n").over(by_group.rowsBetween(Window.unboundedPreceding, -1))
         after = F.sum("__n").over(by_group.rowsBetween(1, Window.unboundedFollowing))
-        offsets = (counts.select(PID, *group, F.coalesce(before, F.lit(0)).alias("__before"),
-                                 F.coalesce(after, F.lit(0)).alias("__after"))
-                   .where("__before > 0 OR __after > 0"))
-        o = F.broadcast(offsets.select(*[F.col(c).alias(f"__o_{c}") for c in [PID, *group]],
-                                       F.col("__before").alias(f"__before_{ct.name}"),
-                                       F.col("__after").alias(f"__after_{ct.name}")))
+        offsets = (counts.select(
+            *[F.col(c).alias(f"__o_{c}") for c in [PID, *keys]], "__counter",
+            F.col("__sub").alias("__o_sub"),
+            F.coalesce(before, F.lit(0)).alias("__before"),
+            F.coalesce(after, F.lit(0)).alias("__after"))
+            .where("__before > 0 OR __after > 0")
+            .checkpoint(eager=True))
+
+    for ct in counters:
+        o = F.broadcast(offsets.where(F.col("__counter") == ct.name).select(
+            *[f"__o_{c}" for c in [PID, *keys]], "__o_sub",
+            F.col("__before").alias(f"__before_{ct.name}"),
+            F.col("__after").alias(f"__after_{ct.name}")))
         on = reduce(lambda x, y: x & y,
-                    [result[c].eqNullSafe(o[f"__o_{c}"]) for c in [PID, *group]])
+                    [result[c].eqNullSafe(o[f"__o_{c}"]) for c in [PID, *keys]])
+        on = on & (o["__o_sub"] == _sub_text(ct.subkeys)) & result[f"__w_{ct.name}"]
         kept = result.columns
-        result = result.join(o, on & result[f"__w_{ct.name}"], "left").select(
+        result = result.join(o, on, "left").select(
             *[result[c] for c in kept], f"__before_{ct.name}", f"__after_{ct.name}")
         derived += [
             (F.col(f"__lpos_{ct.name}") + F.coalesce(f"__before_{ct.name}", F.lit(0)))
