@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import Row
 
 from waypoint.jobs import checks, events, ingest, loads, models, reports
-from waypoint.jobs import reference_sql as ref
+from waypoint.jobs import statements as ref
 from waypoint.streaming import jobs as streams
 
 TABLES = ["vehicle_feed", "period_feed", "dim_operating_periods", "fact_vehicle_events",
@@ -102,7 +102,7 @@ def multiset(rows):
 
 @pytest.mark.parametrize("folder_name", ["sf0.001", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_job_matches_reference_sql(spark, data_dir, folder_name, name):
+def test_job_matches_sql_statement(spark, data_dir, folder_name, name):
     folder = os.path.join(data_dir, folder_name)
     job, sql = CASES[name]
     got = job(spark, folder)

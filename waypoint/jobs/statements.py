@@ -132,7 +132,7 @@ ranked AS (
          max(CASE WHEN rank = n THEN event END) AS last_event,
          count(CASE WHEN rank = 1 THEN 1 END) AS firsts
   FROM ranked GROUP BY vehicle_id
-), judged AS (
+), verdicts AS (
   SELECT *, first_event IS DISTINCT FROM 'register' AS bad_start,
          last_event IS DISTINCT FROM 'deregister' AS bad_end FROM verdict
 )"""
@@ -144,18 +144,18 @@ SELECT vehicle_id, event, event_at, source_file,
 FROM vehicle_rows"""
 
 LIFECYCLE_VIOLATIONS_SQL = _with(VEHICLE_ROWS_SQL, VERDICT_SQL) + """
-SELECT vehicle_id, first_event, last_event, bad_start, bad_end FROM judged
+SELECT vehicle_id, first_event, last_event, bad_start, bad_end FROM verdicts
 WHERE bad_start OR bad_end"""
 
 LIFECYCLE_FILTER_SQL = _with(VEHICLE_ROWS_SQL, VERDICT_SQL) + """
 SELECT r.vehicle_id, r.event, r.event_at, r.latitude, r.longitude
-FROM vehicle_rows r JOIN judged j USING (vehicle_id) WHERE NOT (j.bad_start OR j.bad_end)"""
+FROM vehicle_rows r JOIN verdicts j USING (vehicle_id) WHERE NOT (j.bad_start OR j.bad_end)"""
 
 REJECTED_VEHICLE_EVENTS_SQL = _with(VEHICLE_ROWS_SQL, VERDICT_SQL) + """
 SELECT r.vehicle_id, r.event, r.event_at,
        CASE WHEN j.bad_start AND j.bad_end THEN 'bad_both' WHEN j.bad_start THEN 'bad_start'
             ELSE 'bad_end' END AS reason
-FROM vehicle_rows r JOIN judged j USING (vehicle_id) WHERE j.bad_start OR j.bad_end"""
+FROM vehicle_rows r JOIN verdicts j USING (vehicle_id) WHERE j.bad_start OR j.bad_end"""
 
 LAST_EVENT_PER_VEHICLE_SQL = _with(VEHICLE_ROWS_SQL) + """
 SELECT vehicle_id, event, event_at FROM (
