@@ -10,7 +10,7 @@ from waypoint.operators.ordering import Counter, order_within_groups
 from waypoint.sources.feeds import EVENT_ORDER, read_feed, vehicle_rows
 
 
-def _window_reference(rows):
+def _plain_windows(rows):
     by_vehicle = Window.partitionBy("vehicle_id")
     asc = by_vehicle.orderBy(*EVENT_ORDER)
     desc = by_vehicle.orderBy(*[F.col(c).desc() for c in EVENT_ORDER[:1]], *EVENT_ORDER[1:])
@@ -36,7 +36,7 @@ def test_matches_window_functions(spark, odd_dir, parts):
         rows, ["vehicle_id"], EVENT_ORDER,
         counters=[Counter("all"), Counter("upd", F.col("event") == "update")],
         ends=["event"], num_partitions=parts)
-    ref = _window_reference(rows)
+    ref = _plain_windows(rows)
     key = ["_part_file", "_row_index"]
     joined = got.alias("g").join(ref.alias("r"), key)
     assert joined.count() == rows.count() == got.count()
