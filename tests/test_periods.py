@@ -7,6 +7,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from waypoint.jobs import events, models
+from waypoint.operators.intervals import tag_with_interval
 from waypoint.schemas import ENVELOPE, OPERATING_PERIODS
 
 FEED_SCHEMA = ("source_file string, event string, on string, at string, data "
@@ -68,3 +69,15 @@ def test_latest_event_wins_and_lowest_id_tags(spark):
     assert tagged == {"11:30:00.000000": "a", "13:00:00.000000": "b", "15:30:00.000000": None,
                       "20:30:00.000000": None, "22:30:00.000000": "f",
                       "23:00:00.000001": None, "09:15:00.000000": "g"}
+
+
+def test_shuffled_tagging_equals_broadcast_tagging(spark, odd_dir):
+    rows = events.all_vehicle_rows(spark, odd_dir)
+    periods = events.all_periods(spark, odd_dir)
+    small = tag_with_interval(rows, periods)
+    big = tag_with_interval(rows, periods, max_broadcast_days=0)
+    plan = big._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastNestedLoopJoin" not in plan
+    key = ["_part_file", "_row_index", "operating_period_id"]
+    assert sorted(map(tuple, small.select(*key).collect()), key=repr) == \
+        sorted(map(tuple, big.select(*key).collect()), key=repr)
