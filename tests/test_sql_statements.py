@@ -74,14 +74,6 @@ CASES = {
 }
 
 
-# Jobs that write a warehouse compose building blocks already compared above; on the larger
-# odd tables they are left to the sf0.001 comparison to keep the suite short.
-WRITERS = {"run_reload", "run_incremental", "run_full_refresh", "partition_replace_fact",
-           "build_vehicle_events_fact", "mart_upsert", "keyed_upsert_vehicles",
-           "build_operating_periods", "build_vehicles_dimension", "build_vehicle_period_stats",
-           "land_raw_events", "stream_quality_counts", "parquet_run_snapshot"}
-
-
 def duck(folder, sql):
     con = duckdb.connect()
     for name in TABLES:
@@ -111,8 +103,6 @@ def multiset(rows):
 @pytest.mark.parametrize("folder_name", ["sf0.001", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
 def test_job_matches_sql_statement(spark, data_dir, folder_name, name):
-    if folder_name == "odd" and name in WRITERS:
-        pytest.skip("writer jobs are compared on sf0.001")
     folder = os.path.join(data_dir, folder_name)
     job, sql = CASES[name]
     got = job(spark, folder)
