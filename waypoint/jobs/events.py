@@ -33,7 +33,7 @@ def all_periods(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def event_sequence(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Number each vehicle's events 1, 2, ... in time order, over all dates and kinds."""
-    numbered = number_vehicle_events(all_vehicle_rows(spark, tables_dir), None)
+    numbered = number_vehicle_events(all_vehicle_rows(spark, tables_dir), None, lifecycle=False)
     return numbered.select("vehicle_id", "event", "event_at", "source_file",
                            F.col("seq_pos").cast("int").alias("rank"))
 
@@ -83,7 +83,7 @@ def period_interval_join(spark: SparkSession, tables_dir: str) -> DataFrame:
 def update_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Flag each vehicle's first and last position update; other kinds are false."""
     rows = all_vehicle_rows(spark, tables_dir)
-    numbered = number_vehicle_events(rows, None)
+    numbered = number_vehicle_events(rows, None, lifecycle=False)
     return numbered.select("vehicle_id", "event", "event_at", "source_file",
                            "is_first_update", "is_last_update")
 
@@ -91,7 +91,7 @@ def update_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
 def period_update_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Flag each vehicle's first and last update within each operating period."""
     numbered = number_vehicle_events(all_vehicle_rows(spark, tables_dir),
-                                     all_periods(spark, tables_dir))
+                                     all_periods(spark, tables_dir), lifecycle=False)
     return numbered.select("vehicle_id", "event", "event_at", "source_file",
                            "operating_period_id", "is_first_op_update", "is_last_op_update")
 

@@ -33,14 +33,14 @@ class FactBuild:
 
 
 def number_vehicle_events(rows: DataFrame, periods: DataFrame | None,
-                          num_partitions: int | None = None) -> DataFrame:
+                          num_partitions: int | None = None, lifecycle: bool = True) -> DataFrame:
     """Tag rows with their period and number them per vehicle in event order.
 
     Adds `operating_period_id` (when `periods` is given), `seq_pos` (the rank), the
     vehicle's `first_event` and `last_event`, and the booleans `is_first_update`,
     `is_last_update` and, with periods, `is_first_op_update`, `is_last_op_update`.
     A tie in time goes to the lower file name, then the earlier table row, for first and
-    last alike.
+    last alike. `lifecycle=False` leaves out `first_event`/`last_event` when not needed.
     """
     tagged = tag_with_interval(rows, periods) if periods is not None else rows
     # `*_tie` counters number rows that share a time; a "last" flag goes to the first row
@@ -52,7 +52,8 @@ def number_vehicle_events(rows: DataFrame, periods: DataFrame | None,
         counters += [Counter("op", in_period, ("operating_period_id",)),
                      Counter("optie", in_period, ("operating_period_id", "event_at"))]
     numbered = order_within_groups(tagged, ["vehicle_id"], EVENT_ORDER, counters=counters,
-                                   ends=["event"], num_partitions=num_partitions)
+                                   ends=["event"] if lifecycle else [],
+                                   num_partitions=num_partitions)
     flags = [F.coalesce(F.col("upd_pos") == 1, F.lit(False)).alias("is_first_update"),
              _last_flag("upd", "updtie").alias("is_last_update")]
     if periods is not None:
