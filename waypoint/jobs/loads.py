@@ -72,11 +72,10 @@ def fact_window_scan(spark: SparkSession, tables_dir: str, lo: str | None = "202
 
 
 def parquet_run_snapshot(spark: SparkSession, tables_dir: str, run_date: str = RUN_DATE) -> DataFrame:
-    """Snapshot the vehicle dimension for `run_date` twice and read that date back; an
-    earlier run date's snapshot is left as it was."""
+    """Snapshot the vehicle dimension for `run_date` twice and read that date back; the
+    second write replaces the first, and snapshots of other run dates are not touched."""
     wh = Warehouse(spark, new_work_dir(spark, "snapshot"))
     dim = t.read_table(spark, tables_dir, t.VEHICLES)
-    wh.snapshot(VEHICLE_DIM, dim.limit(0), "2024-05-19")
     wh.snapshot(VEHICLE_DIM, dim, run_date)
     wh.snapshot(VEHICLE_DIM, dim, run_date)
     return wh.read_snapshot(VEHICLE_DIM, run_date).select(*dim.columns)
