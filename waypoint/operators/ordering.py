@@ -151,8 +151,9 @@ def order_within_groups(df: DataFrame, keys: list[str], order: list[Column | str
     Adds, for each counter, `<name>_pos` and `<name>_rpos` (see `Counter`), and for each
     column `c` in `ends`, `first_<c>` and `last_<c>`: the values on the group's first and
     last row. `order` must break all ties within a group so the numbering is deterministic.
-    `num_partitions` defaults to the session's shuffle partitions; it is fixed, so adaptive
-    execution does not re-cut the partitions the corrections refer to.
+    `num_partitions` defaults to the session's shuffle partitions; size it so one range
+    partition is a comfortable task (the count is fixed, so adaptive execution does not
+    re-cut the ranges).
     """
     spark = df.sparkSession
     keys = list(keys)
@@ -187,30 +188,29 @@ def order_within_groups(df: DataFrame, keys: list[str], order: list[Column | str
     shared_dir(spark)
     local = local.checkpoint(eager=True)
 
-    # Per (partition, key) slice summaries; a key with more than one slice was cut by a
-    # partition boundary and needs the counts and end values of its other slices.
-    slice_aggs = [F.count(F.lit(1)).alias("__rows")]
-    for c in ends:
-        slice_aggs += [F.first(f"__first_{c}").alias(f"__sfirst_{c}"),
-                       F.first(f"__last_{c}").alias(f"__slast_{c}")]
-    slices = local.groupBy(PID, *keys).agg(*slice_aggs)
-    by_key = Window.partitionBy(*keys)
-    slices = slices.withColumn("__slices", F.count(F.lit(1)).over(by_key)).where("__slices > 1")
-    whole = by_key.orderBy(PID).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    bound_cols = [F.col(c).alias(f"__bk_{c}") for c in [PID, *keys]]
-    for c in ends:
-        bound_cols += [F.first(f"__sfirst_{c}").over(whole).alias(f"__bfirst_{c}"),
-                       F.last(f"__slast_{c}").over(whole).alias(f"__blast_{c}")]
-    boundary = slices.select(*bound_cols, F.lit(True).alias("__cut"))
-
     result = local
     derived = []
     if ends:
-        b = F.broadcast(boundary)
+        # Per (partition, key) slice summaries; a key with more than one slice was cut by a
+        # partition boundary and takes its end values from its first and last slices.
+        slice_aggs = [F.count(F.lit(1)).alias("__rows")]
+        for c in ends:
+            slice_aggs += [F.first(f"__first_{c}").alias(f"__sfirst_{c}"),
+                           F.first(f"__last_{c}").alias(f"__slast_{c}")]
+        slices = local.groupBy(PID, *keys).agg(*slice_aggs)
+        by_key = Window.partitionBy(*keys)
+        slices = slices.withColumn("__slices", F.count(F.lit(1)).over(by_key)).where("__slices > 1")
+        whole = by_key.orderBy(PID).rowsBetween(Window.unboundedPreceding,
+                                                Window.unboundedFollowing)
+        bound_cols = [F.col(c).alias(f"__bk_{c}") for c in [PID, *keys]]
+        for c in ends:
+            bound_cols += [F.first(f"__sfirst_{c}").over(whole).alias(f"__bfirst_{c}"),
+                           F.last(f"__slast_{c}").over(whole).alias(f"__blast_{c}")]
+        b = F.broadcast(slices.select(*bound_cols, F.lit(True).alias("__cut")))
         on = reduce(lambda x, y: x & y,
                     [result[c].eqNullSafe(b[f"__bk_{c}"]) for c in [PID, *keys]])
         result = result.join(b, on, "left").select(
-            local["*"], *[b[c] for c in boundary.columns if not c.startswith("__bk_")])
+            local["*"], *[b[c] for c in b.columns if not c.startswith("__bk_")])
         for c in ends:
             derived += [
                 F.when(F.col("__cut"), F.col(f"__bfirst_{c}")).otherwise(F.col(f"__first_{c}"))
