@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from waypoint.functions.geo import great_circle
 from waypoint.jobs.events import all_periods
-from waypoint.operators.intervals import DEFAULT_MAX_BROADCAST_DAYS
 from waypoint.operators.merge import classify_changes
 from waypoint.plans.fact import build_vehicle_events
 from waypoint.plans.mart import vehicle_period_stats
@@ -20,6 +19,9 @@ from waypoint.sources.feeds import vehicle_rows
 # and two codes that fall back to miles (lower case and NULL).
 REPORTED_UNITS = ["K", "N", "M", "k", None]
 
+# Largest period dimension (rows) that is broadcast to the fact; beyond it the join shuffles.
+MAX_BROADCAST_PERIODS = 200_000
+
 
 def batch_fact(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fact rows of the whole feed, built without writing (JSON files only)."""
@@ -127,7 +129,7 @@ def cross_organisation_tags(spark: SparkSession, tables_dir: str) -> DataFrame:
     fact = batch_fact(spark, tables_dir).where(F.col("operating_period_id").isNotNull())
     periods = all_periods(spark, tables_dir).select(
         "operating_period_id", F.col("organization_id").alias("period_organization_id"))
-    if periods.count() <= DEFAULT_MAX_BROADCAST_DAYS:
+    if periods.count() <= MAX_BROADCAST_PERIODS:
         periods = F.broadcast(periods)
     joined = fact.join(periods, "operating_period_id")
     differ = ~F.col("organization_id").eqNullSafe(F.col("period_organization_id"))
