@@ -10,9 +10,12 @@ from waypoint.session import new_work_dir
 
 from .bpe import round_trip_digests
 from .language import language_of, learn_languages
+from .onebit import nearest
 from .packing import pack_documents
 from .samples import id_remainder
+from .simhash import near_copies
 from .token_files import read_token_files, write_token_files
+from .topk import top_products
 
 
 def tokenizer_path(name: str) -> str:
@@ -49,3 +52,21 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     model = learn_languages(docs.where(~held_out), tokenizer_path("piece_bpe_32k.model"))
     return (docs.select("doc_id", held_out.alias("held_out"), language_of(F.col("text"), model).alias("found"))
             .select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score"))
+
+
+def near_copy_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The fingerprint of every document and the group of near-copies it belongs to."""
+    return near_copies(table(spark, tables_dir, "documents"))
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth one, by one-bit codes."""
+    vectors = table(spark, tables_dir, "embeddings")
+    return nearest(vectors.where("vec_id % 20 = 0"), vectors)
+
+
+def top_integer_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 highest inner products of every twentieth vector, on components in steps of 1/64."""
+    scaled = F.transform(F.col("embedding").cast("array<double>"), lambda x: F.when(F.abs(x) < float("inf"), F.floor(64 * x)).cast("double"))
+    vectors = table(spark, tables_dir, "embeddings").select("vec_id", scaled.alias("embedding"))
+    return top_products(vectors.where("vec_id % 20 = 0"), vectors)

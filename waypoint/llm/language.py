@@ -11,6 +11,7 @@ from __future__ import annotations
 import functools
 import re
 import uuid
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +26,7 @@ WORD_START = "▁"
 LETTERS = re.compile(r"[^\W\d_]+")
 LONGEST_RUN = 32
 LONGEST_PIECE = 12
-TEXTS_PER_LANGUAGE = 300
+TEXTS_PER_LANGUAGE = 200
 ROUNDS = 2
 UNKNOWN_LETTER = 1e-7
 SMOOTHING = 0.1
@@ -150,11 +151,10 @@ def learn_languages(docs: DataFrame, vocabulary_path: str, texts_per_language: i
     languages = sorted({language for _, language in sample})
     model = PieceModel(languages, hashes)
     counts: dict[str, np.ndarray] = {}
-    for text, language in sample:
-        k = languages.index(language)
-        for word in text.split():
+    for k, language in enumerate(languages):
+        for word, times in Counter(word for text, own in sample if own == language for word in text.split()).items():
             for run in letter_runs(word):
-                counts.setdefault(run, np.zeros(len(languages)))[k] += 1
+                counts.setdefault(run, np.zeros(len(languages)))[k] += times
     for _ in range(ROUNDS if counts else 0):
         model.learn(list(counts), np.array(list(counts.values())))
     return model

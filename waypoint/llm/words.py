@@ -52,5 +52,5 @@ def substring_hashes(points: np.ndarray, longest: int):
     hashes = np.zeros_like(points)
     for length in range(1, min(longest, points.shape[1]) + 1):
         count = points.shape[1] - length + 1
-        hashes = hashes[:, :count] * HASH_BASE + points[:, length - 1:]
+        hashes = (hashes[:, :count] + points[:, length - 1:]) * HASH_BASE
         yield length, hashes
