@@ -12,10 +12,12 @@ from .bpe import round_trip_digests
 from .language import language_of, learn_languages
 from .onebit import nearest
 from .packing import pack_documents
+from .quality import learn_quality, quality_of
 from .samples import id_remainder
 from .simhash import near_copies
 from .token_files import read_token_files, write_token_files
 from .topk import top_products
+from .toxicity import learn_toxicity, toxicity_of
 
 
 def tokenizer_path(name: str) -> str:
@@ -70,3 +72,21 @@ def top_integer_products(spark: SparkSession, tables_dir: str) -> DataFrame:
     scaled = F.transform(F.col("embedding").cast("array<double>"), lambda x: F.when(F.abs(x) < float("inf"), F.floor(64 * x)).cast("double"))
     vectors = table(spark, tables_dir, "embeddings").select("vec_id", scaled.alias("embedding"))
     return top_products(vectors.where("vec_id % 20 = 0"), vectors)
+
+
+def _scored(spark: SparkSession, tables_dir: str, label: str, learn, score, threshold: float) -> DataFrame:
+    """Every document's score, learned from the labelled ones that aren't held out."""
+    docs, held_out = table(spark, tables_dir, "documents"), id_remainder(F.col("doc_id"), 5) == 0
+    model = learn(docs, table(spark, tables_dir, "labels").where(~held_out).select("doc_id", F.col(label).alias("label")))
+    return (docs.select("doc_id", held_out.alias("held_out"), score(F.col("text"), model).alias("score"))
+            .withColumn("predicted", (F.col("score") >= threshold).cast("int")))
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The quality of every document; those from 0.3 count as good."""
+    return _scored(spark, tables_dir, "quality", learn_quality, quality_of, 0.3)
+
+
+def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The toxicity of every document; those from 0.5 count as toxic."""
+    return _scored(spark, tables_dir, "toxic", learn_toxicity, toxicity_of, 0.5)
