@@ -2,7 +2,7 @@
 
 Vehicle rows throughout are the feed's rows whose `on` is exactly 'vehicle', with a vehicle
 id and an ISO-8601 `at`; `event_at` is that instant in UTC. Case and blanks matter and
-repeated rows stay. Ties in time go to the lower file name, then the earlier table row.
+repeated rows stay. Events rank by time, then file name, then table order.
 """
 
 from __future__ import annotations
@@ -14,11 +14,10 @@ from waypoint.functions.geo import nan_to_null
 from waypoint.functions.times import iso_to_utc
 from waypoint.operators.intervals import tag_with_interval
 from waypoint.operators.lifecycle import bad_end, bad_start, rejection_reason
-from waypoint.operators.ordering import Counter, order_within_groups
 from waypoint.plans.fact import number_vehicle_events
 from waypoint.plans.periods import build_operating_periods
 from waypoint.sources import tables as t
-from waypoint.sources.feeds import FILE_COL, ROW_COL, vehicle_rows
+from waypoint.sources.feeds import EVENT_ORDER, vehicle_rows
 
 
 def all_vehicle_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -33,15 +32,14 @@ def all_periods(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def event_sequence(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Number each vehicle's events 1, 2, ... in time order, over all dates and kinds."""
-    numbered = number_vehicle_events(all_vehicle_rows(spark, tables_dir), None, lifecycle=False)
-    return numbered.select("vehicle_id", "event", "event_at", "source_file",
-                           F.col("seq_pos").cast("int").alias("rank"))
+    numbered = number_vehicle_events(all_vehicle_rows(spark, tables_dir), None)
+    return numbered.select("vehicle_id", "event", "event_at", "source_file", "rank")
 
 
 def lifecycle_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Vehicles whose history does not start with register and end with deregister."""
     numbered = number_vehicle_events(all_vehicle_rows(spark, tables_dir), None)
-    firsts = numbered.where(F.col("seq_pos") == 1)
+    firsts = numbered.where(F.col("rank") == 1)
     return firsts.select(
         "vehicle_id", "first_event", "last_event",
         bad_start("first_event").alias("bad_start"), bad_end("last_event").alias("bad_end"),
@@ -64,13 +62,11 @@ def rejected_vehicle_events(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def last_event_per_vehicle(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each vehicle's latest event; a tie in time goes to the lower file name, then the
-    later table row."""
-    rows = all_vehicle_rows(spark, tables_dir)
-    latest_first = [F.col("event_at").desc(), F.col("source_file").asc(),
-                    F.col(FILE_COL).desc(), F.col(ROW_COL).desc()]
-    numbered = order_within_groups(rows, ["vehicle_id"], latest_first, counters=[Counter("r")])
-    return numbered.where(F.col("r_pos") == 1).select("vehicle_id", "event", "event_at")
+    """Each vehicle's highest-ranked event: the latest, a tie going to the higher file name,
+    then to the later table row. Partial results keep a busy vehicle's rows where they are."""
+    latest = F.max_by(F.struct("event", "event_at"), F.struct(*EVENT_ORDER)).alias("latest")
+    return (all_vehicle_rows(spark, tables_dir).groupBy("vehicle_id").agg(latest)
+            .select("vehicle_id", "latest.event", "latest.event_at"))
 
 
 def period_interval_join(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -83,7 +79,7 @@ def period_interval_join(spark: SparkSession, tables_dir: str) -> DataFrame:
 def update_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Flag each vehicle's first and last position update; other kinds are false."""
     rows = all_vehicle_rows(spark, tables_dir)
-    numbered = number_vehicle_events(rows, None, lifecycle=False)
+    numbered = number_vehicle_events(rows, None, earlier_of_ties=True)
     return numbered.select("vehicle_id", "event", "event_at", "source_file",
                            "is_first_update", "is_last_update")
 
@@ -91,7 +87,7 @@ def update_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
 def period_update_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Flag each vehicle's first and last update within each operating period."""
     numbered = number_vehicle_events(all_vehicle_rows(spark, tables_dir),
-                                     all_periods(spark, tables_dir), lifecycle=False)
+                                     all_periods(spark, tables_dir), earlier_of_ties=True)
     return numbered.select("vehicle_id", "event", "event_at", "source_file",
                            "operating_period_id", "is_first_op_update", "is_last_op_update")
 

@@ -71,8 +71,6 @@ def raw_range_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 RAW_COLUMNS = ["event_date", "source_date", "source_file", "line_no", "event", "on", "at",
                "data", "organization_id"]
-# Table order of landed lines: file, then line, then position inside an array line.
-ELEMENTS_PER_LINE = 1_000_000
 
 
 def landed_line_events(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -87,8 +85,9 @@ def landed_line_events(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     rows = events.where(event_date.isNotNull()).select(
         event_date.alias("event_date"), file_date("source_file").alias("source_date"),
         "source_file", "line_no", "event", "on", "at", "data", "organization_id",
-        F.col("source_file").alias(FILE_COL),
-        (F.col("line_no") * ELEMENTS_PER_LINE + F.col("element_no")).alias(ROW_COL))
+        # Table order within a file: the line, then the position inside an array line.
+        F.lpad(F.col("line_no").cast("string"), 20, "0").alias(FILE_COL),
+        F.col("element_no").cast("bigint").alias(ROW_COL))
     bad_time = events.where(event_date.isNull()).select(
         "source_file", "line_no", F.col("line"), F.lit("bad_time").alias("reason"))
     return rows, quarantine(json_lines).unionByName(bad_time)

@@ -12,6 +12,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from waypoint.jobs.ingest import landed_line_events
 from waypoint.jobs.models import batch_fact, vehicle_period_displacement, vehicles_from_batch
 from waypoint.operators.merge import upsert
 from waypoint.plans.fact import build_vehicle_events
@@ -24,7 +25,8 @@ from waypoint.schemas import KEYS, OPERATING_PERIODS, VEHICLE_EVENTS, VEHICLE_OP
 from waypoint.session import new_work_dir
 from waypoint.sinks.warehouse import FACT, MART, PERIODS, VEHICLE_DIM, Warehouse, audit
 from waypoint.sources import tables as t
-from waypoint.sources.feeds import vehicle_rows, within_dates
+from waypoint.functions.names import is_json_file
+from waypoint.sources.feeds import FILE_COL, unusable_vehicle_rows, vehicle_rows, within_dates
 
 # Fixed timestamp for the audit column of job outputs, so reruns compare equal.
 RUN_TS = datetime(2024, 5, 20, 3, 0, 0)
@@ -141,7 +143,8 @@ def build_vehicle_events_fact(spark: SparkSession, tables_dir: str, lo: str | No
     rows = vehicle_rows(vfeed, json_files_only=True, lo=lo, hi=hi)
     build = build_vehicle_events(rows, periods)
     fact = _stage(wh, audit(build.fact, RUN_TS), "fact")
-    _stage(wh, build.rejected, "rejected")
+    unusable = unusable_vehicle_rows(vfeed.where(is_json_file("source_file")))
+    _stage(wh, build.rejected.unionByName(unusable.drop("at"), allowMissingColumns=True), "rejected")
     dates = [r["d"] for r in rows.select(F.to_date("event_at").alias("d")).distinct().collect()]
     wh.replace_fact_dates(fact, dates)
     wh.snapshot(FACT, fact, run_date)
@@ -212,6 +215,25 @@ def run_full_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _mart_rows(result)
 
 
+def load_event_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load undecoded JSON event lines end to end; returns the stored mart afterwards.
+
+    Bad lines go to the quarantine with a reason. Period events come from the period feed and, after
+    it, from the lines.
+    """
+    wh = seeded_warehouse(spark, tables_dir, "event-lines")
+    events, bad = landed_line_events(t.read_table(spark, tables_dir, t.FEED_LINES))
+    wh.quarantine(bad)
+    lines = _stage(wh, events.drop("event_date", "source_date", "line_no"), "lines")
+    periods = _feeds(spark, tables_dir)[1].withColumn(FILE_COL, F.concat(F.lit("feed "), FILE_COL))
+    later = lines.withColumn(FILE_COL, F.concat(F.lit("lines "), "source_file", F.lit(" "), FILE_COL))
+    days = events.agg(F.min("event_date").alias("lo"), F.max("event_date").alias("hi")).first()
+    if days["lo"] is not None:
+        request = RunRequest("reload", RUN_DATE, days["lo"].isoformat(), days["hi"].isoformat())
+        run_pipeline(wh, later, periods, request, RUN_TS)
+    return wh.read(MART).select(*columns(VEHICLE_OP_STATS))
+
+
 def daily_incremental_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the incremental load for each requested incremental run, in run-date order, each
     on the tables the previous one left; returns the stored mart at the end."""

@@ -19,9 +19,6 @@ from waypoint.sources.feeds import vehicle_rows
 # and two codes that fall back to miles (lower case and NULL).
 REPORTED_UNITS = ["K", "N", "M", "k", None]
 
-# Largest period dimension (rows) that is broadcast to the fact; beyond it the join shuffles.
-MAX_BROADCAST_PERIODS = 200_000
-
 
 def batch_fact(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fact rows of the whole feed, built without writing (JSON files only)."""
@@ -84,7 +81,7 @@ def overlapping_periods(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pairs of periods that overlap or touch, and periods with missing or inverted bounds.
 
     Pairs come from an equi-join on the calendar days each period covers, so no
-    nested-loop join is planned; a pair found on several days is kept once.
+    nested-loop join is planned; a pair is found on the later of its two start days only.
     """
     periods = all_periods(spark, tables_dir)
     s, e = F.col("started_at"), F.col("ended_at")
@@ -95,13 +92,13 @@ def overlapping_periods(spark: SparkSession, tables_dir: str) -> DataFrame:
     pairs = a.join(b, (F.col("a.day") == F.col("b.day"))
                    & (F.col("a.operating_period_id") < F.col("b.operating_period_id"))
                    & (F.col("a.started_at") <= F.col("b.ended_at"))
-                   & (F.col("b.started_at") <= F.col("a.ended_at")))
+                   & (F.col("b.started_at") <= F.col("a.ended_at"))
+                   & (F.col("a.day") == F.to_date(F.greatest("a.started_at", "b.started_at"))))
     shared_from = F.greatest("a.started_at", "b.started_at")
     shared_to = F.least("a.ended_at", "b.ended_at")
     pair_rows = pairs.select(
         F.col("a.operating_period_id").alias("a"), F.col("b.operating_period_id").alias("b"),
-        F.when(shared_from == shared_to, F.lit("touch")).otherwise(F.lit("overlap")).alias("kind"),
-    ).distinct()
+        F.when(shared_from == shared_to, F.lit("touch")).otherwise(F.lit("overlap")).alias("kind"))
     bad = periods.where(s.isNull() | e.isNull() | (s > e)).select(
         F.col("operating_period_id").alias("a"), F.lit(None).cast("string").alias("b"),
         F.when(s.isNull() | e.isNull(), F.lit("open")).otherwise(F.lit("inverted")).alias("kind"))
@@ -129,8 +126,6 @@ def cross_organisation_tags(spark: SparkSession, tables_dir: str) -> DataFrame:
     fact = batch_fact(spark, tables_dir).where(F.col("operating_period_id").isNotNull())
     periods = all_periods(spark, tables_dir).select(
         "operating_period_id", F.col("organization_id").alias("period_organization_id"))
-    if periods.count() <= MAX_BROADCAST_PERIODS:
-        periods = F.broadcast(periods)
     joined = fact.join(periods, "operating_period_id")
     differ = ~F.col("organization_id").eqNullSafe(F.col("period_organization_id"))
     return joined.where(differ).groupBy("organization_id", "period_organization_id").agg(

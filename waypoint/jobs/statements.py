@@ -76,7 +76,7 @@ ranked AS (
       ORDER BY event_at, source_file, pos) = 1 AS is_first_op_update,
     event = 'update' AND operating_period_id IS NOT NULL AND row_number() OVER (
       PARTITION BY vehicle_id, operating_period_id, event = 'update'
-      ORDER BY event_at DESC, source_file, pos) = 1 AS is_last_op_update
+      ORDER BY event_at DESC, source_file DESC, pos DESC) = 1 AS is_last_op_update
   FROM kept
 )"""
 
@@ -160,7 +160,7 @@ FROM vehicle_rows r JOIN verdicts j USING (vehicle_id) WHERE j.bad_start OR j.ba
 LAST_EVENT_PER_VEHICLE_SQL = _with(VEHICLE_ROWS_SQL) + """
 SELECT vehicle_id, event, event_at FROM (
   SELECT *, row_number() OVER (PARTITION BY vehicle_id
-                               ORDER BY event_at DESC, source_file ASC, pos DESC) AS r
+                               ORDER BY event_at DESC, source_file DESC, pos DESC) AS r
   FROM vehicle_rows) WHERE r = 1"""
 
 UPDATE_FLAGS_SQL = _with(VEHICLE_ROWS_SQL) + """
@@ -194,7 +194,7 @@ fact AS (
     coalesce(event = 'update' AND row_number() OVER (PARTITION BY vehicle_id, event = 'update'
              ORDER BY event_at, source_file, pos) = 1, false) AS is_first_update,
     coalesce(event = 'update' AND row_number() OVER (PARTITION BY vehicle_id, event = 'update'
-             ORDER BY event_at DESC, source_file, pos) = 1, false) AS is_last_update,
+             ORDER BY event_at DESC, source_file DESC, pos DESC) = 1, false) AS is_last_update,
     coalesce(is_first_op_update, false) AS first_op,
     coalesce(is_last_op_update, false) AS last_op,
     CAST(event_at AS DATE) AS event_date

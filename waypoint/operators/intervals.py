@@ -1,23 +1,30 @@
 """Left interval join: tag each event with the closed interval that contains its time.
 
-A bare `BETWEEN` join plans as a nested-loop join (events x intervals). Instead each interval
-is listed under every calendar day it touches, the intervals of a day are collected into one
-array sorted by id, and events join that per-day table on their own day: an equi-join, so a
-broadcast hash join. The matching interval is then picked inside the row with a
-higher-order `filter`, which returns the lowest id when intervals overlap, so an event never
-gains duplicates and no de-duplication shuffle is needed.
-
-The per-day table grows with the number of intervals times the days they span, not with the
-events. It is broadcast only when its row count is under `max_broadcast_days`; past that the
-same join runs as a shuffled join and adaptive execution splits hot days.
+A bare `BETWEEN` join plans as a nested-loop join of all events with all intervals. Here the
+intervals are first turned into pieces that don't overlap: within each hour they are cut at all
+bounds, every piece keeps the lowest id that covers it, and neighbours with the same id are merged.
+Events join the pieces of their own hour, so each matches at most one, however many intervals
+overlap, and no row is gained or has to be removed again. Spark chooses the join from real sizes.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_MAX_BROADCAST_DAYS = 200_000
+
+
+def hour() -> F.Column:
+    return F.expr("INTERVAL '1' HOUR")
+
+
+def instant() -> F.Column:
+    """The smallest step of a timestamp: the end of a closed interval plus this lies outside it."""
+    return F.expr("INTERVAL '0.000001' SECOND")
+
+
+def hour_of(time: F.Column) -> F.Column:
+    return F.date_trunc("hour", time).cast("timestamp_ntz")
 
 
 def valid_intervals(intervals: DataFrame, id_col: str, start_col: str, end_col: str) -> DataFrame:
@@ -26,32 +33,39 @@ def valid_intervals(intervals: DataFrame, id_col: str, start_col: str, end_col:
                            & F.col(end_col).isNotNull() & (F.col(start_col) <= F.col(end_col)))
 
 
-def intervals_by_day(intervals: DataFrame, id_col: str, start_col: str, end_col: str) -> DataFrame:
-    """One row per calendar day with the intervals touching it, sorted by id."""
-    valid = valid_intervals(intervals, id_col, start_col, end_col)
-    days = valid.select(
-        F.explode(F.sequence(F.to_date(start_col), F.to_date(end_col))).alias("__day"),
-        F.struct(F.col(id_col).alias("id"), F.col(start_col).alias("lo"),
-                 F.col(end_col).alias("hi")).alias("__iv"))
-    return days.groupBy("__day").agg(F.array_sort(F.collect_list("__iv")).alias("__ivs"))
+def interval_pieces(intervals: DataFrame, id_col: str, start_col: str, end_col: str) -> DataFrame:
+    """Non-overlapping pieces [lo, hi) per hour with the lowest id that covers each."""
+    hours = F.sequence(hour_of(F.col(start_col)), hour_of(F.col(end_col)), hour())
+    parts = (valid_intervals(intervals, id_col, start_col, end_col)
+             .select(F.col(id_col).alias("id"), F.col(start_col).alias("start"),
+                     (F.col(end_col) + instant()).alias("stop"), F.explode(hours).alias("hour"))
+             .select("id", "hour", F.greatest("start", "hour").alias("start"),
+                     F.least("stop", F.col("hour") + hour()).alias("stop")))
+    by_hour = Window.partitionBy("hour").orderBy("lo")
+    cuts = (parts.select("hour", F.explode(F.array("start", "stop")).alias("lo")).distinct()
+            .withColumn("hi", F.lead("lo").over(by_hour)).where("hi is not null"))
+    lowest = (cuts.join(parts, "hour").where("start <= lo and hi <= stop")
+              .groupBy("hour", "lo", "hi").agg(F.min("id").alias("id")))
+    goes_on = (F.lag("id").over(by_hour) == F.col("id")) & (F.lag("hi").over(by_hour) == F.col("lo"))
+    return (lowest.withColumn("new", F.when(goes_on, 0).otherwise(1))
+            .withColumn("run", F.sum("new").over(by_hour))
+            .groupBy("hour", "run").agg(F.min("lo").alias("lo"), F.max("hi").alias("hi"), F.first("id").alias("id"))
+            .drop("run"))
 
 
 def tag_with_interval(events: DataFrame, intervals: DataFrame, *, time_col: str = "event_at",
                       id_col: str = "operating_period_id", start_col: str = "started_at",
-                      end_col: str = "ended_at", out_col: str | None = None,
-                      max_broadcast_days: int = DEFAULT_MAX_BROADCAST_DAYS) -> DataFrame:
+                      end_col: str = "ended_at", out_col: str | None = None) -> DataFrame:
     """Add `out_col` (default `id_col`): the lowest id whose [start, end] holds `time_col`.
 
     Bounds are inclusive, NULL bounds never match, inverted intervals are ignored, and an
     event outside every interval gets NULL. Row count is unchanged.
     """
     out_col = out_col or id_col
-    by_day = intervals_by_day(intervals, id_col, start_col, end_col)
-    day_rows = by_day.count()
-    side = F.broadcast(by_day) if day_rows <= max_broadcast_days else by_day
-    joined = events.join(side, F.to_date(events[time_col]) == side["__day"], "left")
-    t = F.col(time_col)
-    match = F.filter("__ivs", lambda iv: (iv["lo"] <= t) & (t <= iv["hi"]))
-    picked: Column = F.get(match, 0)["id"]
+    pieces = interval_pieces(intervals, id_col, start_col, end_col).select(
+        *[F.col(c).alias(f"_piece_{c}") for c in ("hour", "lo", "hi", "id")])
+    time = events[time_col]
+    joined = events.join(pieces, (hour_of(time) == F.col("_piece_hour")) & (F.col("_piece_lo") <= time)
+                         & (time < F.col("_piece_hi")), "left")
     return joined.select(*[events[c] for c in events.columns if c != out_col],
-                         picked.alias(out_col))
+                         F.col("_piece_id").alias(out_col))

@@ -1,24 +1,23 @@
 """Vehicle-event fact: rank, lifecycle check, period tag and first/last flags.
 
-All per-vehicle ordering work shares one balanced range shuffle (see
-`waypoint.operators.ordering`); period tagging is a broadcast hash join on the event day.
+A vehicle's events are numbered within each day, and a small table of day totals turns these
+places into ranks and tells where the vehicle's first and last rows are. One busy vehicle is thus
+spread over as many tasks as it has days, and the events themselves are shuffled once.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from waypoint.operators.intervals import tag_with_interval
 from waypoint.operators.lifecycle import rejection_reason
-from waypoint.operators.ordering import Counter, order_within_groups
 from waypoint.schemas import VEHICLE_EVENTS, columns
 from waypoint.sources.feeds import EVENT_ORDER
 
 
-
 def is_update() -> F.Column:
     return F.col("event") == "update"
 
@@ -29,59 +28,75 @@ class FactBuild:
 
     fact: DataFrame
     rejected: DataFrame
-    numbered: DataFrame
 
 
 def number_vehicle_events(rows: DataFrame, periods: DataFrame | None,
-                          num_partitions: int | None = None, lifecycle: bool = True) -> DataFrame:
+                          earlier_of_ties: bool = False) -> DataFrame:
     """Tag rows with their period and number them per vehicle in event order.
 
-    Adds `operating_period_id` (when `periods` is given), `seq_pos` (the rank), the
-    vehicle's `first_event` and `last_event`, and the booleans `is_first_update`,
-    `is_last_update` and, with periods, `is_first_op_update`, `is_last_op_update`.
-    A tie in time goes to the lower file name, then the earlier table row, for first and
-    last alike. `lifecycle=False` leaves out `first_event`/`last_event` when not needed.
+    Adds `operating_period_id` (when `periods` is given), `rank`, the vehicle's `first_event` and
+    `last_event`, and the booleans `is_first_update`, `is_last_update` and, with periods,
+    `is_first_op_update`, `is_last_op_update`. The last update is the one with the highest rank;
+    with `earlier_of_ties` it is the lowest-ranked one of the latest time.
     """
     tagged = tag_with_interval(rows, periods) if periods is not None else rows
-    # `*_tie` counters number rows that share a time; a "last" flag goes to the first row
-    # of the latest time, so ties break toward the earlier row in both directions.
-    counters = [Counter("seq"), Counter("upd", is_update()),
-                Counter("updtie", is_update(), ("event_at",))]
-    if periods is not None:
-        in_period = is_update() & F.col("operating_period_id").isNotNull()
-        counters += [Counter("op", in_period, ("operating_period_id",)),
-                     Counter("optie", in_period, ("operating_period_id", "event_at"))]
-    numbered = order_within_groups(tagged, ["vehicle_id"], EVENT_ORDER, counters=counters,
-                                   ends=["event"] if lifecycle else [],
-                                   num_partitions=num_partitions)
-    flags = [F.coalesce(F.col("upd_pos") == 1, F.lit(False)).alias("is_first_update"),
-             _last_flag("upd", "updtie").alias("is_last_update")]
+    day, place = "_event_day", F.col("_place")
+    in_day = Window.partitionBy("vehicle_id", day).orderBy(*EVENT_ORDER)
+    placed = (tagged.withColumn(day, F.to_date("event_at"))
+              .withColumn("_place", F.row_number().over(in_day)))
+    last = F.struct("event_at", -place) if earlier_of_ties else place
+
+    def ends(where: F.Column) -> list[F.Column]:
+        return [F.min(F.when(where, place)).alias("_first"),
+                F.max_by(place, F.when(where, last)).alias("_last")]
+
+    in_order = Window.partitionBy("vehicle_id").orderBy(day)
+    all_days = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    has_update = F.when(F.col("_first").isNotNull(), F.col(day))
+    days = placed.groupBy("vehicle_id", day).agg(
+        F.count(F.lit(1)).alias("_rows"), F.min_by("event", place).alias("_opening"),
+        F.max_by("event", place).alias("_closing"), *ends(is_update())).select(
+        "vehicle_id", day,
+        F.coalesce(F.sum("_rows").over(in_order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_before"),
+        F.first("_opening").over(all_days).alias("first_event"),
+        F.last("_closing").over(all_days).alias("last_event"),
+        F.when(F.col(day) == F.min(has_update).over(all_days), F.col("_first")).alias("_first"),
+        F.when(F.col(day) == F.max(has_update).over(all_days), F.col("_last")).alias("_last"))
+    flags = [(place == F.col("_first"), "is_first_update"), (place == F.col("_last"), "is_last_update")]
     if periods is not None:
-        flags += [F.coalesce(F.col("op_pos") == 1, F.lit(False)).alias("is_first_op_update"),
-                  _last_flag("op", "optie").alias("is_last_op_update")]
-    return numbered.select("*", *flags)
-
-
-def _last_flag(counter: str, tie_counter: str) -> F.Column:
-    """First row of the group's latest time: all later rows share its time."""
-    in_last_tie = F.col(f"{counter}_rpos") == F.col(f"{tie_counter}_rpos")
-    return F.coalesce(in_last_tie & (F.col(f"{tie_counter}_pos") == 1), F.lit(False))
-
-
-def build_vehicle_events(rows: DataFrame, periods: DataFrame,
-                         num_partitions: int | None = None) -> FactBuild:
+        # At most one place per period that the vehicle reports from on that day.
+        pair = Window.partitionBy("vehicle_id", "operating_period_id")
+        period_days = (placed.where(is_update() & F.col("operating_period_id").isNotNull())
+                       .groupBy("vehicle_id", "operating_period_id", day).agg(*ends(F.lit(True)))
+                       .withColumn("_from", F.min(day).over(pair)).withColumn("_to", F.max(day).over(pair))
+                       .groupBy("vehicle_id", day).agg(
+                           F.collect_list(F.when(F.col(day) == F.col("_from"), F.col("_first"))).alias("_op_first"),
+                           F.collect_list(F.when(F.col(day) == F.col("_to"), F.col("_last"))).alias("_op_last")))
+        days = days.join(period_days, ["vehicle_id", day], "left")
+        flags += [(in_place(is_update(), "_op_first", place), "is_first_op_update"),
+                  (in_place(is_update(), "_op_last", place), "is_last_op_update")]
+    return placed.join(days, ["vehicle_id", day]).select(
+        *[placed[c] for c in tagged.columns], (F.col("_before") + place).cast("int").alias("rank"), "first_event", "last_event",
+        *[F.coalesce(flag, F.lit(False)).alias(name) for flag, name in flags])
+
+
+def in_place(where: F.Column, places: str, place: F.Column) -> F.Column:
+    return where & F.array_contains(F.col(places), place)
+
+
+def build_vehicle_events(rows: DataFrame, periods: DataFrame) -> FactBuild:
     """Fact rows for usable vehicle rows of one window (see `sources.feeds.vehicle_rows`).
 
     A vehicle whose first event is not 'register' or whose last is not 'deregister' loses all
     its rows; they are returned as `rejected` with the reason.
     """
-    numbered = number_vehicle_events(rows, periods, num_partitions)
+    numbered = number_vehicle_events(rows, periods)
     reason = rejection_reason("first_event", "last_event")
     fact = numbered.where(reason.isNull()).select(
         "event", "event_at", "organization_id", "vehicle_id", "latitude", "longitude",
-        F.col("seq_pos").cast("int").alias("rank"), "operating_period_id",
+        "rank", "operating_period_id",
         "is_first_update", "is_last_update", "is_first_op_update", "is_last_op_update",
         F.to_date("event_at").alias("event_date"))
     rejected = numbered.where(reason.isNotNull()).select(
         "source_file", "vehicle_id", "event", "event_at", reason.alias("reason"))
-    return FactBuild(fact.select(*columns(VEHICLE_EVENTS)), rejected, numbered)
+    return FactBuild(fact.select(*columns(VEHICLE_EVENTS)), rejected)

@@ -19,7 +19,8 @@ def vehicle_period_stats(fact: DataFrame) -> DataFrame:
     """
     position = F.struct(F.col("event_at").alias("at"), F.col("latitude").alias("lat"),
                         F.col("longitude").alias("lng"))
-    keyed = fact.where(F.col("vehicle_id").isNotNull() & F.col("operating_period_id").isNotNull())
+    keyed = fact.where(F.col("vehicle_id").isNotNull() & F.col("operating_period_id").isNotNull()
+                       & (F.col("is_first_op_update") | F.col("is_last_op_update")))
     agg = keyed.groupBy("vehicle_id", "operating_period_id").agg(
         F.min_by(F.when(F.col("is_first_op_update"), position),
                  F.when(F.col("is_first_op_update"), earliest_first())).alias("first"),

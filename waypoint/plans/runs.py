@@ -149,15 +149,17 @@ def landed_rows(feed: DataFrame) -> DataFrame:
 
 
 def _in_window(rows: DataFrame, window: Window) -> DataFrame:
+    """Rows of the window's event days; those without a readable time go by their file's date."""
     if window.unbounded:
         return rows
-    lo, hi = window.text()
-    return rows.where(F.col("event_date").between(F.to_date(F.lit(lo)), F.to_date(F.lit(hi))))
+    lo, hi = (F.to_date(F.lit(day)) for day in window.text())
+    return rows.where(F.col("event_date").between(lo, hi)
+                      | F.col("event_date").isNull() & F.col("source_date").between(lo, hi))
 
 
 def run_pipeline(warehouse: Warehouse, vehicle_feed: DataFrame, period_feed: DataFrame,
                  request: RunRequest, run_ts: datetime | None = None,
-                 stop_after: str | None = None, num_partitions: int | None = None) -> RunResult:
+                 stop_after: str | None = None) -> RunResult:
     """Run one load of the feeds into the warehouse; see the module docstring.
 
     `stop_after` names a step of `STEPS` after which the run raises `RunStopped`, to show
@@ -196,19 +198,21 @@ def run_pipeline(warehouse: Warehouse, vehicle_feed: DataFrame, period_feed: Dat
     done("land")
     raw = _in_window(warehouse.read_raw(), window)
 
+    staging = warehouse.path("_staging", run_id)
     # Operating periods: the batch's latest event per id, upserted (replaced on refresh).
-    periods_batch = audit(period_batch(raw), run_ts)
+    dated = raw if full else raw.where(F.col("event_date").isNotNull())
+    period_batch(dated).write.mode("errorifexists").parquet(f"{staging}/periods")
+    periods_batch = audit(spark.read.parquet(f"{staging}/periods"), run_ts)
     stored_periods = warehouse.read(PERIODS)
     periods = periods_batch if full else upsert(stored_periods, periods_batch, KEYS["operating_periods"])
-    warnings = {"non_create_period_events": non_create_events(raw).count()}
+    warnings = {"non_create_period_events": non_create_events(dated).count()}
     warehouse.replace(PERIODS, periods)
     warehouse.snapshot(PERIODS, periods_batch, request.run_date)
     done("periods")
 
     # Fact rows of the window, staged once as a written table; later steps read that.
-    staging = warehouse.path("_staging", run_id)
     build = build_vehicle_events(vehicle_rows(raw, json_files_only=True),
-                                 warehouse.read(PERIODS), num_partitions)
+                                 warehouse.read(PERIODS))
     audit(build.fact, run_ts).write.mode("errorifexists").parquet(f"{staging}/fact")
     rejected = unusable_vehicle_rows(raw.where(F.col("source_file").endswith(".json"))).select(
         "source_file", "vehicle_id", "event", F.lit(None).cast("timestamp_ntz").alias("event_at"),
@@ -217,7 +221,8 @@ def run_pipeline(warehouse: Warehouse, vehicle_feed: DataFrame, period_feed: Dat
     fact = spark.read.parquet(f"{staging}/fact")
     done("fact_build")
 
-    vehicles_batch = audit(vehicles_from_fact(fact), run_ts)
+    vehicles_from_fact(fact).write.mode("errorifexists").parquet(f"{staging}/vehicles")
+    vehicles_batch = audit(spark.read.parquet(f"{staging}/vehicles"), run_ts)
     vehicles = vehicles_batch if full else upsert(warehouse.read(VEHICLE_DIM), vehicles_batch,
                                                   KEYS["vehicles"])
     warehouse.replace(VEHICLE_DIM, vehicles)

@@ -32,7 +32,8 @@ def vehicles_from_fact(fact: DataFrame) -> DataFrame:
     position = F.struct(F.col("event_at").alias("at"), F.col("latitude").alias("lat"),
                         F.col("longitude").alias("lng"))
     first_flag, last_flag = F.col("is_first_update"), F.col("is_last_update")
-    agg = fact.where(F.col("vehicle_id").isNotNull()).groupBy("vehicle_id").agg(
+    wanted = ev.isin("register", "deregister") | first_flag | last_flag
+    agg = fact.where(F.col("vehicle_id").isNotNull() & wanted).groupBy("vehicle_id").agg(
         F.min_by(F.when(ev == "register", F.struct("event_at", "organization_id")),
                  F.when(ev == "register", earliest_first())).alias("reg"),
         F.count_if(ev == "deregister").alias("deregisters"),

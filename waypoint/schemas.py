@@ -26,6 +26,13 @@ ENVELOPE = T.StructType([
     T.StructField("organization_id", T.StringType()),
 ])
 
+# A landed event: the envelope with its partition dates, its file and its place in table order.
+RAW_EVENTS = T.StructType([
+    *ENVELOPE.fields, T.StructField("source_file", T.StringType()), T.StructField("line_no", T.LongType()),
+    T.StructField("_part_file", T.StringType()), T.StructField("_row_index", T.LongType()),
+    T.StructField("event_date", T.DateType()), T.StructField("source_date", T.DateType()),
+])
+
 TS = T.TimestampNTZType()
 
 OPERATING_PERIODS = T.StructType([

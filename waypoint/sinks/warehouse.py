@@ -3,8 +3,8 @@
 Layout under one root folder (any Hadoop path: local, HDFS, object store):
 
 * `raw/` - landed events, partitioned by `event_date` then `source_date`.
-* `vehicles_events/` - the fact, partitioned by `event_date`; a load replaces only the
-  dates it covers (dynamic partition overwrite), so history is never rewritten.
+* `vehicles_events/` - the fact, a version folder partitioned by `event_date`; a load replaces only
+  the dates it covers (dynamic partition overwrite), so history is never rewritten.
 * `operating_periods/`, `vehicles/`, `vehicles_op_stats/` - keyed tables. Each write
   computes the complete new content, writes it as a new version folder, and only then
   appends one row to `_commits`; readers take the latest committed version. A stopped run
@@ -32,7 +32,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from waypoint.schemas import (AUDIT_COLUMN, OPERATING_PERIODS, VEHICLE_EVENTS, VEHICLE_OP_STATS,
+from waypoint.schemas import (AUDIT_COLUMN, OPERATING_PERIODS, RAW_EVENTS, VEHICLE_EVENTS, VEHICLE_OP_STATS,
                               VEHICLES)
 
 PERIODS = "operating_periods"
@@ -65,7 +65,6 @@ class Warehouse:
         self.spark = spark
         self.root = root.rstrip("/")
         self._versions: dict[str, str] | None = None
-        self._fact_known = False
 
     # ---- paths -------------------------------------------------------------------------
     def path(self, *parts: str) -> str:
@@ -87,28 +86,22 @@ class Warehouse:
         return self._versions.get(table)
 
     def exists(self, table: str) -> bool:
-        if table == FACT:
-            return self._fact_exists()
         return self.current_version(table) is not None
 
     def read(self, table: str) -> DataFrame:
         """The table's current rows (empty with the declared schema if never written)."""
         schema = with_audit(SCHEMAS[table])
-        if table == FACT:
-            if not self._fact_exists():
-                return self.spark.createDataFrame([], schema)
-            return self.spark.read.schema(schema).parquet(self.path(FACT))
         version = self.current_version(table)
         if version is None:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(self.path(table, f"v={version}"))
 
-    def replace(self, table: str, rows: DataFrame) -> str:
+    def replace(self, table: str, rows: DataFrame, partitions: tuple[str, ...] = ()) -> str:
         """Make `rows` the table's whole content: write a new version, then commit it."""
         version = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
         columns = with_audit(SCHEMAS[table]).fieldNames()
-        (rows.select(*columns).hint("rebalance").write.mode("errorifexists")
-         .parquet(self.path(table, f"v={version}")))
+        written = rows.select(*columns).hint("rebalance", *partitions).write.mode("errorifexists")
+        (written.partitionBy(*partitions) if partitions else written).parquet(self.path(table, f"v={version}"))
         commit = self.spark.createDataFrame(
             [(table, version, datetime.now(timezone.utc).replace(tzinfo=None, microsecond=0))],
             COMMITS_SCHEMA)
@@ -118,15 +111,8 @@ class Warehouse:
         return version
 
     # ---- the fact ----------------------------------------------------------------------
-    def _fact_exists(self) -> bool:
-        if self._fact_known:
-            return True
-        try:
-            self.spark.read.parquet(self.path(FACT)).schema
-            self._fact_known = True
-        except AnalysisException:
-            return False
-        return True
+    def _fact_path(self) -> str:
+        return self.path(FACT, f"v={self.current_version(FACT)}")
 
     def replace_fact_dates(self, rows: DataFrame, dates: list) -> None:
         """Replace the fact's `event_date` partitions in `dates` with `rows`.
@@ -139,12 +125,14 @@ class Warehouse:
         """
         if not dates:
             return
+        if not self.exists(FACT):
+            self.overwrite_fact(self.spark.createDataFrame([], with_audit(VEHICLE_EVENTS)))
         columns = with_audit(VEHICLE_EVENTS).fieldNames()
         with_rows = {r["event_date"] for r in rows.select("event_date").distinct().collect()}
         if with_rows:
             (rows.select(*columns).hint("rebalance", "event_date").write.mode("overwrite")
              .option("partitionOverwriteMode", "dynamic")
-             .partitionBy("event_date").parquet(self.path(FACT)))
+             .partitionBy("event_date").parquet(self._fact_path()))
         empty_schema = T.StructType([f for f in with_audit(VEHICLE_EVENTS).fields
                                      if f.name != "event_date"])
         for day in sorted(set(dates) - with_rows):
@@ -152,14 +140,11 @@ class Warehouse:
 
     def _empty_partition(self, day, schema: T.StructType) -> None:
         (self.spark.createDataFrame([], schema).coalesce(1).write.mode("overwrite")
-         .parquet(self.path(FACT, f"event_date={day.isoformat()}")))
+         .parquet(f"{self._fact_path()}/event_date={day.isoformat()}"))
 
     def overwrite_fact(self, rows: DataFrame) -> None:
-        """Replace the whole fact (full refresh)."""
-        columns = with_audit(VEHICLE_EVENTS).fieldNames()
-        (rows.select(*columns).hint("rebalance", "event_date").write.mode("overwrite")
-         .option("partitionOverwriteMode", "static").partitionBy("event_date")
-         .parquet(self.path(FACT)))
+        """Replace the whole fact: the old rows stay current until the new ones are written."""
+        self.replace(FACT, rows, ("event_date",))
 
     def high_water_mark(self):
         """Latest `event_date` holding fact rows, or None for an empty fact."""
@@ -228,7 +213,11 @@ class Warehouse:
          .partitionBy("event_date", "source_date").parquet(self.path("raw")))
 
     def read_raw(self) -> DataFrame:
-        return self.spark.read.parquet(self.path("raw"))
+        """All landed events; none if nothing was landed yet."""
+        try:
+            return self.spark.read.schema(RAW_EVENTS).parquet(self.path("raw"))
+        except AnalysisException:
+            return self.spark.createDataFrame([], RAW_EVENTS)
 
     def quarantine(self, rows: DataFrame) -> None:
         rows.write.mode("append").parquet(self.path("quarantine"))

@@ -17,24 +17,24 @@ from waypoint.jobs.checks import carries_period_bounds, location_time_mismatch
 from waypoint.jobs.events import all_periods
 from waypoint.jobs.ingest import RAW_COLUMNS, landed_line_events
 from waypoint.operators.intervals import tag_with_interval
-from waypoint.schemas import VEHICLE_OP_STATS, columns
 from waypoint.session import new_work_dir
 from waypoint.sources import tables as t
-from waypoint.sources.feeds import FILE_COL, ROW_COL, vehicle_rows
+from waypoint.sources.feeds import EVENT_ORDER, FILE_COL, ROW_COL, vehicle_rows
 
 
 def read_table_stream(spark: SparkSession, tables_dir: str, name: str,
                       files_per_batch: int = 1) -> DataFrame:
     """A stored table read as a stream of its files, oldest first, with table order.
 
-    The table's files are picked out of `tables_dir` by name, so new files dropped there
-    under the same name pattern join the stream.
+    The table is a folder of part files or a single file of `tables_dir`; new files that appear in
+    the folder, or beside the file under the same name pattern, join the stream.
     """
     static = t.read_table(spark, tables_dir, name)
-    stream = (spark.readStream.schema(static.schema)
-              .option("maxFilesPerTrigger", files_per_batch)
-              .option("pathGlobFilter", f"{name}*.parquet")
-              .parquet(tables_dir))
+    stream = spark.readStream.schema(static.schema).option("maxFilesPerTrigger", files_per_batch)
+    if any(path.endswith(f"/{name}.parquet") for path in static.inputFiles()):
+        stream = stream.option("pathGlobFilter", f"{name}*.parquet").parquet(tables_dir)
+    else:
+        stream = stream.parquet(f"{tables_dir}/{name}.parquet")
     return stream.select("*", F.col("_metadata.file_path").alias(FILE_COL),
                          F.col("_metadata.row_index").alias(ROW_COL))
 
@@ -70,8 +70,8 @@ def stream_land_raw_events(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_period_tagging(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Tag streaming vehicle events with their operating period (periods held fixed and
-    broadcast); the result equals the batch tagging whatever the arrival order."""
+    """Tag streaming vehicle events with their operating period (periods held
+    fixed); the result equals the batch tagging whatever the arrival order."""
     work = new_work_dir(spark, "stream-tagging")
     periods = all_periods(spark, tables_dir).cache()
     for _ in range(2):
@@ -119,69 +119,45 @@ def stream_quality_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
         "ignored_entity_rows")
 
 
-# Events arrive up to three days late; a vehicle-period pair is final that long after its
-# period ends, and its streaming state is dropped then.
-ALLOWED_LATENESS = "3 days"
-
-
-def period_endpoints(tagged: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
-    """Per (vehicle, period, *keys): first and last update position, and their distance."""
-    updates = tagged.where((F.col("event") == "update")
-                           & F.col("operating_period_id").isNotNull())
-    # Ties in time go to the earlier table row, for the first and the last update alike.
-    first_order = F.struct("event_at", F.col(ROW_COL))
-    last_order = F.struct("event_at", -F.col(ROW_COL))
-    position = F.struct(F.col("event_at").alias("at"), F.col("latitude").alias("lat"),
-                        F.col("longitude").alias("lng"))
-    agg = updates.groupBy("vehicle_id", "operating_period_id", *keys).agg(
-        F.min_by(position, first_order).alias("first"),
-        F.max_by(position, last_order).alias("last"))
-    return agg.select(
-        "vehicle_id", "operating_period_id",
-        F.col("first.at").alias("first_op_update_at"),
-        F.col("first.lat").alias("first_op_update_latitude"),
-        F.col("first.lng").alias("first_op_update_longitude"),
-        F.col("last.at").alias("last_op_update_at"),
-        F.col("last.lat").alias("last_op_update_latitude"),
-        F.col("last.lng").alias("last_op_update_longitude"),
-        great_circle("first.lat", "first.lng", "last.lat", "last.lng", "K").alias("distance_km"))
+ENDS = {"first": F.min_by, "last": F.max_by}
+
+
+def endpoints(updates: DataFrame) -> DataFrame:
+    """Per vehicle and period, the first and the last of the given endpoint rows in rank order."""
+    return updates.groupBy("vehicle_id", "operating_period_id").agg(
+        *[pick(end, f"{end}.order").alias(end) for end, pick in ENDS.items()])
 
 
 def stream_vehicle_period_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Keep vehicle-period distances current as events stream in.
 
-    Each micro-batch updates the first and last position held in state for the
-    (vehicle, period) pairs it touched and appends those pairs' new rows; the current
-    table is the latest row per pair. The pair's period end is part of the grouping key and
-    carries the watermark, so a pair's state is dropped once the stream has moved
-    `ALLOWED_LATENESS` past its period's end; events later than that are not counted.
-    The lifecycle check
-    needs a vehicle's whole history, so this live view covers every vehicle; the batch
-    load applies the check when it builds the mart.
+    Each micro-batch writes the first and last update of the vehicle-period pairs it touched. The
+    current distances combine these rows when they are read, so no state is held between batches
+    and late events count however late they are. The lifecycle check needs a vehicle's whole
+    history, so this live view covers every vehicle; the batch load applies the check when it
+    builds the mart.
     """
     work = new_work_dir(spark, "stream-stats")
     periods = all_periods(spark, tables_dir).cache()
+    position = F.struct(F.struct(*EVENT_ORDER).alias("order"), F.col("event_at").alias("at"),
+                        F.col("latitude").alias("lat"), F.col("longitude").alias("lng"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        (batch.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
+        (endpoints(batch).withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id")
          .parquet(f"{work}/updates"))
 
-    events = vehicle_rows(read_table_stream(spark, tables_dir, t.VEHICLE_FEED),
-                          json_files_only=True)
-    ends = F.broadcast(periods.select("operating_period_id",
-                                      F.col("ended_at").cast("timestamp").alias("period_end")))
-    tagged = tag_with_interval(events, periods).join(ends, "operating_period_id", "left")
-    stats = period_endpoints(tagged.withWatermark("period_end", ALLOWED_LATENESS),
-                             ("period_end",)).drop("period_end")
-    query = (stats.writeStream.outputMode("update").foreachBatch(write)
-             .option("checkpointLocation", f"{work}/checkpoint").trigger(availableNow=True)
-             .start())
+    events = vehicle_rows(read_table_stream(spark, tables_dir, t.VEHICLE_FEED), json_files_only=True)
+    updates = (tag_with_interval(events, periods)
+               .where((F.col("event") == "update") & F.col("operating_period_id").isNotNull())
+               .select("vehicle_id", "operating_period_id", *[position.alias(end) for end in ENDS]))
+    query = (updates.writeStream.foreachBatch(write).option("checkpointLocation", f"{work}/checkpoint")
+             .trigger(availableNow=True).start())
     _run(query)
     periods.unpersist()
-    updates = spark.read.parquet(f"{work}/updates")
-    keys = ["vehicle_id", "operating_period_id"]
-    others = [c for c in columns(VEHICLE_OP_STATS) if c not in keys]
-    latest = updates.groupBy(*keys).agg(
-        F.max_by(F.struct(*others), "batch_id").alias("row"))
-    return latest.select(*keys, *[F.col(f"row.{c}").alias(c) for c in others])
+    current = endpoints(spark.read.parquet(f"{work}/updates"))
+    return current.select(
+        "vehicle_id", "operating_period_id",
+        *[F.col(f"{end}.{part}").alias(f"{end}_op_update_{name}") for end in ENDS
+          for part, name in (("at", "at"), ("lat", "latitude"), ("lng", "longitude"))],
+        great_circle("first.lat", "first.lng", "last.lat", "last.lng", "K").alias("distance_km"))
