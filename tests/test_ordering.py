@@ -1,73 +1,42 @@
-"""The balanced group numbering equals plain window functions, also when groups are cut."""
+"""Ranks and flags from day totals equal plain window functions over whole vehicles."""
 
 import os
 
-import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from waypoint.operators.ordering import Counter, order_within_groups
+from waypoint.plans.fact import number_vehicle_events
 from waypoint.sources.feeds import EVENT_ORDER, read_feed, vehicle_rows
 
 
-def _plain_windows(rows):
-    by_vehicle = Window.partitionBy("vehicle_id")
-    asc = by_vehicle.orderBy(*EVENT_ORDER)
-    desc = by_vehicle.orderBy(*[F.col(c).desc() for c in EVENT_ORDER[:1]], *EVENT_ORDER[1:])
-    upd = Window.partitionBy("vehicle_id", "is_upd")
-    upd_asc = upd.orderBy(*EVENT_ORDER)
-    upd_desc = upd.orderBy(F.col("event_at").desc(), *EVENT_ORDER[1:])
-    whole = asc.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    return (rows.withColumn("is_upd", F.col("event") == "update")
-            .withColumn("all_pos", F.row_number().over(asc))
-            .withColumn("n", F.count(F.lit(1)).over(by_vehicle))
+def by_plain_windows(rows):
+    vehicle = Window.partitionBy("vehicle_id").orderBy(*EVENT_ORDER)
+    whole = vehicle.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    rank = F.row_number().over(vehicle)
+    update = F.when(F.col("event") == "update", F.col("rank"))
+    return (rows.withColumn("rank", rank)
             .withColumn("first_event", F.first("event").over(whole))
             .withColumn("last_event", F.last("event").over(whole))
-            .withColumn("upd_pos", F.when(F.col("is_upd"), F.row_number().over(upd_asc)))
-            .withColumn("upd_rpos_desc_order", F.when(F.col("is_upd"), F.row_number().over(upd_desc)))
-            .withColumn("upd_n", F.when(F.col("is_upd"), F.count(F.lit(1)).over(upd)))
-            )
+            .withColumn("is_first_update", F.coalesce(update == F.min(update).over(whole), F.lit(False)))
+            .withColumn("is_last_update", F.coalesce(update == F.max(update).over(whole), F.lit(False))))
 
 
-@pytest.mark.parametrize("parts", [3, 37])
-def test_matches_window_functions(spark, odd_dir, parts):
+def test_matches_plain_windows(spark, odd_dir):
     rows = vehicle_rows(read_feed(spark, os.path.join(odd_dir, "vehicle_feed.parquet")))
-    got = order_within_groups(
-        rows, ["vehicle_id"], EVENT_ORDER,
-        counters=[Counter("all"), Counter("upd", F.col("event") == "update")],
-        ends=["event"], num_partitions=parts)
-    ref = _plain_windows(rows)
-    key = ["_part_file", "_row_index"]
-    joined = got.alias("g").join(ref.alias("r"), key)
-    assert joined.count() == rows.count() == got.count()
-    bad = joined.where(
-        (F.col("g.all_pos") != F.col("r.all_pos"))
-        | (F.col("g.all_rpos") != F.col("r.n") - F.col("r.all_pos") + 1)
-        | ~F.col("g.first_event").eqNullSafe(F.col("r.first_event"))
-        | ~F.col("g.last_event").eqNullSafe(F.col("r.last_event"))
-        | ~F.col("g.upd_pos").eqNullSafe(F.col("r.upd_pos"))
-        | ~F.col("g.upd_rpos").eqNullSafe(F.col("r.upd_n") - F.col("r.upd_pos") + 1))
-    assert bad.count() == 0
-
-
-def test_sub_keys_and_null_keys(spark):
-    rows = spark.createDataFrame(
-        [("a", "p", 1), ("a", "q", 2), ("a", "p", 3), ("a", None, 4), ("a", "p", 5),
-         (None, "p", 1), (None, "p", 2), ("b", "q", 1)],
-        "k string, s string, t int")
-    got = order_within_groups(rows, ["k"], ["t"],
-                              counters=[Counter("op", F.col("s").isNotNull(), ("s",))],
-                              num_partitions=4)
-    out = {(r.k, r.t): (r.op_pos, r.op_rpos) for r in got.collect()}
-    assert out[("a", 1)] == (1, 3) and out[("a", 3)] == (2, 2) and out[("a", 5)] == (3, 1)
-    assert out[("a", 2)] == (1, 1) and out[("a", 4)] == (None, None)
-    assert out[(None, 1)] == (1, 2) and out[(None, 2)] == (2, 1)
-    assert out[("b", 1)] == (1, 1)
-
-
-def test_small_arrow_batches_carry_runs_across_batches(spark, odd_dir):
-    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
-    try:
-        test_matches_window_functions(spark, odd_dir, 5)
-    finally:
-        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    got, want = number_vehicle_events(rows, None), by_plain_windows(rows)
+    assert got.columns == want.columns
+    assert got.count() == rows.count()
+    assert got.exceptAll(want).count() == 0
+
+
+def test_busy_vehicle_is_split_by_day(spark):
+    # Made-up events: one vehicle has a third of all rows, spread over ten days.
+    vehicle = F.when(F.col("id") % 3 == 0, "busy").otherwise(F.concat(F.lit("v"), (F.col("id") % 100).cast("string")))
+    rows = spark.range(30_000).select(
+        vehicle.alias("vehicle_id"), F.lit("update").alias("event"),
+        F.timestamp_seconds(F.col("id") * 29 % 864_000).cast("timestamp_ntz").alias("event_at"),
+        F.lit("f.json").alias("source_file"), F.lit("t").alias("_part_file"), F.col("id").alias("_row_index"))
+    got = number_vehicle_events(rows, None)
+    assert got.exceptAll(by_plain_windows(rows)).count() == 0
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    assert "Python" not in plan and "Arrow" not in plan

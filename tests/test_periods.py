@@ -71,13 +71,15 @@ def test_latest_event_wins_and_lowest_id_tags(spark):
                       "23:00:00.000001": None, "09:15:00.000000": "g"}
 
 
-def test_shuffled_tagging_equals_broadcast_tagging(spark, odd_dir):
-    rows = events.all_vehicle_rows(spark, odd_dir)
-    periods = events.all_periods(spark, odd_dir)
-    small = tag_with_interval(rows, periods)
-    big = tag_with_interval(rows, periods, max_broadcast_days=0)
-    plan = big._jdf.queryExecution().executedPlan().toString()
-    assert "BroadcastNestedLoopJoin" not in plan
-    key = ["_part_file", "_row_index", "operating_period_id"]
-    assert sorted(map(tuple, small.select(*key).collect()), key=repr) == \
-        sorted(map(tuple, big.select(*key).collect()), key=repr)
+def test_thousands_of_overlapping_periods_on_one_day(spark):
+    # Made-up periods: period i covers i to 4000 + i seconds of the day, so thousands overlap.
+    start = F.timestamp_seconds(F.col("id")).cast("timestamp_ntz")
+    periods = spark.range(2000).select(
+        F.format_string("op_%04d", "id").alias("operating_period_id"), start.alias("started_at"),
+        F.timestamp_seconds(F.col("id") + 4000).cast("timestamp_ntz").alias("ended_at"))
+    rows = spark.range(0, 8000, 7).select("id", start.alias("event_at"))
+    tagged = tag_with_interval(rows, periods)
+    found = {r["id"]: r["operating_period_id"] for r in tagged.collect()}
+    assert found == {i: f"op_{max(0, i - 4000):04d}" if i <= 5999 else None for i in range(0, 8000, 7)}
+    plan = tagged._jdf.queryExecution().executedPlan().toString()
+    assert "NestedLoop" not in plan and "collect_list" not in plan

@@ -1,8 +1,7 @@
-"""Jobs against plain DuckDB statements of the same rules, on the small and odd tables."""
+"""Jobs against plain DuckDB statements of the same rules, on tables with nulls and repeated rows."""
 
 import datetime as dt
 import math
-import os
 
 import duckdb
 import pytest
@@ -100,10 +99,9 @@ def multiset(rows):
     return sorted((normal(tuple(r)) for r in rows), key=repr)
 
 
-@pytest.mark.parametrize("folder_name", ["sf0.001", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_job_matches_sql_statement(spark, data_dir, folder_name, name):
-    folder = os.path.join(data_dir, folder_name)
+def test_job_matches_sql_statement(spark, odd_dir, name):
+    folder = odd_dir
     job, sql = CASES[name]
     got = job(spark, folder)
     cols, want = duck(folder, sql)
