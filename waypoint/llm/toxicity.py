@@ -8,6 +8,7 @@ score is that of its most toxic window.
 
 from __future__ import annotations
 
+import copy
 import re
 import uuid
 import zlib
@@ -25,7 +26,7 @@ HIDDEN, ATTENTION, INPUTS = 8, 8, 4
 GROUP_LENGTHS = 4, 5, 6
 TABLE_BITS = 20
 TEXTS_PER_LABEL = 1000
-EPOCHS, BATCH, RATE = 6, 128, 0.01
+ROUNDS, EPOCHS, LEAST_STEPS, BATCH, RATE = 3, 2, 60, 128, 0.01
 WINDOWS_AT_ONCE = 2048
 CHARACTERS_AT_ONCE = 1 << 16
 MOST_WORDS = 300_000
@@ -77,12 +78,19 @@ def occurrences(texts: list[str], toxic: np.ndarray) -> tuple[np.ndarray, np.nda
 class Odds:
     """How much likelier hashed words and character groups are in toxic texts, as logarithms."""
 
-    def __init__(self, seen: np.ndarray, texts: np.ndarray):
+    def __init__(self, texts: list[str], toxic: np.ndarray):
+        seen, count = occurrences(texts, toxic)
         # Smoothing in proportion to the texts of each label: keys that never occurred say nothing.
-        totals = (texts + 1)[:, None]
+        totals = (count + 1)[:, None]
         added = SMOOTHING * totals / totals.mean()
         self.words, self.groups = (np.diff(np.log((s + added) / totals), axis=0)[0].astype(np.float16) for s in seen)
 
+    def averaged(self, other: Odds) -> Odds:
+        """Odds as large as those of either sample, but with less chance in them."""
+        mean = copy.copy(self)
+        mean.words, mean.groups = (self.words + other.words) / 2, (self.groups + other.groups) / 2
+        return mean
+
     def inputs(self, words: list[str]) -> np.ndarray:
         """The word's own odds, then the highest, mean and lowest of its character groups."""
         inputs = np.zeros((len(words), INPUTS), np.float32)
@@ -179,6 +187,14 @@ class ToxicityModel:
             found |= {f"{way}_state": state_slope, f"{way}_bias": into.sum((0, 1)), f"{way}_in": np.einsum("twi,twg->ig", inputs, into)}
         return found
 
+    def window_scores(self, inputs: np.ndarray, sizes: np.ndarray, keep: dict | None = None) -> np.ndarray:
+        """The score of each window, given its words' numbers."""
+        scores = []
+        for at in range(0, len(inputs), WINDOWS_AT_ONCE):
+            table = self.projected(inputs[at:at + WINDOWS_AT_ONCE].reshape(-1, INPUTS))
+            scores.append(self.forward(table, np.arange(len(table)).reshape(-1, WINDOW), sizes[at:at + WINDOWS_AT_ONCE], keep))
+        return np.concatenate(scores)
+
     def text_scores(self, table: np.ndarray, rows: list[np.ndarray]) -> np.ndarray:
         """The highest window score of each text."""
         words, sizes, text = windows(rows)
@@ -187,49 +203,70 @@ class ToxicityModel:
         return np.maximum.reduceat(scores, np.searchsorted(text, np.arange(len(rows))))
 
 
+def highest(text: np.ndarray, score: np.ndarray) -> np.ndarray:
+    """The position of each text's window with the highest score."""
+    order = np.lexsort((-score, text))
+    return order[np.unique(text[order], return_index=True)[1]]
+
+
+def fit(model: ToxicityModel, adam: Adam, random: np.random.Generator, inputs: np.ndarray, targets: np.ndarray, sizes: np.ndarray) -> None:
+    """Train on windows for some epochs, more if they are few."""
+    share = np.where(targets == 1, (1 - CLEAN_SHARE) / max(targets.sum(), 1), CLEAN_SHARE / max((1 - targets).sum(), 1)) * len(targets)
+    for _ in range(max(EPOCHS, -(-LEAST_STEPS * BATCH // len(targets)))):
+        order = random.permutation(len(targets))
+        for at in range(0, len(order), BATCH):
+            some, kept = order[at:at + BATCH], {}
+            error = (model.window_scores(inputs[some], sizes[some], kept) - targets[some]) * share[some] / len(some)
+            adam.apply(model.slopes(inputs[some].transpose(1, 0, 2), kept, error.astype(np.float32)))
+
+
+def border(score: np.ndarray, toxic: np.ndarray) -> float:
+    """The logit that best parts clean texts' scores from toxic ones', in the middle of its gap."""
+    order = np.argsort(score)
+    logit, toxic = np.log(score[order] + 1e-9) - np.log(1 - score[order] + 1e-9), toxic[order]
+    missed = np.r_[0, np.cumsum(toxic)] / max(toxic.sum(), 1) * (1 - CLEAN_SHARE)
+    alarms = np.r_[np.cumsum((1 - toxic)[::-1])[::-1], 0] / max((1 - toxic).sum(), 1) * CLEAN_SHARE
+    edges = np.r_[min(logit[0], 0), logit, max(logit[-1], 0)]
+    best = np.argmin(missed + alarms - 1e-6 * np.diff(edges))
+    return float(edges[best] + edges[best + 1]) / 2
+
+
 def learn_toxicity(docs: DataFrame, labels: DataFrame, texts_per_label: int = TEXTS_PER_LABEL) -> ToxicityModel:
     """Learn from `text` of `docs` and `label` (0 or 1) of `labels`, joined by doc_id.
 
     At most `texts_per_label` texts of each label are learned from. The network is trained on each
     half of them with odds from the other half, so that it sees words as it will in new texts: on
-    every text's window with the highest odds, and on one more of each clean text. Without any
-    usable row all scores are near one half.
+    every text's window with the highest odds, on one more of each clean text, and then on the clean
+    windows that it gets most wrong. Last, scores are shifted so that 0.5 parts the labels best. Without any usable row all scores are near one half.
     """
     sample, model, random = labelled_texts(docs, labels, texts_per_label), ToxicityModel(), np.random.default_rng(11)
+    sample.sort(key=lambda row: row[1])  # so that each half has texts of both labels
     texts, toxic = [text for text, _ in sample], np.array([label for _, label in sample], np.float32)
-    halves = [occurrences(texts[half::2], toxic[half::2]) for half in (0, 1)]
-    model.odds = Odds(halves[0][0] + halves[1][0], halves[0][1] + halves[1][1])
-    inputs, targets, lengths = [], [], []
+    halves = [Odds(texts[half::2], toxic[half::2]) for half in (0, 1)]
+    model.odds = halves[0].averaged(halves[1])
+    pools = []
     for half in (0, 1):
-        odds = Odds(*halves[1 - half])
-        rows = WordRows(odds.inputs, most=1 << 40)
-        own, label = rows.rows(texts[half::2]), toxic[half::2]
-        if not own:
-            continue
-        words, sizes, text = windows(own)
-        there = np.arange(WINDOW) < sizes[:, None]
-        strength = (rows.table[:, :2].sum(1)[words] ** 3 * there).sum(1)
-        order = np.lexsort((-strength, text))
-        top = order[np.searchsorted(text, np.arange(len(own)))]
-        other = random.permutation(len(text))
-        other = other[np.unique(text[other], return_index=True)[1]]
-        chosen = np.concatenate([top, other[label == 0]])
-        inputs.append(rows.table[words[chosen]] * there[chosen][:, :, None])
-        targets.append(label[text[chosen]])
-        lengths.append(sizes[chosen])
-    if not inputs:
-        return model
-    inputs, targets, lengths = np.concatenate(inputs), np.concatenate(targets), np.concatenate(lengths)
-    share = np.where(targets == 1, (1 - CLEAN_SHARE) / max(targets.sum(), 1), CLEAN_SHARE / max((1 - targets).sum(), 1)) * len(targets)
+        rows = WordRows(halves[1 - half].inputs, most=1 << 40)
+        own = rows.rows(texts[half::2])
+        if own:
+            words, sizes, text = windows(own)
+            there = (np.arange(WINDOW) < sizes[:, None])[:, :, None]
+            inputs, label = rows.table[words] * there, toxic[half::2][text]
+            strength = (inputs[:, :, :2].sum(2) ** 3).sum(1)
+            chosen = np.concatenate([highest(text, strength), highest(text, random.random(len(text)) * (label == 0))])
+            pools.append((inputs, sizes, text, label, chosen))
     adam = Adam(model.weights, RATE)
-    for _ in range(max(EPOCHS, -(-150 * BATCH // len(targets)))):
-        order = random.permutation(len(targets))
-        for at in range(0, len(order), BATCH):
-            some, kept = order[at:at + BATCH], {}
-            table = model.projected(inputs[some].reshape(-1, INPUTS))
-            scores = model.forward(table, np.arange(len(table)).reshape(len(some), WINDOW), lengths[some], kept)
-            error = ((scores - targets[some]) * share[some] / len(some)).astype(np.float32)
-            adam.apply(model.slopes(inputs[some].transpose(1, 0, 2), kept, error))
+    for last in [False] * (ROUNDS - 1) + [True] if pools else []:
+        fit(model, adam, random, *(np.concatenate([pool[i][pool[4]] for pool in pools]) for i in (0, 3, 1)))
+        tops = []
+        for i, (inputs, sizes, text, label, chosen) in enumerate(pools):
+            some = np.flatnonzero((label == 0) | last)
+            score = model.window_scores(inputs[some], sizes[some])
+            top = highest(text[some], score)
+            tops.append((score[top], label[some[top]]))
+            pools[i] = inputs, sizes, text, label, np.concatenate([chosen, some[top]])
+    if pools:
+        model.weights["score_bias"] -= border(*map(np.concatenate, zip(*tops)))
     return model
 
 
