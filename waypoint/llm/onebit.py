@@ -19,7 +19,7 @@ from .vectors import best_rows, in_blocks, matrix, ranked, usable_vectors
 
 ERROR_DEVIATIONS = 2.5
 ROTATION_SEED = 7
-QUERIES_AT_ONCE = 512
+QUERIES_AT_ONCE = 128
 
 
 def rotation(dimensions: int) -> np.ndarray:

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, functions as F
 from .vectors import best_rows, in_blocks, matrix, ranked, usable_vectors
 
 SLICES = 4
-QUERIES_AT_ONCE = 512
+QUERIES_AT_ONCE = 128
 EXACT_IN_DOUBLE = 2.0**53
 
 
