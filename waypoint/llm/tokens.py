@@ -9,13 +9,15 @@ from __future__ import annotations
 
 import functools
 import re
+import struct
 
-import numpy as np
 from tokenizers import Tokenizer
 
 MOST_CACHED = 400_000
+MOST_IDS_CACHED = 600_000  # ids alone are small
 # str.split() treats these four control characters as white space; the tokenizers do not.
 SEPARATORS = "\x1c\x1d\x1e\x1f"
+SPACE = "\u0120"  # how byte-level text writes a space
 WORD_GAP = re.compile(r"(?<=\S)(?= \S)")
 
 
@@ -23,6 +25,16 @@ class OddGap(Exception):
     """Two words are parted by something other than one space."""
 
 
+def plain_letters(word: str) -> tuple[str, str]:
+    """A word of ASCII letters and the full stop or comma after it; two empty texts for any other."""
+    if word.isascii():
+        if word.isalpha():
+            return word, ""
+        if word[-1] in ".," and word[:-1].isalpha():
+            return word[:-1], word[-1]
+    return "", ""
+
+
 class Cache(dict):
     """A dict that fills itself through `make` and starts afresh beyond `most` entries."""
 
@@ -45,26 +57,33 @@ class TextEncoder:
     of ids (texts that hold a special token take that way), and `join` joins values.
     """
 
-    def __init__(self, path: str, unit_value=None, ids_value=None, join=b"".join):
+    def __init__(self, path: str, unit_value=None, ids_value=None, join=b"".join,
+                 most_cached: int = MOST_CACHED):
         self.tokenizer = Tokenizer.from_file(path)
         model = self.tokenizer.model
-        self.ids_value = ids_value or (lambda ids: np.array(ids, "<u4").tobytes())
+        self.ids_value = ids_value or (lambda ids: struct.pack(f"<{len(ids)}I", *ids))
         self.join = join
         self.normalizer = self.tokenizer.normalizer
         self.split = self.tokenizer.pre_tokenizer.pre_tokenize_str
         self.keeps_spaces = len(self.split("a b")[1][0]) > 1
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.units = Cache(unit_value or (lambda unit: self.ids_value([t.id for t in model.tokenize(unit)])))
-        self.words = Cache(self.spaced_word if self.keeps_spaces else self.plain_word)
+        self.units = Cache(unit_value or (lambda unit: self.ids_value([t.id for t in model.tokenize(unit)])), most_cached)
+        self.words = Cache(self.spaced_word if self.keeps_spaces else self.plain_word, most_cached)
 
     def plain_word(self, word: str):
-        if word.isascii() and word.isalpha():
-            return self.units[word.lower()]
+        letters, mark = plain_letters(word)
+        if letters:
+            unit = self.units[letters.lower()]
+            return self.join([unit, self.units[mark]]) if mark else unit
         return self.piece(self.normalizer.normalize_str(word))
 
     def spaced_word(self, word: str):
         if not word or word[0].isspace():
             raise OddGap
+        letters, mark = plain_letters(word)
+        if letters:
+            unit = self.units[SPACE + letters]
+            return self.join([unit, self.units[mark]]) if mark else unit
         return self.piece(" " + word)
 
     def piece(self, text: str):
@@ -92,4 +111,4 @@ class TextEncoder:
 @functools.lru_cache(maxsize=2)
 def encoder(path: str) -> TextEncoder:
     """One encoder per tokenizer file and Python worker, kept between tasks."""
-    return TextEncoder(path)
+    return TextEncoder(path, most_cached=MOST_IDS_CACHED)
