@@ -2,6 +2,7 @@
 
 import datetime as dt
 import math
+from collections import Counter
 
 import duckdb
 import pytest
@@ -96,7 +97,7 @@ def normal(value):
 
 
 def multiset(rows):
-    return sorted((normal(tuple(r)) for r in rows), key=repr)
+    return Counter(normal(tuple(r)) for r in rows)
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
@@ -107,6 +108,5 @@ def test_job_matches_sql_statement(spark, odd_dir, name):
     cols, want = duck(folder, sql)
     assert got.columns == cols
     got_rows, want_rows = multiset(got.collect()), multiset(want)
-    missing = [r for r in want_rows if r not in got_rows][:3]
-    extra = [r for r in got_rows if r not in want_rows][:3]
-    assert (len(got_rows), missing, extra) == (len(want_rows), [], [])
+    missing, extra = want_rows - got_rows, got_rows - want_rows
+    assert (list(missing)[:3], list(extra)[:3]) == ([], [])
