@@ -9,6 +9,8 @@ on the session time zone, and everything stays inside whole-stage code generatio
 
 from __future__ import annotations
 
+from datetime import date, timedelta
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -40,3 +42,23 @@ def iso_is_valid(text: Column | str) -> Column:
 def utc_date(text: Column | str) -> Column:
     """The UTC calendar date of ISO-8601 text, NULL when it does not parse."""
     return F.to_date(iso_to_utc(text))
+
+
+def seconds_between(start: Column | str, end: Column | str) -> Column:
+    """Seconds from one TIMESTAMP_NTZ to another with their fraction, in any session time zone."""
+    start, end = (F.col(c) if isinstance(c, str) else c for c in (start, end))
+    return (end - start).cast("interval second").cast("decimal(18, 6)").cast("double")
+
+
+def text_within(text: Column | str, lo: date, hi: date) -> Column:
+    """Whether text that starts with a date starts with one in [lo, hi].
+
+    A plain comparison of texts, which the scan can use to skip row groups.
+    """
+    text = F.col(text) if isinstance(text, str) else text
+    return (text >= lo.isoformat()) & (text < (hi + timedelta(days=1)).isoformat())
+
+
+def may_fall_within(text: Column | str, lo: date, hi: date) -> Column:
+    """Whether ISO-8601 text can be a UTC time in [lo, hi]: its zone may shift it by a day."""
+    return text_within(text, lo - timedelta(days=1), hi + timedelta(days=1))

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waypoint.functions.names import file_date, is_json_file
-from waypoint.functions.times import utc_date
+from waypoint.functions.times import may_fall_within, text_within, utc_date
 from waypoint.session import new_work_dir
 from waypoint.sinks.warehouse import Warehouse
 from waypoint.sources import tables as t
@@ -46,7 +48,8 @@ def file_date_window_scan(spark: SparkSession, tables_dir: str,
     """Rows of `*.json` files whose name date lies in [lo, hi]; event times play no part."""
     feed = t.read_table(spark, tables_dir, t.VEHICLE_FEED)
     day = file_date("source_file")
-    return feed.where(is_json_file("source_file") & day.between(F.to_date(F.lit(lo)),
+    named = text_within("source_file", date.fromisoformat(lo), date.fromisoformat(hi))
+    return feed.where(named & is_json_file("source_file") & day.between(F.to_date(F.lit(lo)),
                                                                 F.to_date(F.lit(hi)))
                       ).select(*FEED_COLUMNS)
 
@@ -54,7 +57,8 @@ def file_date_window_scan(spark: SparkSession, tables_dir: str,
 def raw_day_scan(spark: SparkSession, tables_dir: str, day: str = "2024-05-10") -> DataFrame:
     """Rows whose event time falls on UTC `day`, any file name; no data gives no rows."""
     feed = t.read_table(spark, tables_dir, t.VEHICLE_FEED)
-    return feed.where(utc_date("at") == F.to_date(F.lit(day))).select(*FEED_COLUMNS)
+    near = may_fall_within("at", date.fromisoformat(day), date.fromisoformat(day))
+    return feed.where(near & (utc_date("at") == F.to_date(F.lit(day)))).select(*FEED_COLUMNS)
 
 
 def raw_range_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -19,13 +19,14 @@ from waypoint.plans.fact import build_vehicle_events
 from waypoint.plans.mart import vehicle_period_stats
 from waypoint.plans.periods import build_operating_periods as merge_periods
 from waypoint.plans.periods import non_create_events, period_batch
-from waypoint.plans.runs import RunRequest, RunStopped, resolve_windows, run_pipeline
+from waypoint.plans.runs import RunRequest, RunStopped, Window, resolve_window, resolve_windows, run_pipeline
 from waypoint.plans.vehicles import vehicles_from_fact
 from waypoint.schemas import KEYS, OPERATING_PERIODS, VEHICLE_EVENTS, VEHICLE_OP_STATS, VEHICLES, columns
 from waypoint.session import new_work_dir
 from waypoint.sinks.warehouse import FACT, MART, PERIODS, VEHICLE_DIM, Warehouse, audit
 from waypoint.sources import tables as t
 from waypoint.functions.names import is_json_file
+from waypoint.functions.times import utc_date
 from waypoint.sources.feeds import FILE_COL, unusable_vehicle_rows, vehicle_rows, within_dates
 
 # Fixed timestamp for the audit column of job outputs, so reruns compare equal.
@@ -247,6 +248,40 @@ def daily_incremental_backfill(spark: SparkSession, tables_dir: str) -> DataFram
     return wh.read(MART).select(*columns(VEHICLE_OP_STATS))
 
 
+def process_run_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Work through the requested runs in order and report what each did to the tables.
+
+    An invalid request ('invalid'), a window without days ('up_to_date') and one without input
+    ('no_input') load nothing; a valid request that asks for it empties the tables first.
+    """
+    wh = seeded_warehouse(spark, tables_dir, "requests")
+    feeds, asked = _feeds(spark, tables_dir), t.read_table(spark, tables_dir, t.RUN_REQUESTS)
+    checked = resolve_windows(asked, F.lit(None).cast("date")).select("run_id", "valid")
+    queue = asked.join(checked, "run_id").orderBy("requested_at", "run_id").collect()
+    days = {r["day"] for feed in feeds for r in feed.select(utc_date("at").alias("day")).distinct().collect()} - {None}
+    tables = (PERIODS, FACT, VEHICLE_DIM, MART)
+    sizes, report = [wh.read(table).count() for table in tables], []
+    for position, r in enumerate(queue, 1):
+        status, window = "invalid", Window(None, None)
+        if r["valid"] and r["drop_tables"] is not None:
+            if r["drop_tables"]:
+                wh.setup(drop=True)
+                sizes = [0] * len(tables)
+            request = RunRequest(r["pipeline_mode"], r["run_date"], r["reload_from"], r["reload_to"])
+            window = resolve_window(request, wh.high_water_mark())
+            if window.empty:
+                status = "up_to_date"
+            elif not (days if window.unbounded else days.intersection(window.days())):
+                status = "no_input"
+            else:
+                status = "done"
+                run_pipeline(wh, *feeds, request, RUN_TS, window=window)
+                sizes = [wh.read(table).count() for table in tables]
+        report.append((r["run_id"], position, status, window.lo, window.hi, *sizes))
+    return spark.createDataFrame(report, "run_id bigint, position bigint, status string, window_from date, window_to date, "
+                                         "periods bigint, fact_rows bigint, vehicles bigint, mart_rows bigint")
+
+
 def resume_after_stop(spark: SparkSession, tables_dir: str, reload_from: str = SPAN[0],
                       reload_to: str = SPAN[1], stop_after: str = "vehicles") -> DataFrame:
     """A reload stopped after `stop_after` and started again ends with the tables of an

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from waypoint.functions.names import file_date
-from waypoint.functions.times import utc_date
+from waypoint.functions.times import may_fall_within, text_within, utc_date
 from waypoint.operators.merge import upsert
 from waypoint.plans.fact import build_vehicle_events
 from waypoint.plans.mart import vehicle_period_stats
@@ -153,17 +153,18 @@ def _in_window(rows: DataFrame, window: Window) -> DataFrame:
     if window.unbounded:
         return rows
     lo, hi = (F.to_date(F.lit(day)) for day in window.text())
-    return rows.where(F.col("event_date").between(lo, hi)
+    near = may_fall_within("at", window.lo, window.hi) | text_within("source_file", window.lo, window.hi)
+    return rows.where(near).where(F.col("event_date").between(lo, hi)
                       | F.col("event_date").isNull() & F.col("source_date").between(lo, hi))
 
 
 def run_pipeline(warehouse: Warehouse, vehicle_feed: DataFrame, period_feed: DataFrame,
                  request: RunRequest, run_ts: datetime | None = None,
-                 stop_after: str | None = None) -> RunResult:
+                 stop_after: str | None = None, window: Window | None = None) -> RunResult:
     """Run one load of the feeds into the warehouse; see the module docstring.
 
     `stop_after` names a step of `STEPS` after which the run raises `RunStopped`, to show
-    that a rerun recovers. Returns the window, the window's new mart rows (before merging)
+    that a rerun recovers. `window` is the window to load if the caller has resolved it. Returns the window, the window's new mart rows (before merging)
     and the rejected vehicle rows with their reasons.
     """
     spark = warehouse.spark
@@ -186,7 +187,7 @@ def run_pipeline(warehouse: Warehouse, vehicle_feed: DataFrame, period_feed: Dat
     warehouse.setup(drop=request.drop_tables)
     done("setup")
 
-    window = resolve_window(request, warehouse.high_water_mark())
+    window = window or resolve_window(request, warehouse.high_water_mark())
     if window.empty:
         return RunResult(window)
     full = request.mode == "full_refresh"
