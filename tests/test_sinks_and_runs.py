@@ -6,6 +6,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from waypoint.jobs.loads import loaded_event_lines
 from waypoint.operators.merge import classify_changes, upsert
 from waypoint.plans.runs import InvalidRun, RunRequest, Window, resolve_window, run_pipeline
 from waypoint.session import new_work_dir
@@ -113,3 +114,11 @@ def test_reload_twice_and_resume(spark, sf001):
     assert resumed.high_water_mark() is None
     run_pipeline(resumed, vfeed, pfeed, request, RUN_TS)
     assert tables(resumed) == snapshot_once
+
+
+def test_event_lines_load_periods_of_all_dates(spark, odd_dir):
+    wh = loaded_event_lines(spark, odd_dir)
+    announced = {r[0] for r in t.read_feed_table(spark, odd_dir, t.PERIOD_FEED).select("data.id").collect()} - {None}
+    assert announced <= {r[0] for r in wh.read(PERIODS).select("operating_period_id").collect()}
+    # Its only event has no time.
+    assert wh.read(MART).where("operating_period_id = 'op_27'").count() == 8

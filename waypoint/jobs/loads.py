@@ -19,7 +19,8 @@ from waypoint.plans.fact import build_vehicle_events
 from waypoint.plans.mart import vehicle_period_stats
 from waypoint.plans.periods import build_operating_periods as merge_periods
 from waypoint.plans.periods import non_create_events, period_batch
-from waypoint.plans.runs import RunRequest, RunStopped, Window, resolve_window, resolve_windows, run_pipeline
+from waypoint.plans.runs import (RunRequest, RunStopped, Window, load_periods, resolve_window, resolve_windows,
+                                 run_pipeline)
 from waypoint.plans.vehicles import vehicles_from_fact
 from waypoint.schemas import KEYS, OPERATING_PERIODS, VEHICLE_EVENTS, VEHICLE_OP_STATS, VEHICLES, columns
 from waypoint.session import new_work_dir
@@ -220,19 +221,26 @@ def load_event_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load undecoded JSON event lines end to end; returns the stored mart afterwards.
 
     Bad lines go to the quarantine with a reason. Period events come from the period feed and, after
-    it, from the lines.
+    it, from the lines. They load whatever their date, also without a readable one, since a period may
+    be announced long before or after the events inside it.
     """
+    return loaded_event_lines(spark, tables_dir).read(MART).select(*columns(VEHICLE_OP_STATS))
+
+
+def loaded_event_lines(spark: SparkSession, tables_dir: str) -> Warehouse:
+    """The warehouse after `load_event_lines`."""
     wh = seeded_warehouse(spark, tables_dir, "event-lines")
     events, bad = landed_line_events(t.read_table(spark, tables_dir, t.FEED_LINES))
     wh.quarantine(bad)
     lines = _stage(wh, events.drop("event_date", "source_date", "line_no"), "lines")
     periods = _feeds(spark, tables_dir)[1].withColumn(FILE_COL, F.concat(F.lit("feed "), FILE_COL))
     later = lines.withColumn(FILE_COL, F.concat(F.lit("lines "), "source_file", F.lit(" "), FILE_COL))
+    load_periods(wh, periods.unionByName(later), RUN_DATE, RUN_TS)
     days = events.agg(F.min("event_date").alias("lo"), F.max("event_date").alias("hi")).first()
     if days["lo"] is not None:
         request = RunRequest("reload", RUN_DATE, days["lo"].isoformat(), days["hi"].isoformat())
-        run_pipeline(wh, later, periods, request, RUN_TS)
-    return wh.read(MART).select(*columns(VEHICLE_OP_STATS))
+        run_pipeline(wh, later, periods, request, RUN_TS, periods_loaded=True)
+    return wh
 
 
 def daily_incremental_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:

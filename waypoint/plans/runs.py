@@ -158,14 +158,29 @@ def _in_window(rows: DataFrame, window: Window) -> DataFrame:
                       | F.col("event_date").isNull() & F.col("source_date").between(lo, hi))
 
 
+def load_periods(warehouse: Warehouse, events: DataFrame, run_date: str, run_ts: datetime,
+                 replace: bool = False) -> int:
+    """Upsert the periods of all `events` into the dimension, or make them its whole content,
+    and snapshot them; returns how many period events are not of kind 'create'."""
+    staged = warehouse.path("_staging", uuid.uuid4().hex[:12], "periods")
+    period_batch(events).write.mode("errorifexists").parquet(staged)
+    batch = audit(warehouse.spark.read.parquet(staged), run_ts)
+    warehouse.replace(PERIODS, batch if replace else upsert(warehouse.read(PERIODS), batch,
+                                                            KEYS["operating_periods"]))
+    warehouse.snapshot(PERIODS, batch, run_date)
+    return non_create_events(events).count()
+
+
 def run_pipeline(warehouse: Warehouse, vehicle_feed: DataFrame, period_feed: DataFrame,
                  request: RunRequest, run_ts: datetime | None = None,
-                 stop_after: str | None = None, window: Window | None = None) -> RunResult:
+                 stop_after: str | None = None, window: Window | None = None,
+                 periods_loaded: bool = False) -> RunResult:
     """Run one load of the feeds into the warehouse; see the module docstring.
 
     `stop_after` names a step of `STEPS` after which the run raises `RunStopped`, to show
-    that a rerun recovers. `window` is the window to load if the caller has resolved it. Returns the window, the window's new mart rows (before merging)
-    and the rejected vehicle rows with their reasons.
+    that a rerun recovers. `window` is the window to load if the caller has resolved it. With
+    `periods_loaded` the period dimension stays as the caller has loaded it. Returns the window,
+    the window's new mart rows (before merging) and the rejected vehicle rows with their reasons.
     """
     spark = warehouse.spark
     run_ts = run_ts or datetime.now(timezone.utc).replace(tzinfo=None)
@@ -201,14 +216,10 @@ def run_pipeline(warehouse: Warehouse, vehicle_feed: DataFrame, period_feed: Dat
 
     staging = warehouse.path("_staging", run_id)
     # Operating periods: the batch's latest event per id, upserted (replaced on refresh).
-    dated = raw if full else raw.where(F.col("event_date").isNotNull())
-    period_batch(dated).write.mode("errorifexists").parquet(f"{staging}/periods")
-    periods_batch = audit(spark.read.parquet(f"{staging}/periods"), run_ts)
-    stored_periods = warehouse.read(PERIODS)
-    periods = periods_batch if full else upsert(stored_periods, periods_batch, KEYS["operating_periods"])
-    warnings = {"non_create_period_events": non_create_events(dated).count()}
-    warehouse.replace(PERIODS, periods)
-    warehouse.snapshot(PERIODS, periods_batch, request.run_date)
+    warnings = {}
+    if not periods_loaded:
+        dated = raw if full else raw.where(F.col("event_date").isNotNull())
+        warnings["non_create_period_events"] = load_periods(warehouse, dated, request.run_date, run_ts, full)
     done("periods")
 
     # Fact rows of the window, staged once as a written table; later steps read that.
