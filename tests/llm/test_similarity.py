@@ -50,6 +50,13 @@ def test_searches_with_few_or_no_candidates(spark):
         assert search(table.where("false"), table.where("false"), 20).count() == 0
 
 
+def test_products_above_single_precision(spark):
+    schema, score = "vec_id long, embedding array<double>", 64_000_001
+    table = spark.createDataFrame([(i, [16_000_001.0] + [16_000_000.0] * 3) for i in (1, 2)], schema)
+    found = top_products(spark.createDataFrame([(0, [1.0] * 4)], schema), table, 1).collect()
+    assert [tuple(row) for row in found] == [(0, 1, 1, score)]
+
+
 def test_fingerprint_by_hand():
     def slow(text):
         words = text.lower().split()

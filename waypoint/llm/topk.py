@@ -74,8 +74,10 @@ def top_products(queries: DataFrame, vectors: DataFrame, most: int = 20, slices:
                 share = least / slices
                 # Where a list has no entry for a vector, its partial score is below the share.
                 bound = sum(np.maximum(part, share.astype(part.dtype)) for part in parts)
+                # In single precision, a bound near the cutoff may be rounded down by this much.
+                rounded = np.abs(least) * slices * 2.0**-23
                 listed = np.logical_or.reduce([part >= share for part in parts])
-                q, v = np.nonzero(listed & (bound >= least) & (own[:, None] != ids))
+                q, v = np.nonzero(listed & (bound >= least - rounded) & (own[:, None] != ids))
                 score = np.einsum("nd,nd->n", query[q].astype(np.int64), values[v].astype(np.int64))
                 keep = score >= least[q, 0]
                 q, vec_id, score = q[keep], ids[v[keep]], score[keep]
