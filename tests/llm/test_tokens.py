@@ -40,6 +40,14 @@ def test_cached_encoding_equals_the_library(text):
         assert np.frombuffer(encoder.encode(text), "<u4").tolist() == library_ids(path, text)
 
 
+@pytest.mark.parametrize("text", ["the<|endoftext|> cat  <|startoftext|><|endoftext|>", "It's\x1c a\x1fcat \x1d", "<|endoftext|>\x1e A b<|end"])
+def test_texts_with_special_tokens_are_encoded_by_units(text):
+    for path in LIBRARY:
+        encoder = TextEncoder(path)
+        encoder.tokenizer = None  # whole texts can't be encoded now
+        assert np.frombuffer(encoder.encode(text), "<u4").tolist() == library_ids(path, text)
+
+
 @settings(max_examples=300, deadline=None)
 @given(st.text("abehinrstuABĠ!éĺ", min_size=1, max_size=24))
 def test_prefix_encoding_equals_the_library(word):

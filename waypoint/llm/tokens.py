@@ -54,7 +54,7 @@ class TextEncoder:
     """Encodes texts to one value per word, joined by the caller.
 
     `unit_value` turns one pre-tokenised unit into a value, `ids_value` does the same for a list
-    of ids (texts that hold a special token take that way), and `join` joins values.
+    of ids (special tokens take that way), and `join` joins values.
     """
 
     def __init__(self, path: str, unit_value=None, ids_value=None, join=b"".join,
@@ -66,7 +66,8 @@ class TextEncoder:
         self.normalizer = self.tokenizer.normalizer
         self.split = self.tokenizer.pre_tokenizer.pre_tokenize_str
         self.keeps_spaces = len(self.split("a b")[1][0]) > 1
-        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.special = {t.content: i for i, t in self.tokenizer.get_added_tokens_decoder().items()}
+        self.special_marks = re.compile("(" + "|".join(map(re.escape, sorted(self.special, key=len, reverse=True))) + ")")
         self.units = Cache(unit_value or (lambda unit: self.ids_value([t.id for t in model.tokenize(unit)])), most_cached)
         self.words = Cache(self.spaced_word if self.keeps_spaces else self.plain_word, most_cached)
 
@@ -93,8 +94,12 @@ class TextEncoder:
         """The values of a text's words in order; null and empty texts have none."""
         if not text:
             return []
-        if any(mark in text for mark in self.special) or any(c in text for c in SEPARATORS):
-            return [self.ids_value(self.tokenizer.encode(text, add_special_tokens=False).ids)]
+        if any(mark in text for mark in self.special):
+            # Every second part is a special token; the stretches between them are texts of their own.
+            return [value for i, part in enumerate(self.special_marks.split(text))
+                    for value in ([self.ids_value([self.special[part]])] if i % 2 else self.values(part))]
+        if any(c in text for c in SEPARATORS):
+            return [self.piece(text if self.keeps_spaces else self.normalizer.normalize_str(text))]
         if not self.keeps_spaces:
             return list(map(self.words.__getitem__, text.split()))
         first, *rest = text.split(" ")
