@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from waypoint.llm.language import LONGEST_PIECE, PieceModel, language_of, learn_languages
 from waypoint.llm.quality import learn_quality, quality_of
+from waypoint.llm.samples import LONGEST_LEARNED, labelled_texts
 from waypoint.llm.toxicity import STRIDE, WINDOW, ToxicityModel, learn_toxicity, toxicity_of, windows
 from waypoint.llm.words import code_points, substring_hashes
 
@@ -98,6 +99,13 @@ def test_windows_cover_every_word():
         assert all(b[0] == a[0] + STRIDE for a, b in zip(seen, seen[1:]))
 
 
+def test_sample_places_go_to_usable_texts(spark):
+    long = "word " * 5000
+    rows = [(i, None if i % 3 == 0 else "" if i % 3 == 1 else long, "aa") for i in range(60)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, label string")
+    assert labelled_texts(docs, docs, 15) == [(long[:LONGEST_LEARNED], "aa")] * 15
+
+
 def test_toxicity_gradients():
     model, rng = ToxicityModel(), np.random.default_rng(0)
     model.weights = {k: v.astype(np.float64) for k, v in model.weights.items()}

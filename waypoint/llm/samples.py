@@ -16,14 +16,15 @@ def labelled_texts(docs: DataFrame, labels: DataFrame, per_label: int,
                    longest: int = LONGEST_LEARNED) -> list[tuple[str, object]]:
     """Up to `per_label` texts of each label, with it, for training on the driver.
 
-    `docs` has doc_id and text, `labels` has doc_id and label. Rows are chosen by a hash of doc_id
-    from the labels alone, so the sample is the same on every run and only its texts are fetched.
-    Null labels, null and empty texts and texts over `longest` characters aren't learned from.
+    `docs` has doc_id and text, `labels` has doc_id and label. Rows are chosen by a hash of doc_id, so
+    the sample is the same on every run and only its texts are fetched. Null labels and null and empty
+    texts aren't learned from and take no place; of a long text its first `longest` characters are.
     """
     order = Window.partitionBy("label").orderBy(F.xxhash64("doc_id"), "doc_id")
+    texts = docs.select("doc_id", "text").where(F.length("text") > 0)
     chosen = (labels.select("doc_id", "label").where("label is not null")
+              .join(texts.select("doc_id"), "doc_id", "left_semi")
               .withColumn("place", F.row_number().over(order)).where(F.col("place") <= per_label))
     # At most per_label rows for each label.
-    texts = (docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-             .where(F.length("text").between(1, longest)).select("doc_id", "text", "label").collect())
-    return [(row["text"], row["label"]) for row in sorted(texts, key=lambda row: row["doc_id"])]
+    found = texts.join(F.broadcast(chosen), "doc_id").select("doc_id", F.substring("text", 1, longest).alias("text"), "label").collect()
+    return [(row["text"], row["label"]) for row in sorted(found, key=lambda row: row["doc_id"])]
