@@ -57,6 +57,13 @@ def test_products_above_single_precision(spark):
     assert [tuple(row) for row in found] == [(0, 1, 1, score)]
 
 
+def test_repeated_vectors_count_once(spark):
+    _, table = vectors(spark, False)
+    queries = table.where("vec_id % 20 = 0")
+    once, twice = (sorted(map(tuple, nearest(queries, rows, 20).select("query_id", "rank").collect())) for rows in (table, table.union(table)))
+    assert twice == once and len(once) == 15 * 20
+
+
 def test_fingerprint_by_hand():
     def slow(text):
         words = text.lower().split()

@@ -58,10 +58,14 @@ def nearest(queries: DataFrame, vectors: DataFrame, most: int = 20) -> DataFrame
     Both tables have an integer vec_id and an embedding of numbers, all of one length; other columns
     are ignored. Nearness is the inner product of the original vectors in double precision; ties go
     to the smaller vec_id, and a query's own vec_id is no candidate. Unusable and zero vectors take
-    no part on either side. With fewer candidates than `most`, all are returned.
+    no part on either side, and repeated rows count once. With fewer candidates than `most`, all are returned.
     """
     def search(left: pa.Table, right: pa.Table) -> pa.Table:
         found: list[tuple] = []
+        if len(right):
+            # Repeated rows meet in one block; each would take up a neighbour's place.
+            rows = zip(right["vec_id"].to_pylist(), map(bytes, matrix(right["embedding"])))
+            right = right.take(list({row: at for at, row in enumerate(rows)}.values()))
         if len(left) and len(right):
             asked, ids, values = left["vec_id"].to_numpy(), right["vec_id"].to_numpy(), matrix(right["embedding"])
             size = values.shape[1]
