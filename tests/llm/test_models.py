@@ -99,6 +99,23 @@ def test_windows_cover_every_word():
         assert all(b[0] == a[0] + STRIDE for a, b in zip(seen, seen[1:]))
 
 
+def test_passages_of_half_a_window_lie_whole_in_one():
+    words, sizes, _ = windows([np.arange(500, dtype=np.int32)])
+    for start in range(500 - WINDOW // 2 + 1):
+        assert any(w[0] <= start and start + WINDOW // 2 <= w[0] + n for w, n in zip(words, sizes)), start
+
+
+def test_toxic_passage_is_found_at_every_position(spark):
+    docs, rng = documents(spark, 200, insulted), random.Random(5)
+    model = learn_toxicity(docs, docs.select("doc_id", "label"))
+    clean = text(rng, "aa", 300).split()
+    passage = text(rng, "aa", 30).split()
+    passage[::10] = ["zgrthe", "zgring", "zgrand"]  # made-up insults
+    rows = [(" ".join(clean[:at] + passage + clean[at:]),) for at in range(301)]
+    found = spark.createDataFrame(rows, "text string").select(toxicity_of(F.col("text"), model).alias("found"))
+    assert found.where("found < 0.5").count() == 0
+
+
 def test_sample_places_go_to_usable_texts(spark):
     long = "word " * 5000
     rows = [(i, None if i % 3 == 0 else "" if i % 3 == 1 else long, "aa") for i in range(60)]

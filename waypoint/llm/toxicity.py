@@ -2,8 +2,9 @@
 
 Every word has a word input and character inputs: how much likelier the word, and its character
 groups, are in toxic texts of the sample. The network reads a window's words both ways, attention
-pools its states, and the pooled state is scored. All overlapping windows of a text are read; its
-score is that of its most toxic window.
+pools its states, and the pooled state is scored. All of a text is read, in windows that share half
+their words with the next, so a passage of up to half a window lies whole in one of them, and of a
+longer one at least three quarters. A text's score is that of its most toxic window.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from .samples import labelled_texts
 from .training import Adam, sigmoid
 from .words import WordRows, code_points, substring_hashes
 
-WINDOW, STRIDE = 64, 48
+WINDOW, STRIDE = 64, 32
 HIDDEN, ATTENTION, INPUTS = 8, 8, 4
 GROUP_LENGTHS = 4, 5, 6
 TABLE_BITS = 20
@@ -104,7 +105,7 @@ class Odds:
 
 
 def windows(rows: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """All overlapping windows of texts given as word rows: the words, their count, and the text.
+    """The overlapping windows of texts given as word rows: the words, their count, and the text.
 
     Windows start every STRIDE words until one reaches the text's end. Empty texts have an empty one.
     """
