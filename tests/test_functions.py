@@ -15,6 +15,7 @@ from waypoint.functions.geo import register_distance_function
     ("2024-05-10T04:13:31.1234567Z", dt.datetime(2024, 5, 10, 4, 13, 31, 123456)),
     ("2024-05-10T00:30:00-05:30", dt.datetime(2024, 5, 10, 6, 0)),
     ("2024-05-10T23:30:00-01:00", dt.datetime(2024, 5, 11, 0, 30)),
+    ("2024-05-10T10:00Z", dt.datetime(2024, 5, 10, 10)), ("2024-05-10T10:00:00Z\n", None), ("2024-05-10T10:00:00\n", None),
     ("n/a", None), ("", None), ("1715000000000", None), ("2024/05/07 10:00:00", None),
     ("2024-02-30T01:00:00Z", None), ("2024-05-07T25:61:00.000Z", None), (None, None),
 ])

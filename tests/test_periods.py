@@ -7,7 +7,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from waypoint.jobs import events, models
-from waypoint.operators.intervals import tag_with_interval
+from waypoint.operators.intervals import aligned_spans, tag_with_interval
 from waypoint.schemas import ENVELOPE, OPERATING_PERIODS
 
 FEED_SCHEMA = ("source_file string, event string, on string, at string, data "
@@ -83,3 +83,21 @@ def test_thousands_of_overlapping_periods_on_one_day(spark):
     assert found == {i: f"op_{max(0, i - 4000):04d}" if i <= 5999 else None for i in range(0, 8000, 7)}
     plan = tagged._jdf.queryExecution().executedPlan().toString()
     assert "NestedLoop" not in plan and "collect_list" not in plan
+
+
+def test_long_and_open_ended_periods_equal_a_plain_range_join(spark):
+    # Made-up periods from a second to all of time, some starting in one hour, with events at their bounds.
+    rows = [("all", "0001-01-01 00:00:00", "9999-12-31 23:59:59.999999"), ("open", "2024-03-01 10:00:00", "9999-12-31 00:00:00"),
+            ("century", "1920-05-05 05:05:05.000005", "2020-05-05 05:05:05.000005"), ("old", "1960-01-01 00:30:00", "1969-12-31 23:59:59.999999")]
+    rows += [(f"b{i:03d}", f"2024-03-01 10:{i % 60:02d}:00", f"2024-03-{1 + i % 28:02d} 11:{i % 60:02d}:00.5") for i in range(300)]
+    periods = spark.createDataFrame(rows, "operating_period_id string, s string, e string").selectExpr(
+        "operating_period_id", "cast(s as timestamp_ntz) started_at", "cast(e as timestamp_ntz) ended_at")
+    for chosen in (periods, periods.where("operating_period_id != 'all'")):
+        times = (chosen.selectExpr("explode(array(started_at, ended_at, started_at + interval '61' second, "
+                                   "cast('1969-12-31 23:59:59.999999' as timestamp_ntz), null)) event_at"))
+        want = {(r[0], r[1]) for r in times.join(chosen, F.expr("event_at between started_at and ended_at"), "left")
+                .groupBy("event_at").agg(F.min("operating_period_id")).collect()}
+        tagged = tag_with_interval(times, chosen)
+        assert tagged.count() == times.count()
+        assert {tuple(r) for r in tagged.collect()} == want
+    assert aligned_spans(periods.where("operating_period_id = 'open'"), "operating_period_id", "started_at", "ended_at").count() < 120

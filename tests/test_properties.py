@@ -11,7 +11,7 @@ from waypoint.sources.feeds import unusable_vehicle_rows, vehicle_rows
 def test_rows_are_kept_or_rejected_and_flags_are_unique(spark, odd_dir):
     feed = t.read_feed_table(spark, odd_dir, t.VEHICLE_FEED)
     rows = vehicle_rows(feed)
-    build = build_vehicle_events(rows, events.all_periods(spark, odd_dir), num_partitions=6)
+    build = build_vehicle_events(rows, events.all_periods(spark, odd_dir))
     fact = build.fact.cache()
     n_rows, n_fact, n_rejected = rows.count(), fact.count(), build.rejected.count()
     assert n_fact + n_rejected == n_rows

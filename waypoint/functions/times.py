@@ -14,20 +14,23 @@ from datetime import date, timedelta
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# date 'T' time, optional fraction of 1-9 digits, optional zone: Z or +HH:MM / -HH:MM.
-# Text without a zone is taken as UTC, the feed's stated clock.
-ISO_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:\d{2})?$"
-ZONE_SUFFIX = r"(Z|[+-]\d{2}:\d{2})$"
+# date 'T' time, optional seconds with an optional fraction of 1-9 digits, optional zone: Z or
+# +HH:MM / -HH:MM. Text without a zone is taken as UTC, the feed's stated clock. \z, unlike $, doesn't
+# match before a final line break.
+ISO_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?(Z|[+-]\d{2}:\d{2})?\z"
 
 
 def iso_to_utc(text: Column | str) -> Column:
     """Parse ISO-8601 text to TIMESTAMP_NTZ in UTC; NULL when it is not a valid date-time.
 
-    'Z' and numeric offsets are converted; fractions are kept to the microsecond and a
-    missing fraction is zero.
+    'Z' and numeric offsets are converted; fractions are kept to the microsecond and missing
+    seconds or fractions are zero.
     """
     text = F.col(text) if isinstance(text, str) else text
-    zoned = F.when(text.rlike(ZONE_SUFFIX), text).otherwise(F.concat(text, F.lit("Z")))
+    # The pattern fixes where the seconds and the zone's sign stand, so no second pattern is needed.
+    full = F.when(F.substring(text, 17, 1) == ":", text).otherwise(
+        F.concat(F.substring(text, 1, 16), F.lit(":00"), F.substring(text, 17, 6)))
+    zoned = F.when(text.endswith("Z") | F.substring(text, -6, 1).isin("+", "-"), full).otherwise(F.concat(full, F.lit("Z")))
     instant = zoned.try_cast("timestamp")
     epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
     return F.when(text.rlike(ISO_PATTERN),

@@ -9,7 +9,7 @@ from waypoint.functions.geo import great_circle
 from waypoint.functions.times import seconds_between
 from waypoint.jobs.events import all_periods, all_vehicle_rows
 from waypoint.jobs.models import batch_fact, vehicle_period_displacement
-from waypoint.operators.intervals import hour, hour_of, instant, valid_intervals
+from waypoint.operators.intervals import hour, hour_of, instant, intervals_holding, valid_intervals
 from waypoint.sources.feeds import EVENT_ORDER
 
 FASTEST_KMH = 200
@@ -47,12 +47,14 @@ def reporting_spans(updates: DataFrame, periods: DataFrame) -> DataFrame:
     For the hours that lie wholly in a period, each vehicle's first and last update of the hour are
     enough; only in the hours where a period starts or ends are single updates compared.
     """
-    hours = F.explode(F.sequence(hour_of(F.col("started_at")), hour_of(F.col("ended_at")), hour()))
-    parts = (valid_intervals(periods, "operating_period_id", "started_at", "ended_at")
-             .select("operating_period_id", "started_at", "ended_at", hours.alias("hour"))
-             .withColumn("whole", (F.col("started_at") <= F.col("hour")) & (F.col("hour") + hour() <= F.col("ended_at") + instant())))
     timed = updates.select("vehicle_id", "event_at", hour_of(F.col("event_at")).alias("hour"))
     hourly = timed.groupBy("vehicle_id", "hour").agg(F.min("event_at").alias("first"), F.max("event_at").alias("last"))
+    usable = valid_intervals(periods, "operating_period_id", "started_at", "ended_at").select("operating_period_id", "started_at", "ended_at")
+    # A period overlaps an hour if it holds the hour's first instant or starts within the hour.
+    hours = timed.select("hour").distinct()
+    begun = intervals_holding(hours, "hour", usable, "operating_period_id", "started_at", "ended_at").select("hour", F.col("id").alias("operating_period_id"))
+    parts = (begun.union(usable.select(hour_of(F.col("started_at")), "operating_period_id")).distinct().join(usable, "operating_period_id")
+             .withColumn("whole", (F.col("started_at") <= F.col("hour")) & (F.col("hour") + hour() <= F.col("ended_at") + instant())))
     inside = hourly.join(parts.where("whole"), "hour").select("operating_period_id", "vehicle_id", "first", "last")
     at_ends = (timed.join(parts.where("not whole"), "hour").where("event_at between started_at and ended_at")
                .select("operating_period_id", "vehicle_id", F.col("event_at").alias("first"), F.col("event_at").alias("last")))

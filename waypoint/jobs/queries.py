@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waypoint.functions.geo import register_distance_function
+from waypoint.functions.times import seconds_between
 from waypoint.jobs.events import all_vehicle_rows
 from waypoint.jobs.models import batch_fact
 from waypoint.sources import tables as t
@@ -82,7 +83,7 @@ def silent_vehicles(spark: SparkSession, tables_dir: str, end: str = SPAN_END, h
         F.max_by(F.struct("event", "organization_id", F.col("event_at").alias("registered_at")), state).alias("state"),
         F.max(F.when(event == "update", F.col("event_at"))).alias("last_update_at"))
     since = F.coalesce("last_update_at", "registered_at")
-    silent = (F.unix_micros(until.cast("timestamp")) - F.unix_micros(since.cast("timestamp"))) / 3.6e9
+    silent = seconds_between(since, until) / 3600
     return (found.where("state.event = 'register'")
             .select("vehicle_id", "state.organization_id", "state.registered_at", "last_update_at")
             .withColumn("silent_hours", silent).where(F.col("silent_hours") > hours))

@@ -39,13 +39,13 @@ def vehicle_rows(feed: DataFrame, json_files_only: bool = False,
     rows = feed.where(F.col("on") == "vehicle")
     if json_files_only:
         rows = rows.where(is_json_file("source_file"))
-    rows = rows.select(
-        F.col("data.id").alias("vehicle_id"), "event",
-        iso_to_utc("at").alias("event_at"), "organization_id",
+    # Generated, not projected, so that the filter on it doesn't parse each text again.
+    timed = F.inline(F.array(F.struct(iso_to_utc("at").alias("event_at"))))
+    rows = rows.where(F.col("data.id").isNotNull()).select("*", timed).where(F.col("event_at").isNotNull()).select(
+        F.col("data.id").alias("vehicle_id"), "event", "event_at", "organization_id",
         nan_to_null("data.location.lat").alias("latitude"),
         nan_to_null("data.location.lng").alias("longitude"),
-        "source_file", FILE_COL, ROW_COL,
-    ).where(F.col("vehicle_id").isNotNull() & F.col("event_at").isNotNull())
+        "source_file", FILE_COL, ROW_COL)
     return within_dates(rows, F.to_date("event_at"), lo, hi)
 
 

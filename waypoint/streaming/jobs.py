@@ -71,19 +71,22 @@ def stream_land_raw_events(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stream_period_tagging(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Tag streaming vehicle events with their operating period (periods held
-    fixed); the result equals the batch tagging whatever the arrival order."""
+    fixed); the result equals the batch tagging whatever the arrival order.
+
+    Each micro-batch is tagged as a whole and writes its own partition, which a replay replaces."""
     work = new_work_dir(spark, "stream-tagging")
     periods = all_periods(spark, tables_dir).cache()
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        (tag_with_interval(batch, periods).select("vehicle_id", "event", "event_at", "operating_period_id")
+         .write.mode("overwrite").parquet(f"{work}/out/batch_id={batch_id}"))
+
     for _ in range(2):
         events = vehicle_rows(read_table_stream(spark, tables_dir, t.VEHICLE_FEED))
-        tagged = tag_with_interval(events, periods).select(
-            "vehicle_id", "event", "event_at", "operating_period_id")
-        query = (tagged.writeStream.format("parquet")
-                 .option("checkpointLocation", f"{work}/checkpoint")
-                 .trigger(availableNow=True).start(f"{work}/out"))
-        _run(query)
+        _run(events.writeStream.foreachBatch(write).option("checkpointLocation", f"{work}/checkpoint")
+             .trigger(availableNow=True).start())
     periods.unpersist()
-    return spark.read.parquet(f"{work}/out")
+    return spark.read.parquet(f"{work}/out").drop("batch_id")
 
 
 def quality_counts(feed: DataFrame) -> DataFrame:
@@ -143,15 +146,14 @@ def stream_vehicle_period_stats(spark: SparkSession, tables_dir: str) -> DataFra
                         F.col("latitude").alias("lat"), F.col("longitude").alias("lng"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        (endpoints(batch).withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
+        updates = (tag_with_interval(batch, periods).where(F.col("operating_period_id").isNotNull())
+                   .select("vehicle_id", "operating_period_id", *[position.alias(end) for end in ENDS]))
+        (endpoints(updates).withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id")
          .parquet(f"{work}/updates"))
 
     events = vehicle_rows(read_table_stream(spark, tables_dir, t.VEHICLE_FEED), json_files_only=True)
-    updates = (tag_with_interval(events, periods)
-               .where((F.col("event") == "update") & F.col("operating_period_id").isNotNull())
-               .select("vehicle_id", "operating_period_id", *[position.alias(end) for end in ENDS]))
-    query = (updates.writeStream.foreachBatch(write).option("checkpointLocation", f"{work}/checkpoint")
+    query = (events.where(F.col("event") == "update").writeStream.foreachBatch(write).option("checkpointLocation", f"{work}/checkpoint")
              .trigger(availableNow=True).start())
     _run(query)
     periods.unpersist()
