@@ -63,9 +63,9 @@ def test_window_without_input_is_no_error(spark):
 def test_failed_fact_replacement_keeps_the_old_rows(spark, sf001):
     warehouse = Warehouse(spark, new_work_dir(spark, "failed"))
     stored = spark.read.parquet(f"{sf001}/fact_vehicle_events.parquet")
-    warehouse.overwrite_fact(stored)
+    warehouse.replace(FACT, stored)
     with pytest.raises(Exception, match="made to fail"):
-        warehouse.overwrite_fact(stored.withColumn("rank", F.raise_error(F.lit("made to fail")).cast("int")))
+        warehouse.replace(FACT, stored.withColumn("rank", F.raise_error(F.lit("made to fail")).cast("int")))
     assert Warehouse(spark, warehouse.root).read(FACT).count() == stored.count()
 
 

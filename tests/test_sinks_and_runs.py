@@ -6,7 +6,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from waypoint.jobs.loads import loaded_event_lines
+from waypoint.jobs.loads import loaded_event_lines, recovered_warehouse, seeded_warehouse
 from waypoint.operators.merge import classify_changes, upsert
 from waypoint.plans.runs import InvalidRun, RunRequest, Window, resolve_window, run_pipeline
 from waypoint.session import new_work_dir
@@ -45,10 +45,38 @@ def test_versioned_replace_and_snapshot(spark):
     assert wh.read_snapshot(VEHICLE_DIM, "2024-05-19").count() == 3
 
 
+def test_snapshot_without_rows_replaces_the_earlier_one(spark, sf001):
+    wh = Warehouse(spark, new_work_dir(spark, "test-empty-snapshot"))
+    fact = t.read_table(spark, sf001, t.FACT)
+    for rows in (fact, fact.limit(0)):
+        wh.snapshot(FACT, rows, "2024-05-20")
+        folder = wh.write(FACT, rows)
+        wh.snapshot_fact(folder, "2024-05-21")
+    assert wh.read_snapshot(FACT, "2024-05-20").count() == wh.read_snapshot(FACT, "2024-05-21").count() == 0
+    assert wh.read_snapshot(FACT, "2024-05-22").count() == 0
+
+
+def test_upsert_leaves_the_files_of_untouched_parts(spark, sf01):
+    wh = Warehouse(spark, new_work_dir(spark, "test-upsert"))
+    stored = t.read_table(spark, sf01, t.VEHICLES)
+    wh.adopt(VEHICLE_DIM, t.table_path(sf01, t.VEHICLES))
+    batch = stored.orderBy("vehicle_id").limit(5).withColumn("organization_id", F.lit("org-new"))
+    for expected in (batch, batch.where("false")):
+        wh.upsert(VEHICLE_DIM, expected)
+        assert wh.read(VEHICLE_DIM).count() == stored.count()
+        assert wh.read(VEHICLE_DIM).where("organization_id = 'org-new'").count() == 5
+    wh.replace(VEHICLE_DIM, stored)
+    before = set(wh.read(VEHICLE_DIM).inputFiles())
+    wh.upsert(VEHICLE_DIM, batch.limit(1))
+    after = set(wh.read(VEHICLE_DIM).inputFiles())
+    assert len(before - after) == 1 and len(after - before) == 1
+    assert Warehouse(spark, wh.root).read(VEHICLE_DIM).where("organization_id = 'org-new'").count() == 1
+
+
 def test_partition_replace_touches_only_batch_dates(spark, sf001):
     wh = Warehouse(spark, new_work_dir(spark, "test-fact"))
     stored = t.read_table(spark, sf001, t.FACT)
-    wh.load_initial(FACT, stored)
+    wh.adopt(FACT, t.table_path(sf001, t.FACT))
     before = {r.event_date: r["count"] for r in stored.groupBy("event_date").count().collect()}
     days = sorted(before)
     batch = stored.where(F.col("event_date") == days[0]).limit(2)
@@ -116,6 +144,19 @@ def test_reload_twice_and_resume(spark, sf001):
     assert tables(resumed) == snapshot_once
 
 
+def test_days_left_out_by_a_failed_fact_write_are_made_good(spark, sf001):
+    feeds = [t.read_feed_table(spark, sf001, name) for name in (t.VEHICLE_FEED, t.PERIOD_FEED)]
+    undisturbed = seeded_warehouse(spark, sf001, "undisturbed")
+    for day in ("2024-05-19", "2024-05-20"):
+        run_pipeline(undisturbed, *feeds, RunRequest("incremental", day), RUN_TS)
+    recovered = recovered_warehouse(spark, sf001, "2024-05-19", "2024-05-20")
+    for name in (PERIODS, FACT, VEHICLE_DIM, MART):
+        found, wanted = ([tuple(r) for r in wh.read(name).collect()] for wh in (recovered, undisturbed))
+        assert sorted(found, key=repr) == sorted(wanted, key=repr)
+    assert len({r[0] for r in recovered.read(FACT).select("event_date").collect()}) > 8
+    assert recovered.unfinished_runs() == []
+
+
 def test_event_lines_load_periods_of_all_dates(spark, odd_dir):
     wh = loaded_event_lines(spark, odd_dir)
     announced = {r[0] for r in t.read_feed_table(spark, odd_dir, t.PERIOD_FEED).select("data.id").collect()} - {None}

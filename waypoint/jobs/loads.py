@@ -1,7 +1,7 @@
 """Load jobs: table builds, merges, partition replacement, snapshots and whole runs.
 
-Each job makes a fresh warehouse folder under the session's shared folder, seeds it with
-the stored tables it writes to (copied from `tables_dir`, which stays untouched), performs
+Each job makes a fresh warehouse folder under the session's shared folder, lets its tables begin
+with the stored ones (read where they lie in `tables_dir`, which stays untouched), performs
 its writes, and returns what it reads back from the warehouse.
 """
 
@@ -14,17 +14,16 @@ from pyspark.sql import functions as F
 
 from waypoint.jobs.ingest import landed_line_events
 from waypoint.jobs.models import batch_fact, vehicle_period_displacement, vehicles_from_batch
-from waypoint.operators.merge import upsert
 from waypoint.plans.fact import build_vehicle_events
 from waypoint.plans.mart import vehicle_period_stats
 from waypoint.plans.periods import build_operating_periods as merge_periods
 from waypoint.plans.periods import non_create_events, period_batch
-from waypoint.plans.runs import (RunRequest, RunStopped, Window, load_periods, resolve_window, resolve_windows,
+from waypoint.plans.runs import (RunRequest, RunStopped, Window, load_keyed, load_periods, resolve_window, resolve_windows,
                                  run_pipeline)
 from waypoint.plans.vehicles import vehicles_from_fact
-from waypoint.schemas import KEYS, OPERATING_PERIODS, VEHICLE_EVENTS, VEHICLE_OP_STATS, VEHICLES, columns
+from waypoint.schemas import OPERATING_PERIODS, VEHICLE_EVENTS, VEHICLE_OP_STATS, VEHICLES, columns
 from waypoint.session import new_work_dir
-from waypoint.sinks.warehouse import FACT, MART, PERIODS, VEHICLE_DIM, Warehouse, audit
+from waypoint.sinks.warehouse import FACT, MART, PERIODS, TABLES, VEHICLE_DIM, Warehouse, audit
 from waypoint.sources import tables as t
 from waypoint.functions.names import is_json_file
 from waypoint.functions.times import utc_date
@@ -39,12 +38,10 @@ STORED = {PERIODS: t.PERIODS, FACT: t.FACT, VEHICLE_DIM: t.VEHICLES, MART: t.MAR
 
 
 def seeded_warehouse(spark: SparkSession, tables_dir: str, label: str,
-                     tables: tuple[str, ...] = (PERIODS, FACT, VEHICLE_DIM, MART)) -> Warehouse:
-    """A new warehouse holding copies of the stored tables named in `tables`."""
+                     tables: tuple[str, ...] = TABLES) -> Warehouse:
+    """A new warehouse whose `tables` begin with the stored ones; no row is copied."""
     wh = Warehouse(spark, new_work_dir(spark, label))
-    for table in tables:
-        wh.load_initial(table, t.read_table(spark, tables_dir, STORED[table]))
-    wh.setup()
+    wh.commit([(table, None, t.table_path(tables_dir, STORED[table]) if table in tables else None) for table in TABLES])
     return wh
 
 
@@ -96,8 +93,7 @@ def full_replace_vehicles(spark: SparkSession, tables_dir: str) -> DataFrame:
 def keyed_upsert_vehicles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge the feed's vehicles into the stored dimension by vehicle_id."""
     wh = seeded_warehouse(spark, tables_dir, "vehicle-upsert", (VEHICLE_DIM,))
-    batch = audit(vehicles_from_batch(spark, tables_dir), RUN_TS)
-    wh.replace(VEHICLE_DIM, upsert(wh.read(VEHICLE_DIM), batch, KEYS["vehicles"]))
+    wh.upsert(VEHICLE_DIM, _stage(wh, audit(vehicles_from_batch(spark, tables_dir), RUN_TS), "vehicles"))
     return wh.read(VEHICLE_DIM).select(*columns(VEHICLES))
 
 
@@ -108,16 +104,14 @@ def partition_replace_fact(spark: SparkSession, tables_dir: str) -> DataFrame:
     feed = t.read_feed_table(spark, tables_dir, t.VEHICLE_FEED)
     usable = vehicle_rows(feed, json_files_only=True)
     dates = [r["d"] for r in usable.select(F.to_date("event_at").alias("d")).distinct().collect()]
-    batch = _stage(wh, audit(batch_fact(spark, tables_dir), RUN_TS), "fact")
-    wh.replace_fact_dates(batch, dates)
+    wh.replace_fact_dates(audit(batch_fact(spark, tables_dir), RUN_TS), dates)
     return wh.read(FACT).select(*columns(VEHICLE_EVENTS))
 
 
 def mart_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge the feed's vehicle-period distances into the stored mart on its composite key."""
     wh = seeded_warehouse(spark, tables_dir, "mart-upsert", (MART,))
-    batch = audit(vehicle_period_displacement(spark, tables_dir), RUN_TS)
-    wh.replace(MART, upsert(wh.read(MART), batch, KEYS["vehicles_op_stats"]))
+    wh.upsert(MART, _stage(wh, audit(vehicle_period_displacement(spark, tables_dir), RUN_TS), "mart"))
     return wh.read(MART).select(*columns(VEHICLE_OP_STATS))
 
 
@@ -128,9 +122,7 @@ def build_operating_periods(spark: SparkSession, tables_dir: str, lo: str | None
     wh = seeded_warehouse(spark, tables_dir, "periods", (PERIODS,))
     feed = t.read_feed_table(spark, tables_dir, t.PERIOD_FEED)
     non_create_events(feed).count()
-    batch = audit(period_batch(feed, lo, hi), RUN_TS)
-    wh.replace(PERIODS, upsert(wh.read(PERIODS), batch, KEYS["operating_periods"]))
-    wh.snapshot(PERIODS, batch, run_date)
+    load_keyed(wh, PERIODS, audit(period_batch(feed, lo, hi), RUN_TS), run_date, replace=False)
     return wh.read(PERIODS).select(*columns(OPERATING_PERIODS))
 
 
@@ -144,13 +136,13 @@ def build_vehicle_events_fact(spark: SparkSession, tables_dir: str, lo: str | No
     periods = merge_periods(pfeed, wh.read(PERIODS), lo, hi)
     rows = vehicle_rows(vfeed, json_files_only=True, lo=lo, hi=hi)
     build = build_vehicle_events(rows, periods)
-    fact = _stage(wh, audit(build.fact, RUN_TS), "fact")
+    folder = wh.write(FACT, audit(build.fact, RUN_TS))
     unusable = unusable_vehicle_rows(vfeed.where(is_json_file("source_file")))
     _stage(wh, build.rejected.unionByName(unusable.drop("at"), allowMissingColumns=True), "rejected")
     dates = [r["d"] for r in rows.select(F.to_date("event_at").alias("d")).distinct().collect()]
-    wh.replace_fact_dates(fact, dates)
-    wh.snapshot(FACT, fact, run_date)
-    return fact.select(*columns(VEHICLE_EVENTS))
+    wh.put_fact_dates(folder, dates)
+    wh.snapshot_fact(folder, run_date)
+    return wh.read_snapshot(FACT, run_date).select(*columns(VEHICLE_EVENTS))
 
 
 def build_vehicles_dimension(spark: SparkSession, tables_dir: str, lo: str | None = None,
@@ -158,9 +150,7 @@ def build_vehicles_dimension(spark: SparkSession, tables_dir: str, lo: str | Non
     """Vehicles from the stored fact rows of [lo, hi], upserted into the stored dimension."""
     wh = seeded_warehouse(spark, tables_dir, "vehicles", (VEHICLE_DIM,))
     fact = within_dates(t.read_table(spark, tables_dir, t.FACT), F.col("event_date"), lo, hi)
-    batch = audit(vehicles_from_fact(fact), RUN_TS)
-    wh.replace(VEHICLE_DIM, upsert(wh.read(VEHICLE_DIM), batch, KEYS["vehicles"]))
-    wh.snapshot(VEHICLE_DIM, batch, run_date)
+    load_keyed(wh, VEHICLE_DIM, audit(vehicles_from_fact(fact), RUN_TS), run_date, replace=False)
     return wh.read(VEHICLE_DIM).select(*columns(VEHICLES))
 
 
@@ -170,8 +160,7 @@ def build_vehicle_period_stats(spark: SparkSession, tables_dir: str, lo: str | N
     stored mart on (vehicle_id, operating_period_id)."""
     wh = seeded_warehouse(spark, tables_dir, "mart", (MART,))
     fact = within_dates(t.read_table(spark, tables_dir, t.FACT), F.col("event_date"), lo, hi)
-    batch = audit(vehicle_period_stats(fact), RUN_TS)
-    wh.replace(MART, upsert(wh.read(MART), batch, KEYS["vehicles_op_stats"]))
+    wh.upsert(MART, _stage(wh, audit(vehicle_period_stats(fact), RUN_TS), "mart"))
     return wh.read(MART).select(*columns(VEHICLE_OP_STATS))
 
 
@@ -267,14 +256,13 @@ def process_run_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     checked = resolve_windows(asked, F.lit(None).cast("date")).select("run_id", "valid")
     queue = asked.join(checked, "run_id").orderBy("requested_at", "run_id").collect()
     days = {r["day"] for feed in feeds for r in feed.select(utc_date("at").alias("day")).distinct().collect()} - {None}
-    tables = (PERIODS, FACT, VEHICLE_DIM, MART)
-    sizes, report = [wh.read(table).count() for table in tables], []
+    sizes, report = [wh.read(table).count() for table in TABLES], []
     for position, r in enumerate(queue, 1):
         status, window = "invalid", Window(None, None)
         if r["valid"] and r["drop_tables"] is not None:
             if r["drop_tables"]:
                 wh.setup(drop=True)
-                sizes = [0] * len(tables)
+                sizes = [0] * len(TABLES)
             request = RunRequest(r["pipeline_mode"], r["run_date"], r["reload_from"], r["reload_to"])
             window = resolve_window(request, wh.high_water_mark())
             if window.empty:
@@ -284,7 +272,7 @@ def process_run_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
             else:
                 status = "done"
                 run_pipeline(wh, *feeds, request, RUN_TS, window=window)
-                sizes = [wh.read(table).count() for table in tables]
+                sizes = [wh.read(table).count() for table in TABLES]
         report.append((r["run_id"], position, status, window.lo, window.hi, *sizes))
     return spark.createDataFrame(report, "run_id bigint, position bigint, status string, window_from date, window_to date, "
                                          "periods bigint, fact_rows bigint, vehicles bigint, mart_rows bigint")
@@ -305,6 +293,35 @@ def resume_after_stop(spark: SparkSession, tables_dir: str, reload_from: str = S
     return wh.read(MART).select(*columns(VEHICLE_OP_STATS))
 
 
+class DiesInFactWrite(Warehouse):
+    """A warehouse whose fact write puts only the latest day in place before it fails."""
+
+    def put_fact_dates(self, folder: str, dates: list) -> None:
+        super().put_fact_dates(folder, dates[-1:])
+        raise RunStopped("fact_write")
+
+
+def recover_incremental_run(spark: SparkSession, tables_dir: str,
+                            run_dates: tuple[str, str] = ("2024-05-19", "2024-05-20")) -> DataFrame:
+    """Two incremental runs, of which the first dies while it writes the fact's days; the second makes
+    good the days left out before it loads its own. Returns the stored fact by day afterwards."""
+    return recovered_warehouse(spark, tables_dir, *run_dates).read(FACT).groupBy("event_date").agg(
+        F.count(F.lit(1)).alias("rows"), F.countDistinct("vehicle_id").alias("vehicles"),
+        F.count("operating_period_id").alias("in_period"))
+
+
+def recovered_warehouse(spark: SparkSession, tables_dir: str, first: str, second: str) -> Warehouse:
+    """The warehouse after `recover_incremental_run`."""
+    root, feeds = seeded_warehouse(spark, tables_dir, "recovery").root, _feeds(spark, tables_dir)
+    try:
+        run_pipeline(DiesInFactWrite(spark, root), *feeds, RunRequest("incremental", first), RUN_TS)
+    except RunStopped:
+        pass
+    wh = Warehouse(spark, root)
+    run_pipeline(wh, *feeds, RunRequest("incremental", second), RUN_TS)
+    return wh
+
+
 def setup_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Apply each requested run's table setup in request order: create missing tables, or
     drop and recreate them when the request asks; reports each action and the rows each
@@ -319,7 +336,7 @@ def setup_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
             out.append((r["run_id"], table, action))
     report = spark.createDataFrame(out, "run_id bigint, table_name string, action string")
     sizes = spark.createDataFrame(
-        [(table, wh.read(table).count()) for table in (PERIODS, FACT, VEHICLE_DIM, MART)],
+        [(table, wh.read(table).count()) for table in TABLES],
         "table_name string, rows_at_end bigint")
     return report.join(F.broadcast(sizes), "table_name").select(
         "run_id", "table_name", "action", "rows_at_end")

@@ -1,10 +1,11 @@
 """End-to-end loads: reload a window, load incrementally, or rebuild everything.
 
 A run lands the raw layer, upserts the operating periods, builds the fact rows of its
-window, derives vehicles and the distance mart from those new rows, and writes the fact
-partitions last. The high-water mark comes from the fact, so a run that stops early leaves
-the mark where it was and the next run redoes the whole window; every write is idempotent
-(keyed replace or partition replace), so a rerun ends with the same tables.
+window, derives vehicles and the distance mart from those new rows, and puts the fact's days
+in place last. Every run is logged when it begins and when it ends. An incremental run first
+redoes the windows of runs that stopped part way, each by itself, and only then takes its own
+window from the fact's latest date. Every write is idempotent (keyed replace or partition
+replace), so a rerun ends with the same tables.
 """
 
 from __future__ import annotations
@@ -20,12 +21,11 @@ from pyspark.sql import functions as F
 
 from waypoint.functions.names import file_date
 from waypoint.functions.times import may_fall_within, text_within, utc_date
-from waypoint.operators.merge import upsert
 from waypoint.plans.fact import build_vehicle_events
 from waypoint.plans.mart import vehicle_period_stats
 from waypoint.plans.periods import non_create_events, period_batch
 from waypoint.plans.vehicles import vehicles_from_fact
-from waypoint.schemas import KEYS
+from waypoint.schemas import AUDIT_COLUMN
 from waypoint.sinks.warehouse import FACT, MART, PERIODS, VEHICLE_DIM, Warehouse, audit
 from waypoint.sources.feeds import FILE_COL, ROW_COL, unusable_vehicle_rows, vehicle_rows
 from waypoint.sources.raw import strict_date
@@ -162,15 +162,21 @@ def load_periods(warehouse: Warehouse, events: DataFrame, run_date: str, run_ts:
                  replace: bool = False) -> int:
     """Upsert the periods of all `events` into the dimension, or make them its whole content,
     and snapshot them; returns how many period events are not of kind 'create'."""
-    staged = warehouse.path("_staging", uuid.uuid4().hex[:12], "periods")
-    period_batch(events).write.mode("errorifexists").parquet(staged)
-    batch = audit(warehouse.spark.read.parquet(staged), run_ts)
-    warehouse.replace(PERIODS, batch if replace else upsert(warehouse.read(PERIODS), batch,
-                                                            KEYS["operating_periods"]))
-    warehouse.snapshot(PERIODS, batch, run_date)
+    load_keyed(warehouse, PERIODS, audit(period_batch(events), run_ts), run_date, replace)
     return non_create_events(events).count()
 
 
+def load_keyed(warehouse: Warehouse, table: str, batch: DataFrame, run_date: str, replace: bool) -> DataFrame:
+    """Store a batch as the table's snapshot of the run date and load it from there: as the whole
+    table, which then refers to the same files, or by key."""
+    stored = warehouse.snapshot(table, batch, run_date)
+    if replace:
+        warehouse.adopt(table, warehouse.snapshot_folder(table, run_date))
+    else:
+        warehouse.upsert(table, stored)
+    return stored
+
+
 def run_pipeline(warehouse: Warehouse, vehicle_feed: DataFrame, period_feed: DataFrame,
                  request: RunRequest, run_ts: datetime | None = None,
                  stop_after: str | None = None, window: Window | None = None,
@@ -202,9 +208,15 @@ def run_pipeline(warehouse: Warehouse, vehicle_feed: DataFrame, period_feed: Dat
     warehouse.setup(drop=request.drop_tables)
     done("setup")
 
+    if request.mode == "incremental" and window is None:
+        # Days that a stopped run left out may lie before the mark, so its window comes first, by itself.
+        for mode, run_date, lo, hi in warehouse.unfinished_runs():
+            run_pipeline(warehouse, vehicle_feed, period_feed, RunRequest(mode, run_date, *Window(lo, hi).text()),
+                         run_ts, window=Window(lo, hi, unbounded=mode == "full_refresh"))
     window = window or resolve_window(request, warehouse.high_water_mark())
     if window.empty:
         return RunResult(window)
+    warehouse.log_run(run_id, False, request.mode, request.run_date, window.lo, window.hi)
     full = request.mode == "full_refresh"
 
     # Land the raw layer for the window, then read it back pruned to the window.
@@ -214,7 +226,6 @@ def run_pipeline(warehouse: Warehouse, vehicle_feed: DataFrame, period_feed: Dat
     done("land")
     raw = _in_window(warehouse.read_raw(), window)
 
-    staging = warehouse.path("_staging", run_id)
     # Operating periods: the batch's latest event per id, upserted (replaced on refresh).
     warnings = {}
     if not periods_loaded:
@@ -222,40 +233,30 @@ def run_pipeline(warehouse: Warehouse, vehicle_feed: DataFrame, period_feed: Dat
         warnings["non_create_period_events"] = load_periods(warehouse, dated, request.run_date, run_ts, full)
     done("periods")
 
-    # Fact rows of the window, staged once as a written table; later steps read that.
+    # Fact rows of the window, written once: later steps, the table and its snapshot read these files.
     build = build_vehicle_events(vehicle_rows(raw, json_files_only=True),
                                  warehouse.read(PERIODS))
-    audit(build.fact, run_ts).write.mode("errorifexists").parquet(f"{staging}/fact")
+    folder = warehouse.write(FACT, audit(build.fact, run_ts))
     rejected = unusable_vehicle_rows(raw.where(F.col("source_file").endswith(".json"))).select(
         "source_file", "vehicle_id", "event", F.lit(None).cast("timestamp_ntz").alias("event_at"),
         "reason").unionByName(build.rejected)
-    rejected.write.mode("errorifexists").parquet(f"{staging}/rejected")
-    fact = spark.read.parquet(f"{staging}/fact")
+    rejected_path = warehouse.path("rejected", f"run_id={run_id}")
+    rejected.write.mode("errorifexists").parquet(rejected_path)
+    fact = warehouse.read_folders(FACT, [folder])
     done("fact_build")
 
-    vehicles_from_fact(fact).write.mode("errorifexists").parquet(f"{staging}/vehicles")
-    vehicles_batch = audit(spark.read.parquet(f"{staging}/vehicles"), run_ts)
-    vehicles = vehicles_batch if full else upsert(warehouse.read(VEHICLE_DIM), vehicles_batch,
-                                                  KEYS["vehicles"])
-    warehouse.replace(VEHICLE_DIM, vehicles)
-    warehouse.snapshot(VEHICLE_DIM, vehicles_batch, request.run_date)
+    load_keyed(warehouse, VEHICLE_DIM, audit(vehicles_from_fact(fact), run_ts), request.run_date, full)
     done("vehicles")
 
-    mart_batch = vehicle_period_stats(fact)
-    mart_batch.write.mode("errorifexists").parquet(f"{staging}/mart")
-    mart_batch = spark.read.parquet(f"{staging}/mart")
-    mart_rows = audit(mart_batch, run_ts)
-    mart = mart_rows if full else upsert(warehouse.read(MART), mart_rows,
-                                         KEYS["vehicles_op_stats"])
-    warehouse.replace(MART, mart)
-    warehouse.snapshot(MART, mart_rows, request.run_date)
+    mart_rows = load_keyed(warehouse, MART, audit(vehicle_period_stats(fact), run_ts), request.run_date, full)
     done("mart")
 
     # The fact goes last: only now does the high-water mark move.
     if full:
-        warehouse.overwrite_fact(fact)
+        warehouse.put(FACT, folder)
     else:
-        warehouse.replace_fact_dates(fact, window.days())
-    warehouse.snapshot(FACT, fact, request.run_date)
+        warehouse.put_fact_dates(folder, window.days())
+    warehouse.snapshot_fact(folder, request.run_date)
+    warehouse.log_run(run_id, True, request.mode, request.run_date, window.lo, window.hi)
     done("fact_write")
-    return RunResult(window, mart_batch, spark.read.parquet(f"{staging}/rejected"), warnings)
+    return RunResult(window, mart_rows.drop(AUDIT_COLUMN), spark.read.parquet(rejected_path), warnings)

@@ -3,42 +3,45 @@
 Layout under one root folder (any Hadoop path: local, HDFS, object store):
 
 * `raw/` - landed events, partitioned by `event_date` then `source_date`.
-* `vehicles_events/` - the fact, a version folder partitioned by `event_date`; a load replaces only
-  the dates it covers (dynamic partition overwrite), so history is never rewritten.
-* `operating_periods/`, `vehicles/`, `vehicles_op_stats/` - keyed tables. Each write
-  computes the complete new content, writes it as a new version folder, and only then
-  appends one row to `_commits`; readers take the latest committed version. A stopped run
-  therefore leaves the previous version in place, and a table never reads and overwrites
-  the same files in one job. Old versions are kept; removing them is a retention task
-  for the operator.
-* `snapshots/<table>/run_date=<d>/` - the rows a run produced, replaced per run date.
+* `vehicles_events/`, `operating_periods/`, `vehicles/`, `vehicles_op_stats/` - the modelled tables.
+  Each is cut into parts: the fact by `event_date`, the others by a hash of their key. A write makes a
+  new `v=<version>` folder with just the parts it changes.
+* `_commits/` - which folder holds each part. A write appends one file here when all its rows are
+  stored; only then do readers see it. A stopped write therefore changes nothing, a table is never
+  read and overwritten in one job, and parts that a write doesn't touch keep their files.
+* `snapshots/<table>/run_date=<d>/` - the rows a run produced; the latest of a run date counts.
+* `_runs/` - runs begun and finished, so that a later run can make good what a stopped one left.
 * `quarantine/` - raw lines that could not be parsed, with the reason.
 
+A table may start from files stored elsewhere (`adopt`), which stay as they are. Old versions are
+kept; removing them is a retention task for the operator. One writer at a time per root is assumed.
+
 Partitioned writes carry a `rebalance` hint: adaptive execution then sizes the output
 partitions (coalescing small ones, splitting a hot date across tasks), so a date directory
 gets a few well-sized files instead of one file per task, and no task holds a whole day.
-
-One writer at a time per root is assumed.
 """
 
 from __future__ import annotations
 
 import time
 import uuid
-from datetime import datetime, timezone
+from dataclasses import dataclass, field
+from datetime import date, datetime
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from waypoint.schemas import (AUDIT_COLUMN, OPERATING_PERIODS, RAW_EVENTS, VEHICLE_EVENTS, VEHICLE_OP_STATS,
+from waypoint.operators.merge import upsert as merge
+from waypoint.schemas import (AUDIT_COLUMN, KEYS, OPERATING_PERIODS, RAW_EVENTS, VEHICLE_EVENTS, VEHICLE_OP_STATS,
                               VEHICLES)
 
 PERIODS = "operating_periods"
 FACT = "vehicles_events"
 VEHICLE_DIM = "vehicles"
 MART = "vehicles_op_stats"
+TABLES = (PERIODS, FACT, VEHICLE_DIM, MART)
 
 SCHEMAS = {
     PERIODS: OPERATING_PERIODS,
@@ -47,104 +50,171 @@ SCHEMAS = {
     MART: VEHICLE_OP_STATS,
 }
 
-COMMITS_SCHEMA = T.StructType([
-    T.StructField("table_name", T.StringType()),
-    T.StructField("version", T.StringType()),
-    T.StructField("committed_at", T.TimestampNTZType()),
-])
+# Parts of the keyed tables. The number is fixed, as stored rows are found by it; parts hold many files.
+KEY_PARTS = {PERIODS: 1, VEHICLE_DIM: 16, MART: 16}
+
+COMMITS = "version string, table_name string, part string, folder string"
+RUNS = "logged string, run_id string, finished boolean, mode string, run_date string, window_from date, window_to date"
 
 
 def with_audit(schema: T.StructType) -> T.StructType:
     return T.StructType(schema.fields + [T.StructField(AUDIT_COLUMN, T.TimestampNTZType())])
 
 
+def part_column(table: str) -> str:
+    return "event_date" if table == FACT else "part"
+
+
+def part_of(table: str) -> Column:
+    """The part that a row belongs to."""
+    return F.col("event_date") if table == FACT else F.pmod(F.xxhash64(*KEYS[table]), F.lit(KEY_PARTS[table])).cast("int")
+
+
+def part_value(table: str, part: str):
+    return date.fromisoformat(part) if table == FACT else int(part)
+
+
+@dataclass
+class Stored:
+    """Where a table's rows lie: `base` for all parts that `folders` doesn't name. A part without
+    rows has no folder."""
+
+    base: str | None = None
+    folders: dict[str, str | None] = field(default_factory=dict)
+
+
 class Warehouse:
     """Read and write the modelled tables under `root`."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self._versions: dict[str, str] | None = None
+        self._log: list[tuple] | None = None
 
-    # ---- paths -------------------------------------------------------------------------
     def path(self, *parts: str) -> str:
         return "/".join([self.root, *parts])
 
-    # ---- keyed tables ------------------------------------------------------------------
-    def _commits(self) -> DataFrame:
+    def _read_log(self, name: str, schema: str) -> list[tuple]:
         try:
-            return self.spark.read.schema(COMMITS_SCHEMA).parquet(self.path("_commits"))
+            return sorted((tuple(r) for r in self.spark.read.schema(schema).parquet(self.path(name)).collect()),
+                          key=lambda r: r[0])
         except AnalysisException:
-            return self.spark.createDataFrame([], COMMITS_SCHEMA)
+            return []
+
+    def _append(self, name: str, rows: list[tuple], schema: str) -> None:
+        self.spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(self.path(name))
+
+    # ---- commits -----------------------------------------------------------------------
+    def commits(self) -> list[tuple]:
+        """The commit log, one row per changed part. It is read once per Warehouse object, which is
+        the single writer, and kept current by `commit`."""
+        if self._log is None:
+            self._log = self._read_log("_commits", COMMITS)
+        return self._log
+
+    def commit(self, changes: list[tuple[str, str | None, str | None]]) -> str:
+        """Make (table, part, folder) changes current at once; part None stands for the whole table."""
+        log, version = self.commits(), f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+        rows = [(version, *change) for change in changes]
+        self._append("_commits", rows, COMMITS)
+        log += rows
+        return version
 
-    def current_version(self, table: str) -> str | None:
-        """Latest committed version; the commit log is read once per Warehouse object,
-        which is the single writer, and kept current by `replace`."""
-        if self._versions is None:
-            latest = self._commits().groupBy("table_name").agg(F.max("version").alias("v"))
-            self._versions = {r["table_name"]: r["v"] for r in latest.collect()}
-        return self._versions.get(table)
+    def stored(self, table: str, until: str | None = None) -> Stored | None:
+        """Where the table's current rows lie, or those of an earlier version; None if it isn't there."""
+        found = None
+        for version, name, part, folder in self.commits():
+            if name != table or (until is not None and version > until):
+                continue
+            if part is None:
+                found = Stored(folder)
+            else:
+                found.folders[part] = folder
+                if len(found.folders) == KEY_PARTS.get(table):
+                    found.base = None
+        return found
 
     def exists(self, table: str) -> bool:
-        return self.current_version(table) is not None
+        return self.stored(table) is not None
 
-    def read(self, table: str) -> DataFrame:
-        """The table's current rows (empty with the declared schema if never written)."""
+    # ---- reading -----------------------------------------------------------------------
+    def read_folders(self, table: str, folders: list[str]) -> DataFrame:
+        """Rows of version folders, or of single parts in them, with `v`, the version, and the part."""
         schema = with_audit(SCHEMAS[table])
-        version = self.current_version(table)
-        if version is None:
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(self.path(table, f"v={version}"))
-
-    def replace(self, table: str, rows: DataFrame, partitions: tuple[str, ...] = ()) -> str:
-        """Make `rows` the table's whole content: write a new version, then commit it."""
-        version = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
-        columns = with_audit(SCHEMAS[table]).fieldNames()
-        written = rows.select(*columns).hint("rebalance", *partitions).write.mode("errorifexists")
-        (written.partitionBy(*partitions) if partitions else written).parquet(self.path(table, f"v={version}"))
-        commit = self.spark.createDataFrame(
-            [(table, version, datetime.now(timezone.utc).replace(tzinfo=None, microsecond=0))],
-            COMMITS_SCHEMA)
-        commit.coalesce(1).write.mode("append").parquet(self.path("_commits"))
-        if self._versions is not None:
-            self._versions[table] = version
-        return version
+        if table != FACT:
+            schema = schema.add("part", T.IntegerType())
+        return self.spark.read.schema(schema).option("basePath", self.path(table)).parquet(*folders)
 
-    # ---- the fact ----------------------------------------------------------------------
-    def _fact_path(self) -> str:
-        return self.path(FACT, f"v={self.current_version(FACT)}")
+    def read(self, table: str, parts: list[str] | None = None) -> DataFrame:
+        """The table's current rows, or those of some parts (none if it was never written)."""
+        schema = with_audit(SCHEMAS[table])
+        where = self.stored(table) or Stored()
+        wanted = [f for part, f in where.folders.items() if f and (parts is None or part in parts)]
+        found = [self.read_folders(table, wanted).select(*schema.fieldNames())] if wanted else []
+        if where.base:
+            base = self.spark.read.schema(schema).parquet(where.base)
+            if where.folders:
+                part = part_of(table)
+                base = base.where(part.isNull() | ~part.isin([part_value(table, p) for p in where.folders]))
+            if parts is not None:
+                base = base.where(part_of(table).isin([part_value(table, p) for p in parts]))
+            found.append(base)
+        if not found:
+            return self.spark.createDataFrame([], schema)
+        return found[0] if len(found) == 1 else found[0].union(found[1])
+
+    # ---- writing -----------------------------------------------------------------------
+    def write(self, table: str, rows: DataFrame) -> str:
+        """Store rows in a new version folder that no reader sees before it is committed."""
+        folder = self.path(table, f"v={time.time_ns():020d}-{uuid.uuid4().hex[:8]}")
+        columns, part = with_audit(SCHEMAS[table]).fieldNames(), part_column(table)
+        if table != FACT:
+            rows, columns = rows.withColumn(part, part_of(table)), [*columns, part]
+        (rows.select(*columns).hint("rebalance", part).write.mode("errorifexists")
+         .partitionBy(part).parquet(folder))
+        return folder
+
+    def parts_in(self, table: str, folder: str) -> dict[str, str]:
+        """The parts that a version folder holds, each with its own folder."""
+        mark = f"/{part_column(table)}="
+        names = {path.rsplit(mark, 1)[1].split("/")[0] for path in self.read_folders(table, [folder]).inputFiles()}
+        return {name: f"{folder}{mark}{name}" for name in names}
+
+    def put(self, table: str, folder: str, parts: list[str] | None = None) -> None:
+        """Make a written folder the content of `parts`, some of which it may leave empty, or of the
+        whole table."""
+        held = self.parts_in(table, folder)
+        whole = [(table, None, None)] if parts is None else []
+        self.commit(whole + [(table, part, held.get(part)) for part in (held if parts is None else parts)])
+
+    def replace(self, table: str, rows: DataFrame) -> None:
+        """Make `rows` the table's whole content."""
+        self.put(table, self.write(table, rows))
+
+    def adopt(self, table: str, folder: str) -> None:
+        """Make Parquet files that are stored already the table's whole content, where they lie."""
+        self.commit([(table, None, folder)])
+
+    def upsert(self, table: str, batch: DataFrame) -> None:
+        """Insert or replace the batch's keys, rewriting only the parts of the table that hold them.
+
+        `batch` should be a stored table: it is read for its parts, for its keys and to write.
+        """
+        touched = [str(r[0]) for r in batch.select(part_of(table)).distinct().collect()]
+        if touched:
+            rows = merge(self.read(table, touched), batch.select(*with_audit(SCHEMAS[table]).fieldNames()), KEYS[table])
+            self.put(table, self.write(table, rows), touched)
 
     def replace_fact_dates(self, rows: DataFrame, dates: list) -> None:
-        """Replace the fact's `event_date` partitions in `dates` with `rows`.
+        """Replace the fact's rows of `dates` with `rows`; dates left without rows end empty."""
+        if dates:
+            self.put_fact_dates(self.write(FACT, rows), dates)
 
-        Dates with rows are rewritten by one dynamic partition overwrite; dates in `dates`
-        left without rows are overwritten with an empty file, so their old rows go too.
-        Other dates are not touched; an empty `dates` changes nothing. `rows` should be a
-        stored (checkpointed) table: it is read once for its dates and once to write.
-        Each task writes its own files per date, so a busy day is spread over many tasks.
-        """
-        if not dates:
-            return
+    def put_fact_dates(self, folder: str, dates: list) -> None:
+        """As `replace_fact_dates`, with rows that `write` has stored."""
         if not self.exists(FACT):
-            self.overwrite_fact(self.spark.createDataFrame([], with_audit(VEHICLE_EVENTS)))
-        columns = with_audit(VEHICLE_EVENTS).fieldNames()
-        with_rows = {r["event_date"] for r in rows.select("event_date").distinct().collect()}
-        if with_rows:
-            (rows.select(*columns).hint("rebalance", "event_date").write.mode("overwrite")
-             .option("partitionOverwriteMode", "dynamic")
-             .partitionBy("event_date").parquet(self._fact_path()))
-        empty_schema = T.StructType([f for f in with_audit(VEHICLE_EVENTS).fields
-                                     if f.name != "event_date"])
-        for day in sorted(set(dates) - with_rows):
-            self._empty_partition(day, empty_schema)
-
-    def _empty_partition(self, day, schema: T.StructType) -> None:
-        (self.spark.createDataFrame([], schema).coalesce(1).write.mode("overwrite")
-         .parquet(f"{self._fact_path()}/event_date={day.isoformat()}"))
-
-    def overwrite_fact(self, rows: DataFrame) -> None:
-        """Replace the whole fact: the old rows stay current until the new ones are written."""
-        self.replace(FACT, rows, ("event_date",))
+            self.commit([(FACT, None, None)])
+        self.put(FACT, folder, [day.isoformat() for day in dates])
 
     def high_water_mark(self):
         """Latest `event_date` holding fact rows, or None for an empty fact."""
@@ -154,56 +224,66 @@ class Warehouse:
     # ---- setup -------------------------------------------------------------------------
     def setup(self, drop: bool = False) -> dict[str, str]:
         """Create the four tables if missing; with `drop`, empty and recreate them."""
-        actions = {}
-        for table in (PERIODS, FACT, VEHICLE_DIM, MART):
-            existed = self.exists(table)
-            empty = self.spark.createDataFrame([], with_audit(SCHEMAS[table]))
-            if table == FACT:
-                if drop or not existed:
-                    self.overwrite_fact(empty)
-            elif drop or not existed:
-                self.replace(table, empty)
-            actions[table] = ("recreated" if drop and existed else
-                              "created" if not existed else "kept")
-        return actions
-
-    def load_initial(self, table: str, rows: DataFrame) -> None:
-        """Seed a table from rows stored elsewhere (for example an earlier system)."""
-        if table == FACT:
-            self.overwrite_fact(rows)
-        else:
-            self.replace(table, rows)
+        existed = {table: self.exists(table) for table in TABLES}
+        made = [(table, None, None) for table in TABLES if drop or not existed[table]]
+        if made:
+            self.commit(made)
+        return {table: "created" if not existed[table] else "recreated" if drop else "kept" for table in TABLES}
 
     def register_views(self, prefix: str = "") -> list[str]:
         """Expose the current tables as temporary views for `spark.sql`, e.g.
         `SELECT ... FROM vehicles_op_stats WHERE operating_period_id = 'op_20'`."""
         names = []
-        for table in (PERIODS, FACT, VEHICLE_DIM, MART):
+        for table in TABLES:
             self.read(table).createOrReplaceTempView(prefix + table)
             names.append(prefix + table)
         return names
 
-    def raw_days(self, lo: str | None = None, hi: str | None = None) -> DataFrame:
-        """Raw events of the event days in [lo, hi] (all days when both are missing); the
-        bounds are partition filters, so other days are not read. A day with no data gives
-        no rows."""
-        raw = self.read_raw()
-        if lo is not None:
-            raw = raw.where(F.col("event_date") >= F.to_date(F.lit(lo)))
-        if hi is not None:
-            raw = raw.where(F.col("event_date") <= F.to_date(F.lit(hi)))
-        return raw
+    # ---- runs --------------------------------------------------------------------------
+    def log_run(self, run_id: str, finished: bool, mode: str, run_date: str, lo: date | None, hi: date | None) -> None:
+        self._append("_runs", [(f"{time.time_ns():020d}", run_id, finished, mode, run_date, lo, hi)], RUNS)
+
+    def unfinished_runs(self) -> list[tuple]:
+        """Mode, run date and window of the runs that stopped part way, oldest first.
+
+        A run that finished later makes good every earlier one whose window lies within its own.
+        """
+        begun: dict[str, tuple] = {}
+        for _, run_id, finished, *run in self._read_log("_runs", RUNS):
+            if not finished:
+                begun[run_id] = tuple(run)
+                continue
+            lo, hi = run[2:]
+            begun = {other: r for other, r in begun.items()
+                     if other != run_id and not (lo is None or r[2] is not None and lo <= r[2] and r[3] <= hi)}
+        return list(begun.values())
 
     # ---- snapshots, raw layer, quarantine ------------------------------------------------
-    def snapshot(self, table: str, rows: DataFrame, run_date: str) -> None:
-        """Store `rows` as the table's snapshot for `run_date`, replacing only that date."""
-        (rows.withColumn("run_date", F.lit(run_date)).hint("rebalance").write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("run_date")
-         .parquet(self.path("snapshots", table)))
+    def snapshot(self, table: str, rows: DataFrame, run_date: str) -> DataFrame:
+        """Store `rows` as the table's snapshot for `run_date`, which replaces an earlier one of that
+        date, and return them as stored."""
+        folder = self.path("snapshots", table, f"run_date={run_date}", f"v={time.time_ns():020d}-{uuid.uuid4().hex[:8]}")
+        rows.hint("rebalance").write.mode("errorifexists").parquet(folder)
+        self.commit([(f"snapshots/{table}", run_date, folder)])
+        return self.spark.read.parquet(folder)
+
+    def snapshot_fact(self, folder: str, run_date: str) -> None:
+        """Let the fact's snapshot for `run_date` refer to rows that `write` has stored."""
+        self.commit([(f"snapshots/{FACT}", run_date, folder)])
+
+    def snapshot_folder(self, table: str, run_date: str) -> str | None:
+        """Where the latest snapshot of `run_date` lies."""
+        folders = [folder for _, name, part, folder in self.commits() if (name, part) == (f"snapshots/{table}", run_date)]
+        return folders[-1] if folders else None
 
     def read_snapshot(self, table: str, run_date: str) -> DataFrame:
-        snap = self.spark.read.parquet(self.path("snapshots", table))
-        return snap.where(F.col("run_date") == run_date).drop("run_date")
+        """The rows of the snapshot of `run_date` (none without one)."""
+        folder = self.snapshot_folder(table, run_date)
+        if folder is None:
+            return self.spark.createDataFrame([], with_audit(SCHEMAS[table]))
+        if table == FACT and folder.startswith(self.path(FACT)):
+            return self.read_folders(FACT, [folder]).select(*with_audit(VEHICLE_EVENTS).fieldNames())
+        return self.spark.read.parquet(folder)
 
     def land_raw(self, rows: DataFrame) -> None:
         """Write raw events partitioned by event_date then source_date, replacing only the
@@ -219,6 +299,17 @@ class Warehouse:
         except AnalysisException:
             return self.spark.createDataFrame([], RAW_EVENTS)
 
+    def raw_days(self, lo: str | None = None, hi: str | None = None) -> DataFrame:
+        """Raw events of the event days in [lo, hi] (all days when both are missing); the
+        bounds are partition filters, so other days are not read. A day with no data gives
+        no rows."""
+        raw = self.read_raw()
+        if lo is not None:
+            raw = raw.where(F.col("event_date") >= F.to_date(F.lit(lo)))
+        if hi is not None:
+            raw = raw.where(F.col("event_date") <= F.to_date(F.lit(hi)))
+        return raw
+
     def quarantine(self, rows: DataFrame) -> None:
         rows.write.mode("append").parquet(self.path("quarantine"))
 
