@@ -9,10 +9,13 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from waypoint.session import new_work_dir
 
 from .bpe import round_trip_digests
+from .katz import katz_scores
 from .language import language_of, learn_languages
 from .onebit import nearest
 from .packing import pack_documents
+from .prefix_trie import hashed_turns, prefix_trie
 from .quality import learn_quality, quality_of
+from .resampling import resample
 from .samples import id_remainder
 from .simhash import near_copies
 from .token_files import read_token_files, write_token_files
@@ -90,3 +93,20 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The toxicity of every document; those from 0.5 count as toxic."""
     return _scored(spark, tables_dir, "toxic", learn_toxicity, toxicity_of, 0.5)
+
+
+def document_probabilities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's probability under a language model of nine tenths of them."""
+    held_out = id_remainder(F.col("doc_id"), 10) == 0
+    scores = katz_scores(table(spark, tables_dir, "documents"), ~held_out)
+    return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def shared_beginnings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The trie of the conversations' prefixes, see `prefix_trie`."""
+    return prefix_trie(hashed_turns(table(spark, tables_dir, "conversations")))
+
+
+def benchmark_like_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Draw a tenth of the documents, those whose words are like the benchmark's likeliest."""
+    return resample(table(spark, tables_dir, "documents"), table(spark, tables_dir, "benchmark"), percent=10, seed=2024)
