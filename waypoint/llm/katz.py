@@ -25,8 +25,8 @@ from pyspark.sql import Column, DataFrame, functions as F
 from waypoint.session import new_work_dir
 
 LOWER = bytes.maketrans(string.ascii_uppercase.encode(), string.ascii_lowercase.encode())
-BLOCK_BYTES = 16 << 20
-KEYS_PER_RANGE = 3_000_000
+BLOCK_BYTES = 8 << 20
+KEYS_PER_RANGE = 1_500_000
 # Counts up to this one are discounted.
 RARE = 5
 
