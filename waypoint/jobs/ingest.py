@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from waypoint.functions.names import file_date, is_json_file
 from waypoint.functions.times import may_fall_within, text_within, utc_date
+from waypoint.plans.landing import take_in_lines
 from waypoint.session import new_work_dir
 from waypoint.sinks.warehouse import Warehouse
 from waypoint.sources import tables as t
-from waypoint.sources.feeds import FILE_COL, ROW_COL
 from waypoint.sources.lines import parse_lines, quarantine
 from waypoint.sources.raw import reload_days
 
@@ -77,32 +77,10 @@ RAW_COLUMNS = ["event_date", "source_date", "source_file", "line_no", "event", "
                "data", "organization_id"]
 
 
-def landed_line_events(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split raw lines of `*.json` files into raw-layer rows and quarantined lines.
-
-    A good line gives one row per event object whose `at` is ISO-8601; lines that do not
-    parse, and objects whose time does not, go to the quarantine with a reason.
-    """
-    json_lines = lines.where(is_json_file("source_file"))
-    events = parse_lines(json_lines)
-    event_date = utc_date("at")
-    rows = events.where(event_date.isNotNull()).select(
-        event_date.alias("event_date"), file_date("source_file").alias("source_date"),
-        "source_file", "line_no", "event", "on", "at", "data", "organization_id",
-        # Table order within a file: the line, then the position inside an array line.
-        F.lpad(F.col("line_no").cast("string"), 20, "0").alias(FILE_COL),
-        F.col("element_no").cast("bigint").alias(ROW_COL))
-    bad_time = events.where(event_date.isNull()).select(
-        "source_file", "line_no", F.col("line"), F.lit("bad_time").alias("reason"))
-    return rows, quarantine(json_lines).unionByName(bad_time)
-
-
 def land_raw_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Parse the raw event files into the raw layer, partitioned by event date then file
     date, quarantining bad lines; returns the raw layer read back."""
     wh = Warehouse(spark, new_work_dir(spark, "landing"))
     lines = t.read_table(spark, tables_dir, t.FEED_LINES)
-    rows, bad = landed_line_events(lines)
-    wh.land_raw(rows)
-    wh.quarantine(bad)
+    wh.land_raw(take_in_lines(wh, lines))
     return wh.read_raw().select(*RAW_COLUMNS)

@@ -12,9 +12,9 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from waypoint.jobs.ingest import landed_line_events
 from waypoint.jobs.models import batch_fact, vehicle_period_displacement, vehicles_from_batch
 from waypoint.plans.fact import build_vehicle_events
+from waypoint.plans.landing import take_in_lines
 from waypoint.plans.mart import vehicle_period_stats
 from waypoint.plans.periods import build_operating_periods as merge_periods
 from waypoint.plans.periods import non_create_events, period_batch
@@ -219,9 +219,8 @@ def load_event_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 def loaded_event_lines(spark: SparkSession, tables_dir: str) -> Warehouse:
     """The warehouse after `load_event_lines`."""
     wh = seeded_warehouse(spark, tables_dir, "event-lines")
-    events, bad = landed_line_events(t.read_table(spark, tables_dir, t.FEED_LINES))
-    wh.quarantine(bad)
-    lines = _stage(wh, events.drop("event_date", "source_date", "line_no"), "lines")
+    events = take_in_lines(wh, t.read_table(spark, tables_dir, t.FEED_LINES))
+    lines = events.drop("event_date", "source_date", "line_no")
     periods = _feeds(spark, tables_dir)[1].withColumn(FILE_COL, F.concat(F.lit("feed "), FILE_COL))
     later = lines.withColumn(FILE_COL, F.concat(F.lit("lines "), "source_file", F.lit(" "), FILE_COL))
     load_periods(wh, periods.unionByName(later), RUN_DATE, RUN_TS)

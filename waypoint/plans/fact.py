@@ -100,3 +100,13 @@ def build_vehicle_events(rows: DataFrame, periods: DataFrame) -> FactBuild:
     rejected = numbered.where(reason.isNotNull()).select(
         "source_file", "vehicle_id", "event", "event_at", reason.alias("reason"))
     return FactBuild(fact.select(*columns(VEHICLE_EVENTS)), rejected)
+
+
+def build_days_apart(rows: DataFrame, periods: DataFrame) -> FactBuild:
+    """As `build_vehicle_events` for each day's rows alone, for all days at once.
+
+    Each vehicle counts as another one every day, so its ranks, flags and lifecycle stay within the day.
+    """
+    apart = rows.withColumn("vehicle_id", F.struct(F.to_date("event_at").alias("day"), "vehicle_id"))
+    build = build_vehicle_events(apart, periods)
+    return FactBuild(*[part.withColumn("vehicle_id", F.col("vehicle_id.vehicle_id")) for part in (build.fact, build.rejected)])

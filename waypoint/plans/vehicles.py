@@ -20,6 +20,13 @@ def latest_first() -> F.Column:
                     F.col("rank").isNotNull(), F.col("rank"))
 
 
+def vehicles_by_day(fact: DataFrame) -> DataFrame:
+    """As `vehicles_from_fact` for each day's fact rows alone, with their `event_date`."""
+    apart = vehicles_from_fact(fact.withColumn("vehicle_id", F.when(
+        F.col("vehicle_id").isNotNull(), F.struct("event_date", "vehicle_id"))))
+    return apart.select("vehicle_id.event_date", "vehicle_id.vehicle_id", *columns(VEHICLES)[1:])
+
+
 def vehicles_from_fact(fact: DataFrame) -> DataFrame:
     """One row per vehicle that has a register, a deregister and a first and last update.
 

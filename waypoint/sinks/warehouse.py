@@ -285,6 +285,16 @@ class Warehouse:
             return self.read_folders(FACT, [folder]).select(*with_audit(VEHICLE_EVENTS).fieldNames())
         return self.spark.read.parquet(folder)
 
+    def mark_date(self, table: str, day: str) -> None:
+        """Keep the table's current state as its snapshot of `day`. It refers to the files that hold the
+        table now, so nothing is written twice."""
+        self.commit([(f"dates/{table}", day, None)])
+
+    def marked_dates(self, table: str) -> list[tuple[str, Stored]]:
+        """Each marked day in order, with where the table's rows lay then; a day marked again counts once."""
+        marks = {day: version for version, name, day, _ in self.commits() if name == f"dates/{table}"}
+        return [(day, self.stored(table, until=version) or Stored()) for day, version in sorted(marks.items())]
+
     def land_raw(self, rows: DataFrame) -> None:
         """Write raw events partitioned by event_date then source_date, replacing only the
         partitions present in `rows`."""
@@ -313,6 +323,14 @@ class Warehouse:
     def quarantine(self, rows: DataFrame) -> None:
         rows.write.mode("append").parquet(self.path("quarantine"))
 
+    def read_quarantine(self) -> DataFrame:
+        """All quarantined lines."""
+        schema = "source_file string, line_no bigint, line string, reason string"
+        try:
+            return self.spark.read.schema(schema).parquet(self.path("quarantine"))
+        except AnalysisException:
+            return self.spark.createDataFrame([], schema)
+
 
 def audit(rows: DataFrame, run_ts: datetime) -> DataFrame:
     """Add the `_last_updated_at` audit column with the run's timestamp."""

@@ -15,8 +15,10 @@ from waypoint.functions.geo import great_circle
 from waypoint.functions.times import iso_to_utc
 from waypoint.jobs.checks import carries_period_bounds, location_time_mismatch
 from waypoint.jobs.events import all_periods
-from waypoint.jobs.ingest import RAW_COLUMNS, landed_line_events
+from waypoint.functions.names import is_json_file
+from waypoint.jobs.ingest import RAW_COLUMNS
 from waypoint.operators.intervals import tag_with_interval
+from waypoint.plans.landing import dated_rows, events_and_bad_lines
 from waypoint.session import new_work_dir
 from waypoint.sources import tables as t
 from waypoint.sources.feeds import EVENT_ORDER, FILE_COL, ROW_COL, vehicle_rows
@@ -49,7 +51,7 @@ def _run(query) -> None:
 def land_stream(lines: DataFrame, raw_path: str, quarantine_path: str, checkpoint: str) -> None:
     """Land a stream of raw lines: good events to the raw layer (partitioned by event date
     then file date), bad lines to the quarantine. Both are exactly-once file sinks."""
-    rows, bad = landed_line_events(lines)
+    rows, bad = events_and_bad_lines(dated_rows(lines.where(is_json_file("source_file"))))
     q1 = (rows.writeStream.format("parquet").partitionBy("event_date", "source_date")
           .option("checkpointLocation", f"{checkpoint}/raw").trigger(availableNow=True)
           .start(raw_path))
