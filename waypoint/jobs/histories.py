@@ -82,9 +82,10 @@ def reload_touched(wh: Warehouse, arrivals: DataFrame, periods: DataFrame) -> li
     wh.land_raw(arrivals)
     arrived = dict(map(tuple, arrivals.groupBy("event_date").count().collect()))
     landed = wh.read_raw().where(F.col("event_date").isin(list(arrived)))
-    build = build_days_apart(vehicle_rows(landed, json_files_only=True), periods)
+    build = build_days_apart(vehicle_rows(landed, json_files_only=True), periods).kept()
     folder = wh.write(FACT, audit(build.fact, RUN_TS))
     build.rejected.write.mode("append").parquet(wh.path("rejected"))
+    build.release()
     wh.put_fact_dates(folder, sorted(arrived))
     held, loaded = (dict(map(tuple, rows.groupBy("event_date").count().collect())) for rows in (landed, wh.read_folders(FACT, [folder])))
     return [(day, count, held[day], loaded.get(day, 0)) for day, count in arrived.items()]

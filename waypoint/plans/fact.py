@@ -2,22 +2,29 @@
 
 A vehicle's events are numbered within each day, and a small table of day totals turns these
 places into ranks and tells where the vehicle's first and last rows are. One busy vehicle is thus
-spread over as many tasks as it has days, and the events themselves are shuffled once.
+spread over as many tasks as it has days, and the events themselves are shuffled once. Only days that
+hold too many of a vehicle's events for one task are cut further, into ranges of the event order.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from waypoint.operators.intervals import tag_with_interval
 from waypoint.operators.lifecycle import rejection_reason
 from waypoint.schemas import VEHICLE_EVENTS, columns
+from waypoint.session import estimated_bytes
 from waypoint.sources.feeds import EVENT_ORDER
 
 
+MOST_IN_SLICE = 5_000_000
+LEAST_ROW_BYTES = 8
+
+
 def is_update() -> F.Column:
     return F.col("event") == "update"
 
@@ -28,10 +35,44 @@ class FactBuild:
 
     fact: DataFrame
     rejected: DataFrame
+    numbered: DataFrame
+
+    def kept(self) -> FactBuild:
+        """Keep the numbered rows on the executors' disks, so that writing both results numbers them once."""
+        self.numbered.persist(StorageLevel.DISK_ONLY)
+        return self
+
+    def release(self) -> None:
+        self.numbered.unpersist()
+
+
+def in_slices(rows: DataFrame, most: int, tagged: DataFrame | None = None) -> DataFrame:
+    """Add `_slice`, which cuts a vehicle's events in order so that no slice holds far more than `most`.
+
+    With `tagged`, the same rows with more columns, the slices are added to that.
+
+    A slice is a day and, where a vehicle has more than `most` events on it, a range of the event order
+    on that day. Such days are looked for only if the rows are large enough to have any.
+    """
+    day = F.to_date("event_at")
+    by_day = (rows if tagged is None else tagged).withColumn("_slice", F.struct(day.alias("day"), F.lit(0).alias("range")))
+    if estimated_bytes(rows) < most * LEAST_ROW_BYTES:
+        return by_day
+    counts = rows.groupBy("vehicle_id", day.alias("_day")).count().where(F.col("count") > most)
+    # There are at most as many crowded days as `most` goes into the number of rows.
+    crowded = counts.agg(F.collect_list(F.struct("vehicle_id", "_day")).alias("days"), F.sum("count").alias("rows")).first()
+    if not crowded["days"]:
+        return by_day
+    days = F.broadcast(rows.sparkSession.createDataFrame(crowded["days"], counts.drop("count").schema))
+    marked = by_day.withColumn("_day", day)
+    cut = (marked.join(days, ["vehicle_id", "_day"], "left_semi")
+           .repartitionByRange(2 * -(-crowded["rows"] // most), "vehicle_id", *EVENT_ORDER)
+           .withColumn("_slice", F.struct("_slice.day", (F.spark_partition_id() + 1).alias("range"))))
+    return marked.join(days, ["vehicle_id", "_day"], "left_anti").unionByName(cut).drop("_day")
 
 
 def number_vehicle_events(rows: DataFrame, periods: DataFrame | None,
-                          earlier_of_ties: bool = False) -> DataFrame:
+                          earlier_of_ties: bool = False, most_in_slice: int = MOST_IN_SLICE) -> DataFrame:
     """Tag rows with their period and number them per vehicle in event order.
 
     Adds `operating_period_id` (when `periods` is given), `rank`, the vehicle's `first_event` and
@@ -40,10 +81,9 @@ def number_vehicle_events(rows: DataFrame, periods: DataFrame | None,
     with `earlier_of_ties` it is the lowest-ranked one of the latest time.
     """
     tagged = tag_with_interval(rows, periods) if periods is not None else rows
-    day, place = "_event_day", F.col("_place")
+    day, place = "_slice", F.col("_place")
     in_day = Window.partitionBy("vehicle_id", day).orderBy(*EVENT_ORDER)
-    placed = (tagged.withColumn(day, F.to_date("event_at"))
-              .withColumn("_place", F.row_number().over(in_day)))
+    placed = in_slices(rows, most_in_slice, tagged).withColumn("_place", F.row_number().over(in_day))
     last = F.struct("event_at", -place) if earlier_of_ties else place
 
     def ends(where: F.Column) -> list[F.Column]:
@@ -99,7 +139,7 @@ def build_vehicle_events(rows: DataFrame, periods: DataFrame) -> FactBuild:
         F.to_date("event_at").alias("event_date"))
     rejected = numbered.where(reason.isNotNull()).select(
         "source_file", "vehicle_id", "event", "event_at", reason.alias("reason"))
-    return FactBuild(fact.select(*columns(VEHICLE_EVENTS)), rejected)
+    return FactBuild(fact.select(*columns(VEHICLE_EVENTS)), rejected, numbered)
 
 
 def build_days_apart(rows: DataFrame, periods: DataFrame) -> FactBuild:
@@ -109,4 +149,4 @@ def build_days_apart(rows: DataFrame, periods: DataFrame) -> FactBuild:
     """
     apart = rows.withColumn("vehicle_id", F.struct(F.to_date("event_at").alias("day"), "vehicle_id"))
     build = build_vehicle_events(apart, periods)
-    return FactBuild(*[part.withColumn("vehicle_id", F.col("vehicle_id.vehicle_id")) for part in (build.fact, build.rejected)])
+    return FactBuild(*[part.withColumn("vehicle_id", F.col("vehicle_id.vehicle_id")) for part in (build.fact, build.rejected)], build.numbered)

@@ -234,14 +234,14 @@ def run_pipeline(warehouse: Warehouse, vehicle_feed: DataFrame, period_feed: Dat
     done("periods")
 
     # Fact rows of the window, written once: later steps, the table and its snapshot read these files.
-    build = build_vehicle_events(vehicle_rows(raw, json_files_only=True),
-                                 warehouse.read(PERIODS))
+    build = build_vehicle_events(vehicle_rows(raw, json_files_only=True), warehouse.read(PERIODS)).kept()
     folder = warehouse.write(FACT, audit(build.fact, run_ts))
     rejected = unusable_vehicle_rows(raw.where(F.col("source_file").endswith(".json"))).select(
         "source_file", "vehicle_id", "event", F.lit(None).cast("timestamp_ntz").alias("event_at"),
         "reason").unionByName(build.rejected)
     rejected_path = warehouse.path("rejected", f"run_id={run_id}")
     rejected.write.mode("errorifexists").parquet(rejected_path)
+    build.release()
     fact = warehouse.read_folders(FACT, [folder])
     done("fact_build")
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the pipeline relies on: UTC wall clock for TIMESTAMP_NTZ results, adaptive
 # execution for runtime re-planning and skew splitting, and Arrow for the few pandas steps.
@@ -54,3 +54,8 @@ def shared_dir(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, label: str) -> str:
     """A fresh, unused folder under the shared folder for one run's tables."""
     return f"{shared_dir(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """The optimizer's estimate of a result's size, usually too high; no job runs for it."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
