@@ -9,15 +9,15 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from waypoint.llm.language import LONGEST_PIECE, PieceModel, language_of, learn_languages
+from waypoint.llm.language import PieceModel, language_of, learn_languages
 from waypoint.llm.quality import learn_quality, quality_of
-from waypoint.llm.samples import LONGEST_LEARNED, labelled_texts
+from waypoint.llm.samples import labelled_texts
 from waypoint.llm.toxicity import STRIDE, WINDOW, ToxicityModel, learn_toxicity, toxicity_of, windows
 from waypoint.llm.words import code_points, substring_hashes
 
 PIECES = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 SYLLABLES = {"aa": ["the", "ing", "er", "on", "and", "th"], "bb": ["der", "sch", "ung", "ein", "ich", "keit"]}
-ODD_TEXTS = [None, "", "12 !?", "word", "x" * 100_000]
+ODD_TEXTS = [None, "", "12 !? ½ 10²", "word", "x" * 100_000]
 
 
 def text(rng, language, words=120):
@@ -57,7 +57,7 @@ def test_languages(spark):
 
 def test_word_probability_sums_all_segmentations():
     pieces = ["a", "b", "ab", "ba", "aba", "▁", "▁a"]
-    model = PieceModel(["l"], np.concatenate([list(substring_hashes(code_points([p]), LONGEST_PIECE))[-1][1][:, 0] for p in pieces]))
+    model = PieceModel(["l"], np.concatenate([list(substring_hashes(code_points([p]), 3))[-1][1][:, 0] for p in pieces]), 3)
     word, total = "▁ababa", 0.0
     for cuts in itertools.product([0, 1], repeat=len(word) - 1):
         parts, last = [], 0
@@ -120,7 +120,18 @@ def test_sample_places_go_to_usable_texts(spark):
     long = "word " * 5000
     rows = [(i, None if i % 3 == 0 else "" if i % 3 == 1 else long, "aa") for i in range(60)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, label string")
-    assert labelled_texts(docs, docs, 15) == [(long[:LONGEST_LEARNED], "aa")] * 15
+    assert labelled_texts(docs, docs, 15) == [(long, "aa")] * 15
+    assert labelled_texts(docs, docs, 15, most_characters=2 * len(long) + 1) == [(long, "aa")] * 3
+
+
+def test_repeated_ids_take_one_place(spark):
+    rows = [(i % 10, f"text {i}", "aa") for i in range(500)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, label string")
+    found = labelled_texts(docs, docs, 1000)
+    assert len(found) == 10 and set(found) <= {row[1:] for row in rows}
+    # Many rows of one label: the cut leaves enough to fill every place.
+    many = spark.range(20_000).selectExpr("id as doc_id", "concat('t', id) as text", "1 as label")
+    assert len(labelled_texts(many, many, 300)) == 300
 
 
 def test_toxicity_gradients():

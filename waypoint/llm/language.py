@@ -25,7 +25,6 @@ UNDETERMINED = "und"
 WORD_START = "▁"
 LETTERS = re.compile(r"[^\W\d_]+")
 LONGEST_RUN = 32
-LONGEST_PIECE = 12
 TEXTS_PER_LANGUAGE = 200
 ROUNDS = 2
 UNKNOWN_LETTER = 1e-7
@@ -35,15 +34,17 @@ WORDS_AT_ONCE = 4096
 
 def letter_runs(word: str) -> list[str]:
     """The lower-case runs of letters of a word, cut into stretches of LONGEST_RUN."""
-    return [WORD_START + run[at:at + LONGEST_RUN] for run in LETTERS.findall(word.lower())
-            for at in range(0, len(run), LONGEST_RUN)]
+    runs = LETTERS.findall(word.lower())
+    if not all(map(str.isalpha, runs)):  # the pattern takes number signs such as ½ for letters
+        runs = "".join(c if c.isalpha() else " " for c in " ".join(runs)).split()
+    return [WORD_START + run[at:at + LONGEST_RUN] for run in runs for at in range(0, len(run), LONGEST_RUN)]
 
 
 class PieceModel:
     """Piece probabilities per language over a vocabulary given as hashes of its pieces."""
 
-    def __init__(self, languages: list[str], pieces: np.ndarray):
-        self.languages, self.name = languages, uuid.uuid4().hex
+    def __init__(self, languages: list[str], pieces: np.ndarray, longest: int):
+        self.languages, self.longest, self.name = languages, longest, uuid.uuid4().hex
         self.pieces = np.sort(pieces)
         # After the pieces: a letter that is no piece, and no piece at all.
         self.probability = np.full((len(pieces) + 2, len(languages)), 1 / len(pieces), np.float64)
@@ -75,7 +76,7 @@ class PieceModel:
         """Per length: the pieces at each start; and where each run ends."""
         points = code_points(runs)
         ends = (points != 0).sum(1)
-        return points.shape[1], ends, {n: self.find(h, n == 1) for n, h in substring_hashes(points, LONGEST_PIECE)}
+        return points.shape[1], ends, {n: self.find(h, n == 1) for n, h in substring_hashes(points, self.longest)}
 
     def forward(self, runs: list[str]) -> tuple:
         """Probability of every prefix of every run, over all of its segmentations."""
@@ -83,7 +84,7 @@ class PieceModel:
         reach = np.zeros((width + 1, len(runs), len(self.languages)))
         reach[0] = 1
         for end in range(1, width + 1):
-            for length in range(1, min(end, LONGEST_PIECE) + 1):
+            for length in range(1, min(end, self.longest) + 1):
                 found = pieces[length][:, end - length]
                 real = np.flatnonzero(found < len(self.pieces) + 1)
                 reach[end, real] += reach[end - length, real] * self.probability[found[real]]
@@ -111,7 +112,7 @@ class PieceModel:
             rest[ends, row] = counts[some] / reach[ends, row]
             used, shares = [], []
             for start in range(len(reach) - 2, -1, -1):
-                for length in range(1, min(len(reach) - 1 - start, LONGEST_PIECE) + 1):
+                for length in range(1, min(len(reach) - 1 - start, self.longest) + 1):
                     found = pieces[length][:, start]
                     real = np.flatnonzero(found < len(self.pieces) + 1)
                     onward = self.probability[found[real]] * rest[start + length, real]
@@ -143,13 +144,14 @@ def learn_languages(docs: DataFrame, vocabulary_path: str, texts_per_language: i
     usable row the model knows no language and calls every text undetermined.
     """
     vocabulary = sentencepiece.SentencePieceProcessor(model_file=vocabulary_path)
-    pieces = [p for i in range(vocabulary.get_piece_size()) if len(p := vocabulary.id_to_piece(i)) <= LONGEST_PIECE
-              and LETTERS.fullmatch(p.removeprefix(WORD_START) or "a")]
-    hashes = np.concatenate([h[:, 0] for n in range(1, LONGEST_PIECE + 1)
+    pieces = [p for i in range(vocabulary.get_piece_size())
+              if LETTERS.fullmatch((p := vocabulary.id_to_piece(i)).removeprefix(WORD_START) or "a")]
+    longest = max(map(len, pieces))
+    hashes = np.concatenate([h[:, 0] for n in range(1, longest + 1)
                              for k, h in substring_hashes(code_points([p for p in pieces if len(p) == n]), n) if k == n])
     sample = labelled_texts(docs, docs.select("doc_id", F.col("lang").alias("label")), texts_per_language)
     languages = sorted({language for _, language in sample})
-    model = PieceModel(languages, hashes)
+    model = PieceModel(languages, hashes, longest)
     counts: dict[str, np.ndarray] = {}
     for k, language in enumerate(languages):
         for word, times in Counter(word for text, own in sample if own == language for word in text.split()).items():

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
-LONGEST_LEARNED = 20_000
+MOST_CHARACTERS = 5_000_000
 
 
 def id_remainder(doc_id: Column, divisor: int) -> Column:
@@ -13,18 +13,27 @@ def id_remainder(doc_id: Column, divisor: int) -> Column:
 
 
 def labelled_texts(docs: DataFrame, labels: DataFrame, per_label: int,
-                   longest: int = LONGEST_LEARNED) -> list[tuple[str, object]]:
-    """Up to `per_label` texts of each label, with it, for training on the driver.
+                   most_characters: int = MOST_CHARACTERS) -> list[tuple[str, object]]:
+    """Up to `per_label` whole texts of each label, with it, for training on the driver.
 
-    `docs` has doc_id and text, `labels` has doc_id and label. Rows are chosen by a hash of doc_id, so
-    the sample is the same on every run and only its texts are fetched. Null labels and null and empty
-    texts aren't learned from and take no place; of a long text its first `longest` characters are.
+    `docs` has doc_id and text, `labels` has doc_id and label. Texts are taken by a hash of doc_id, so the
+    sample is the same on every run, until a label's texts have `most_characters`; the one that reaches
+    this is still taken whole. Null labels and null and empty texts take no place. Of rows with one
+    doc_id, the first text and label in their own order are learned from.
     """
-    order = Window.partitionBy("label").orderBy(F.xxhash64("doc_id"), "doc_id")
     texts = docs.select("doc_id", "text").where(F.length("text") > 0)
-    chosen = (labels.select("doc_id", "label").where("label is not null")
-              .join(texts.select("doc_id"), "doc_id", "left_semi")
-              .withColumn("place", F.row_number().over(order)).where(F.col("place") <= per_label))
+    # From 0 to 1, evenly. Only rows below a cut that leaves about twice as many as needed are numbered.
+    chance = F.call_function("shiftrightunsigned", F.xxhash64("doc_id"), F.lit(1)) / float(1 << 63)
+    usable = (labels.select("doc_id", "label").where("label is not null").join(texts.select("doc_id"), "doc_id", "left_semi")
+              .withColumn("chance", chance))
+    cuts = usable.groupBy("label").agg((F.lit(2 * per_label + 50) / F.count("*")).alias("cut"))
+    few = usable.join(cuts, "label").where("chance < cut").groupBy("doc_id").agg(F.min("label").alias("label"), F.min("chance").alias("chance"))
+    sized = (texts.select("doc_id", F.length("text").alias("size")).join(few, "doc_id")
+             .groupBy("doc_id", "label", "chance").agg(F.max("size").alias("size")))
+    order = Window.partitionBy("label").orderBy("chance", "doc_id")
+    before = F.coalesce(F.sum("size").over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    chosen = (sized.withColumn("place", F.row_number().over(order)).withColumn("before", before)
+              .where((F.col("place") <= per_label) & (F.col("before") < most_characters)).select("doc_id", "label"))
     # At most per_label rows for each label.
-    found = texts.join(F.broadcast(chosen), "doc_id").select("doc_id", F.substring("text", 1, longest).alias("text"), "label").collect()
+    found = texts.join(F.broadcast(chosen), "doc_id").groupBy("doc_id", "label").agg(F.min("text").alias("text")).collect()
     return [(row["text"], row["label"]) for row in sorted(found, key=lambda row: row["doc_id"])]
