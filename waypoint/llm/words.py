@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import numpy as np
 
-MOST_WORDS = 600_000
+MOST_WORDS = 300_000
+MOST_CHARACTERS_PER_WORD = 16
 HASH_BASE = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -12,22 +13,25 @@ class WordRows(dict):
     """Gives each distinct white-space separated word a row number, kept between batches.
 
     `features(words)` makes the rows of new words, so each is worked out once per worker; `table`
-    holds them. Beyond `most` words the table starts afresh with the next batch.
+    holds them. Beyond `most` words, or as many characters as words of 16 have, the table starts afresh
+    with the next batch.
     """
 
     def __init__(self, features, most: int = MOST_WORDS):
         super().__init__()
-        self.features, self.most, self.new, self.table = features, most, [], features([])
+        self.features, self.most, self.new, self.table, self.characters = features, most, [], features([]), 0
 
     def __missing__(self, word: str) -> int:
         self.new.append(word)
+        self.characters += len(word)
         row = self[word] = len(self)
         return row
 
     def rows(self, texts: list[str | None]) -> list[np.ndarray]:
         """The row numbers of each text's words; none for null."""
-        if len(self) > self.most:
+        if len(self) > self.most or self.characters > MOST_CHARACTERS_PER_WORD * self.most:
             self.clear()
+            self.characters = 0
             self.table = self.table[:0]
         found = []
         for text in texts:
