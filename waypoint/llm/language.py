@@ -19,7 +19,7 @@ import sentencepiece
 from pyspark.sql import Column, DataFrame, functions as F
 
 from .samples import labelled_texts
-from .words import WordRows, code_points, substring_hashes
+from .words import WordRows, code_points, kept_rows, substring_hashes
 
 UNDETERMINED = "und"
 WORD_START = "▁"
@@ -162,9 +162,6 @@ def learn_languages(docs: DataFrame, vocabulary_path: str, texts_per_language: i
     return model
 
 
-_loaded: dict[str, WordRows] = {}  # the words seen by this worker, by model name
-
-
 def language_of(text: Column, model: PieceModel) -> Column:
     """struct<lang: string, score: double>: the likeliest language and its posterior probability.
 
@@ -173,10 +170,7 @@ def language_of(text: Column, model: PieceModel) -> Column:
     """
     @F.arrow_udf("struct<lang: string, score: double>")
     def identify(texts: pa.Array) -> pa.Array:
-        if model.name not in _loaded:
-            _loaded.clear()
-            _loaded[model.name] = WordRows(model.word_features)
-        words = _loaded[model.name]
+        words = kept_rows(model.name, lambda: WordRows(model.word_features))
         found = words.rows(texts.to_pylist())
         names, scores = [], []
         for rows in found:

@@ -24,12 +24,11 @@ def labelled_texts(docs: DataFrame, labels: DataFrame, per_label: int,
     texts = docs.select("doc_id", "text").where(F.length("text") > 0)
     # From 0 to 1, evenly. Only rows below a cut that leaves about twice as many as needed are numbered.
     chance = F.call_function("shiftrightunsigned", F.xxhash64("doc_id"), F.lit(1)) / float(1 << 63)
-    usable = (labels.select("doc_id", "label").where("label is not null").join(texts.select("doc_id"), "doc_id", "left_semi")
-              .withColumn("chance", chance))
-    cuts = usable.groupBy("label").agg((F.lit(2 * per_label + 50) / F.count("*")).alias("cut"))
-    few = usable.join(cuts, "label").where("chance < cut").groupBy("doc_id").agg(F.min("label").alias("label"), F.min("chance").alias("chance"))
-    sized = (texts.select("doc_id", F.length("text").alias("size")).join(few, "doc_id")
-             .groupBy("doc_id", "label", "chance").agg(F.max("size").alias("size")))
+    usable = (labels.select("doc_id", "label").where("label is not null")
+              .join(texts.select("doc_id", F.length("text").alias("size")), "doc_id").withColumn("chance", chance))
+    cuts = usable.groupBy("label").agg((F.lit(2 * per_label + 50) / F.approx_count_distinct("doc_id")).alias("cut"))
+    sized = (usable.join(cuts, "label").where("chance < cut").groupBy("doc_id")
+             .agg(F.min("label").alias("label"), F.min("chance").alias("chance"), F.max("size").alias("size")))
     order = Window.partitionBy("label").orderBy("chance", "doc_id")
     before = F.coalesce(F.sum("size").over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     chosen = (sized.withColumn("place", F.row_number().over(order)).withColumn("before", before)

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, functions as F
 
 from .samples import labelled_texts
 from .training import Adam, sigmoid
-from .words import WordRows, code_points, substring_hashes
+from .words import WordRows, code_points, kept_rows, substring_hashes
 
 WINDOW, STRIDE = 64, 32
 HIDDEN, ATTENTION, INPUTS = 8, 8, 4
@@ -271,17 +271,11 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, texts_per_label: int = TE
     return model
 
 
-_loaded: dict[str, WordRows] = {}  # the words seen by this worker, by model name
-
-
 def toxicity_of(text: Column, model: ToxicityModel) -> Column:
     """The toxicity of each text from 0 to 1; null counts as empty."""
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:
-        if model.name not in _loaded:
-            _loaded.clear()
-            _loaded[model.name] = WordRows(lambda words: model.projected(model.odds.inputs(words)), MOST_WORDS)
-        words = _loaded[model.name]
+        words = kept_rows(model.name, lambda: WordRows(lambda new: model.projected(model.odds.inputs(new)), MOST_WORDS))
         rows = words.rows(texts.to_pylist())
         return pa.array(model.text_scores(words.table, rows) if rows else [], pa.float64())
 

@@ -58,3 +58,14 @@ def substring_hashes(points: np.ndarray, longest: int):
         count = points.shape[1] - length + 1
         hashes = (hashes[:, :count] + points[:, length - 1:]) * HASH_BASE
         yield length, hashes
+
+
+_kept: dict[str, WordRows] = {}
+
+
+def kept_rows(name: str, make) -> WordRows:
+    """The word table of the model `name`, made when this worker first needs it. A worker keeps one model's."""
+    if name not in _kept:
+        _kept.clear()
+        _kept[name] = make()
+    return _kept[name]
