@@ -6,6 +6,7 @@ import numpy as np
 
 MOST_WORDS = 300_000
 MOST_CHARACTERS_PER_WORD = 16
+NEW_WORDS_AT_ONCE = 16_384
 HASH_BASE = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -38,7 +39,8 @@ class WordRows(dict):
             words = (text or "").split()
             found.append(np.fromiter(map(self.__getitem__, words), np.int32, len(words)))
         if self.new:
-            self.table = np.concatenate([self.table, self.features(self.new)])
+            steps = range(0, len(self.new), NEW_WORDS_AT_ONCE)
+            self.table = np.concatenate([self.table, *[self.features(self.new[at:at + NEW_WORDS_AT_ONCE]) for at in steps]])
             self.new = []
         return found
 
