@@ -110,20 +110,19 @@ def _links_by_flips(prints: DataFrame) -> DataFrame:
 
 
 def near_copies(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """doc_id, fingerprint (16 hex digits) and component_id of every row.
+    """doc_id, fingerprint (16 hex digits), component_id, group and text_hash of every row.
 
     `docs` has an integer doc_id and text; other columns are ignored. Rows whose fingerprints differ
-    in at most 3 bits are linked; component_id is the smallest doc_id reachable. Texts without words
-    have fingerprint zero and are linked like others. Rows without a doc_id take part in no link.
+    in at most 3 bits are linked; component_id is the smallest doc_id reachable, null if no row there has
+    one. Texts without words have fingerprint zero and are linked like others. Where rows share a doc_id,
+    group (the smallest fingerprint reachable) and text_hash tell them apart.
     """
     shared_dir(docs.sparkSession)
-    prints = docs.select("doc_id", fingerprint(F.col("text"), shingle_words).alias("fingerprint")).checkpoint()
-    distinct = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first")).where("first is not null").checkpoint()
-    links = near_fingerprints(distinct)
-    firsts = (links.join(distinct.select(F.col("fingerprint").alias("a"), F.col("first").alias("first_a")), "a")
-              .join(distinct.select(F.col("fingerprint").alias("b"), F.col("first").alias("first_b")), "b"))
-    found = connected_components(firsts.select(F.col("first_a").alias("a"), F.col("first_b").alias("b")))
-    groups = (distinct.join(found.withColumnRenamed("node", "first"), "first", "left")
-              .select("fingerprint", F.coalesce("component", "first").alias("component_id")))
-    return (prints.join(groups, "fingerprint", "left")
-            .select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id"))
+    prints = docs.select("doc_id", fingerprint(F.col("text"), shingle_words).alias("fingerprint"),
+                         F.xxhash64("text").alias("text_hash")).checkpoint()
+    distinct = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first")).checkpoint()
+    found = connected_components(near_fingerprints(distinct)).withColumnRenamed("node", "fingerprint")
+    grouped = distinct.join(found, "fingerprint", "left").withColumn("group", F.coalesce("component", "fingerprint"))
+    least = grouped.groupBy("group").agg(F.min("first").alias("component_id"))
+    return (prints.join(grouped.select("fingerprint", "group").join(least, "group"), "fingerprint")
+            .select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id", "group", "text_hash"))
