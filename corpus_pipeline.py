@@ -32,12 +32,17 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the document with the smallest doc_id of each group of near-copies.
+    """Keep one row of each group of near-copies: that with the smallest doc_id.
 
-    Rows without a doc_id belong to no group and stay; so do all rows of a kept doc_id.
+    Ties go to the smaller hash of the text, and rows without a doc_id come last. Texts that share a
+    doc_id are judged each on its own, and of rows that repeat both, one stays.
     """
-    copies = near_copies(docs).where("doc_id != component_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    rows = near_copies(docs).groupBy("group", "doc_id", "text_hash").agg(F.count("*").alias("times"))
+    first = F.min(F.struct(F.isnull("doc_id").alias("last"), "doc_id", "text_hash", "times")).alias("first")
+    kept = rows.groupBy("group").agg(first).select("first.*").checkpoint()
+    same = docs["doc_id"].eqNullSafe(kept["doc_id"]) & (F.xxhash64(docs["text"]) == kept["text_hash"])
+    found = docs.join(kept, same, "left_semi")
+    return found if kept.where("times > 1").isEmpty() else found.dropDuplicates(["doc_id", "text"])
 
 
 def pack(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
