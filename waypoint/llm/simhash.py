@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame, functions as F
 from waypoint.session import shared_dir
 
 from .components import connected_components
+from .words import forget_rows
 
 SHINGLE_WORDS = 3
 SEED = 42
@@ -51,6 +52,7 @@ def fingerprint(text: Column, shingle_words: int = SHINGLE_WORDS) -> Column:
     """The SimHash of each text's word shingles as a bigint; null counts as empty."""
     @F.arrow_udf("bigint")
     def fingerprints(texts: pa.Array) -> pa.Array:
+        forget_rows()
         return pa.array([text_fingerprint(t, shingle_words) for t in texts.to_pylist()], pa.int64())
 
     return fingerprints(text)

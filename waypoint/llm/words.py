@@ -71,3 +71,8 @@ def kept_rows(name: str, make) -> WordRows:
         _kept.clear()
         _kept[name] = make()
     return _kept[name]
+
+
+def forget_rows() -> None:
+    """Free the word table that an earlier model left in this worker."""
+    _kept.clear()
