@@ -41,7 +41,8 @@ def read_table_stream(spark: SparkSession, tables_dir: str, name: str,
                          F.col("_metadata.row_index").alias(ROW_COL))
 
 
-def _run(query) -> None:
+def run_to_end(query) -> None:
+    """Wait until a streaming query has taken in all there is, and pass its error on."""
     query.awaitTermination()
     error = query.exception()
     if error is not None:
@@ -57,8 +58,8 @@ def land_stream(lines: DataFrame, raw_path: str, quarantine_path: str, checkpoin
           .start(raw_path))
     q2 = (bad.writeStream.format("parquet").option("checkpointLocation", f"{checkpoint}/quarantine")
           .trigger(availableNow=True).start(quarantine_path))
-    _run(q1)
-    _run(q2)
+    run_to_end(q1)
+    run_to_end(q2)
 
 
 def stream_land_raw_events(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -85,7 +86,7 @@ def stream_period_tagging(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     for _ in range(2):
         events = vehicle_rows(read_table_stream(spark, tables_dir, t.VEHICLE_FEED))
-        _run(events.writeStream.foreachBatch(write).option("checkpointLocation", f"{work}/checkpoint")
+        run_to_end(events.writeStream.foreachBatch(write).option("checkpointLocation", f"{work}/checkpoint")
              .trigger(availableNow=True).start())
     periods.unpersist()
     return spark.read.parquet(f"{work}/out").drop("batch_id")
@@ -118,7 +119,7 @@ def stream_quality_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     query = (quality_counts(feed).writeStream.outputMode("update").foreachBatch(write)
              .option("checkpointLocation", f"{work}/checkpoint").trigger(availableNow=True)
              .start())
-    _run(query)
+    run_to_end(query)
     return spark.read.parquet(f"{work}/out").select(
         "event_date", "rows", "location_time_mismatches", "vehicle_rows_with_bounds",
         "ignored_entity_rows")
@@ -157,7 +158,7 @@ def stream_vehicle_period_stats(spark: SparkSession, tables_dir: str) -> DataFra
     events = vehicle_rows(read_table_stream(spark, tables_dir, t.VEHICLE_FEED), json_files_only=True)
     query = (events.where(F.col("event") == "update").writeStream.foreachBatch(write).option("checkpointLocation", f"{work}/checkpoint")
              .trigger(availableNow=True).start())
-    _run(query)
+    run_to_end(query)
     periods.unpersist()
     current = endpoints(spark.read.parquet(f"{work}/updates"))
     return current.select(
