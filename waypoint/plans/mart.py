@@ -26,8 +26,12 @@ def vehicle_period_stats(fact: DataFrame) -> DataFrame:
                  F.when(F.col("is_first_op_update"), earliest_first())).alias("first"),
         F.max_by(F.when(F.col("is_last_op_update"), position),
                  F.when(F.col("is_last_op_update"), latest_first())).alias("last"))
-    out = agg.where(F.col("first").isNotNull() & F.col("last").isNotNull())
-    return out.select(
+    return displacements(agg.where(F.col("first").isNotNull() & F.col("last").isNotNull()))
+
+
+def displacements(ends: DataFrame) -> DataFrame:
+    """Mart rows from each vehicle's `first` and `last` update in a period (structs of at, lat and lng)."""
+    return ends.select(
         "vehicle_id", "operating_period_id",
         F.col("first.at").alias("first_op_update_at"),
         F.col("first.lat").alias("first_op_update_latitude"),

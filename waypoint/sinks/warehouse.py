@@ -36,6 +36,7 @@ from pyspark.sql import types as T
 from waypoint.operators.merge import upsert as merge
 from waypoint.schemas import (AUDIT_COLUMN, KEYS, OPERATING_PERIODS, RAW_EVENTS, VEHICLE_EVENTS, VEHICLE_OP_STATS,
                               VEHICLES)
+from waypoint.sources.feeds import FILE_COL, ROW_COL
 
 PERIODS = "operating_periods"
 FACT = "vehicles_events"
@@ -145,14 +146,18 @@ class Warehouse:
             schema = schema.add("part", T.IntegerType())
         return self.spark.read.schema(schema).option("basePath", self.path(table)).parquet(*folders)
 
-    def read(self, table: str, parts: list[str] | None = None) -> DataFrame:
-        """The table's current rows, or those of some parts (none if it was never written)."""
+    def read(self, table: str, parts: list[str] | None = None, placed: bool = False) -> DataFrame:
+        """The table's current rows, or those of some parts (none if it was never written).
+
+        With `placed`, each row comes with its file and its place in it, which tell equal rows apart.
+        """
         schema = with_audit(SCHEMAS[table])
         where = self.stored(table) or Stored()
         wanted = [f for part, f in where.folders.items() if f and (parts is None or part in parts)]
-        found = [self.read_folders(table, wanted).select(*schema.fieldNames())] if wanted else []
+        place = [F.col("_metadata.file_path").alias(FILE_COL), F.col("_metadata.row_index").alias(ROW_COL)] if placed else []
+        found = [self.read_folders(table, wanted).select(*schema.fieldNames(), *place)] if wanted else []
         if where.base:
-            base = self.spark.read.schema(schema).parquet(where.base)
+            base = self.spark.read.schema(schema).parquet(where.base).select(*schema.fieldNames(), *place)
             if where.folders:
                 part = part_of(table)
                 base = base.where(part.isNull() | ~part.isin([part_value(table, p) for p in where.folders]))
@@ -160,7 +165,8 @@ class Warehouse:
                 base = base.where(part_of(table).isin([part_value(table, p) for p in parts]))
             found.append(base)
         if not found:
-            return self.spark.createDataFrame([], schema)
+            return self.spark.createDataFrame([], schema if not placed else T.StructType(
+                [*schema, T.StructField(FILE_COL, T.StringType()), T.StructField(ROW_COL, T.LongType())]))
         return found[0] if len(found) == 1 else found[0].union(found[1])
 
     # ---- writing -----------------------------------------------------------------------
