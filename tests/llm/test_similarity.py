@@ -10,7 +10,7 @@ from waypoint.llm.fixity import differing_records
 from waypoint.llm.onebit import nearest
 from waypoint.llm.simhash import near_copies, near_fingerprints, text_fingerprint
 from waypoint.llm.topk import top_products
-from waypoint.llm import vectors as blocks
+from waypoint.llm import simhash, vectors as blocks
 
 
 def vectors(spark, whole):
@@ -120,3 +120,13 @@ def test_fixity_audit_finds_exactly_the_faults(spark):
     found = differing_records(ours, theirs, range_bytes=2000, fanout=4, levels=3).collect()
     assert {tuple(r) for r in found} == {("one", 1400, "missing"), ("two", 70000, "changed"), (None, 0, "changed"), ("two", 5, "added"), ("three", 0, "added")}
     assert differing_records(ours, ours).count() == 0 and differing_records(ours.where("false"), ours.where("false")).count() == 0
+
+
+def test_long_texts_have_the_same_shingles_in_stretches(monkeypatch):
+    texts = ["", " ", "One", "one  Two", "one two three", "a b\tc\nd e \x1c f \xa0 g h " * 9]
+    for size in (1, 2, 3, 5):
+        whole = [list(simhash.text_shingles(text, size)) for text in texts]
+        monkeypatch.setattr(simhash, "BYTES_AT_ONCE", 4)
+        assert [list(simhash.text_shingles(text, size)) for text in texts] == whole
+        monkeypatch.undo()
+    assert list(simhash.text_shingles("A b c D", 3)) == [b"a b c", b"b c d"]

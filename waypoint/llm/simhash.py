@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import functools
 import itertools
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -32,19 +33,37 @@ MOST_BITS = 3
 SEGMENT_BITS = 16
 MOST_PER_KEY = 1000
 SHINGLES_AT_ONCE = 1 << 16
+BYTES_AT_ONCE = 1 << 18
+GAP = re.compile(rb"[\x20\x09-\x0D]")
+
+
+def text_shingles(text: str | None, shingle_words: int) -> Iterator[bytes]:
+    """The word shingles of a text in order, with A-Z in lower case; a text with fewer words is one shingle.
+
+    Long texts are split a stretch at a time, so their words never lie in memory all at once.
+    """
+    data, at = (text or "").encode("utf-8", "surrogatepass"), 0  # bytes: only A-Z and ASCII white space matter
+    words, short = [], True
+    while at < len(data):
+        gap = GAP.search(data, at + BYTES_AT_ONCE)
+        end = gap.start() if gap else len(data)
+        words += data[at:end].lower().split()
+        at = end
+        if len(words) >= shingle_words:
+            yield from map(b" ".join, zip(*(words[i:] for i in range(shingle_words))))
+            words, short = words[len(words) - shingle_words + 1:], False
+    if short and words:
+        yield b" ".join(words)
 
 
 def text_fingerprint(text: str | None, shingle_words: int = SHINGLE_WORDS) -> int:
     """The 64-bit fingerprint of one text as a signed integer; 0 without words."""
-    words = (text or "").encode("utf-8", "surrogatepass").lower().split()  # bytes: only A-Z and ASCII white space
-    if not words:
-        return 0
-    shingles = map(b" ".join, zip(*(words[i:] for i in range(min(shingle_words, len(words))))))
-    hashes = map(functools.partial(xxhash.xxh64_intdigest, seed=SEED), shingles)
+    hashes = map(functools.partial(xxhash.xxh64_intdigest, seed=SEED), text_shingles(text, shingle_words))
     ones, count = np.zeros(64, np.int64), 0
     while len(some := np.fromiter(itertools.islice(hashes, SHINGLES_AT_ONCE), np.uint64)):
         ones += np.unpackbits(some.view(np.uint8).reshape(-1, 8), axis=1, bitorder="little").sum(0, dtype=np.uint32)
         count += len(some)
+    # Without words, no bit is set in over half of no shingles.
     return int(np.packbits(2 * ones > count, bitorder="little").view(np.int64)[0])
 
 
@@ -53,7 +72,7 @@ def fingerprint(text: Column, shingle_words: int = SHINGLE_WORDS) -> Column:
     @F.arrow_udf("bigint")
     def fingerprints(texts: pa.Array) -> pa.Array:
         forget_rows()
-        return pa.array([text_fingerprint(t, shingle_words) for t in texts.to_pylist()], pa.int64())
+        return pa.array([text_fingerprint(t.as_py(), shingle_words) for t in texts], pa.int64())
 
     return fingerprints(text)
 
