@@ -19,7 +19,7 @@ import sentencepiece
 from pyspark.sql import Column, DataFrame, functions as F
 
 from .samples import labelled_texts
-from .words import WordRows, code_points, kept_rows, substring_hashes
+from .words import WordRows, code_points, in_steps, kept_rows, substring_hashes
 
 UNDETERMINED = "und"
 WORD_START = "▁"
@@ -171,9 +171,8 @@ def language_of(text: Column, model: PieceModel) -> Column:
     @F.arrow_udf("struct<lang: string, score: double>")
     def identify(texts: pa.Array) -> pa.Array:
         words = kept_rows(model.name, lambda: WordRows(model.word_features))
-        found = words.rows(texts.to_pylist())
         names, scores = [], []
-        for rows in found:
+        for rows in (own for some in in_steps(texts) for own in words.rows(some)):
             total = words.table[rows].sum(0, dtype=np.float64)
             if total[-1] == 0 or not model.languages:
                 names.append(UNDETERMINED)

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, functions as F
 
 from .samples import labelled_texts
 from .training import Adam, sigmoid
-from .words import WordRows, code_points, kept_rows, substring_hashes
+from .words import WordRows, code_points, in_steps, kept_rows, substring_hashes
 
 WINDOW, STRIDE = 64, 32
 HIDDEN, ATTENTION, INPUTS = 8, 8, 4
@@ -276,7 +276,7 @@ def toxicity_of(text: Column, model: ToxicityModel) -> Column:
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:
         words = kept_rows(model.name, lambda: WordRows(lambda new: model.projected(model.odds.inputs(new)), MOST_WORDS))
-        rows = words.rows(texts.to_pylist())
-        return pa.array(model.text_scores(words.table, rows) if rows else [], pa.float64())
+        scores = [model.text_scores(words.table, rows) for rows in map(words.rows, in_steps(texts))]
+        return pa.array(np.concatenate(scores) if scores else [], pa.float64())
 
     return score(text)

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
+import pyarrow as pa
 
 MOST_WORDS = 300_000
 MOST_CHARACTERS_PER_WORD = 16
 NEW_WORDS_AT_ONCE = 16_384
+TEXTS_AT_ONCE = 1024
 HASH_BASE = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -20,7 +24,7 @@ class WordRows(dict):
 
     def __init__(self, features, most: int = MOST_WORDS):
         super().__init__()
-        self.features, self.most, self.new, self.table, self.characters = features, most, [], features([]), 0
+        self.features, self.most, self.new, self.table, self.characters = features, most, [], features([]).copy(), 0
 
     def __missing__(self, word: str) -> int:
         self.new.append(word)
@@ -33,14 +37,18 @@ class WordRows(dict):
         if len(self) > self.most or self.characters > MOST_CHARACTERS_PER_WORD * self.most:
             self.clear()
             self.characters = 0
-            self.table = self.table[:0]
+            self.table = self.table[:0].copy()
         found = []
         for text in texts:
             words = (text or "").split()
             found.append(np.fromiter(map(self.__getitem__, words), np.int32, len(words)))
         if self.new:
-            steps = range(0, len(self.new), NEW_WORDS_AT_ONCE)
-            self.table = np.concatenate([self.table, *[self.features(self.new[at:at + NEW_WORDS_AT_ONCE]) for at in steps]])
+            # Grown in place: a copy would take the table's memory twice.
+            first = len(self.table)
+            self.table.resize((first + len(self.new), *self.table.shape[1:]), refcheck=False)
+            for at in range(0, len(self.new), NEW_WORDS_AT_ONCE):
+                made = self.features(self.new[at:at + NEW_WORDS_AT_ONCE])
+                self.table[first + at:first + at + len(made)] = made
             self.new = []
         return found
 
@@ -62,6 +70,12 @@ def substring_hashes(points: np.ndarray, longest: int):
         yield length, hashes
 
 
+def in_steps(texts: pa.Array) -> Iterator[list[str | None]]:
+    """The texts of a batch, some at a time, so that they never lie in Python's memory all at once."""
+    for at in range(0, len(texts), TEXTS_AT_ONCE):
+        yield texts[at:at + TEXTS_AT_ONCE].to_pylist()
+
+
 _kept: dict[str, WordRows] = {}
 
 
