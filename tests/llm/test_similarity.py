@@ -1,6 +1,7 @@
 """Vector searches, near-copies and the fixity audit against brute force, on made-up rows."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -57,6 +58,31 @@ def test_products_above_single_precision(spark):
     assert [tuple(row) for row in found] == [(0, 1, 1, score)]
 
 
+def test_every_block_of_queries_meets_every_block_of_vectors(spark, monkeypatch):
+    # Small partitions are otherwise read together, which hides blocks that were sent to different ones.
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        _, table = vectors(spark, True)
+        queries = table.where("vec_id % 2 = 0")
+
+        def pairs(left, right):
+            return pa.table({"pairs": pa.array([len(left) * len(right)], pa.int64())})
+
+        met = blocks.in_blocks(queries, table, pairs, "pairs bigint", block_rows=64).agg(F.sum("pairs")).first()[0]
+        assert met == queries.count() * table.count()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+
+
+def test_products_above_double_precision(spark):
+    values = [[2.0**29 + i, 2.0**29 - 3 * i, 5.0 * i, 2.0**28] for i in range(60)]
+    table = spark.createDataFrame(list(enumerate(values)), "vec_id long, embedding array<double>")
+    scores = {i: sum(int(a) * int(b) for a, b in zip(values[0], v)) for i, v in enumerate(values) if i}
+    best = sorted(scores, key=lambda i: (-scores[i], i))[:20]
+    found = top_products(table.where("vec_id = 0"), table, 20).orderBy("rank").collect()
+    assert [(r.vec_id, r.score) for r in found] == [(i, scores[i]) for i in best]
+
+
 def test_repeated_vectors_count_once(spark):
     _, table = vectors(spark, False)
     queries = table.where("vec_id % 20 = 0")

@@ -22,6 +22,7 @@ from .vectors import best_rows, in_blocks, matrix, ranked, usable_vectors
 SLICES = 4
 QUERIES_AT_ONCE = 128
 EXACT_IN_DOUBLE = 2.0**53
+NONE = np.iinfo(np.int64).min
 
 
 def _products(queries: np.ndarray, vectors: np.ndarray) -> np.ndarray:
@@ -29,7 +30,7 @@ def _products(queries: np.ndarray, vectors: np.ndarray) -> np.ndarray:
     most = float(np.abs(queries).max(initial=0)) * float(np.abs(vectors).max(initial=0)) * queries.shape[1]
     if most < 2**24:
         return queries.astype(np.float32) @ vectors.astype(np.float32).T
-    return queries @ vectors.T if most < EXACT_IN_DOUBLE else (queries.astype(np.int64) @ vectors.astype(np.int64).T).astype(object)
+    return queries @ vectors.T if most < EXACT_IN_DOUBLE else queries.astype(np.int64) @ vectors.astype(np.int64).T
 
 
 def top_products(queries: DataFrame, vectors: DataFrame, most: int = 20, slices: int = SLICES) -> DataFrame:
@@ -53,29 +54,29 @@ def top_products(queries: DataFrame, vectors: DataFrame, most: int = 20, slices:
                 # One more than asked for, as the query itself may be among them.
                 best = np.concatenate([np.argpartition(-part, most, axis=1)[:, :most + 1] for part in parts], axis=1)
                 best.sort(axis=1)
-                scores = sum(np.take_along_axis(part, best, 1).astype(np.float64) for part in parts)
+                scores = sum(np.take_along_axis(part, best, 1).astype(np.int64) for part in parts)
                 again = np.zeros(best.shape, bool)
                 again[:, 1:] = best[:, 1:] == best[:, :-1]
-                scores[again | (ids[best] == own[:, None])] = -np.inf
+                scores[again | (ids[best] == own[:, None])] = NONE
                 cutoff = np.sort(scores, axis=1)[:, -most]
-                sure = np.isfinite(cutoff)
-                found.append((own[sure], cutoff[sure].astype(np.int64)))
+                sure = cutoff > NONE
+                found.append((own[sure], cutoff[sure]))
         return pa.table({"query_id": np.concatenate([f[0] for f in found]), "cutoff": np.concatenate([f[1] for f in found])})
 
     def entries(left: pa.Table, right: pa.Table) -> pa.Table:
         found = [(np.empty(0, np.int64),) * 3]
         if len(left) and len(right):
             asked, ids, values = left["vec_id"].to_numpy(), right["vec_id"].to_numpy(), matrix(right["embedding"])
-            cutoff = left["cutoff"].cast(pa.float64()).fill_null(-np.inf).to_numpy()
+            cutoff = left["cutoff"].fill_null(NONE).to_numpy()
             for at in range(0, len(asked), QUERIES_AT_ONCE):
                 own, query = asked[at:at + QUERIES_AT_ONCE], matrix(left["embedding"][at:at + QUERIES_AT_ONCE])
                 least = cutoff[at:at + QUERIES_AT_ONCE, None]
                 parts = lists(query, values)
-                share = least / slices
+                share = least // slices
                 # Where a list has no entry for a vector, its partial score is below the share.
-                bound = sum(np.maximum(part, share.astype(part.dtype)) for part in parts)
+                bound = sum(np.maximum(part, share.astype(part.dtype)).astype(np.result_type(part.dtype, np.float32), copy=False) for part in parts)
                 # In single precision, a bound near the cutoff may be rounded down by this much.
-                rounded = np.abs(least) * slices * 2.0**-23
+                rounded = np.abs(least.astype(np.float64)) * slices * 2.0**-23
                 listed = np.logical_or.reduce([part >= share for part in parts])
                 q, v = np.nonzero(listed & (bound >= least - rounded) & (own[:, None] != ids))
                 score = np.einsum("nd,nd->n", query[q].astype(np.int64), values[v].astype(np.int64))

@@ -40,7 +40,8 @@ def in_blocks(queries: DataFrame, vectors: DataFrame, search: Callable[[pa.Table
     parts = {name: max(1, -(-frame.count() // block_rows)) for name, frame in (("q", queries), ("v", vectors))}
 
     def dealt(frame: DataFrame, own: str, other: str) -> DataFrame:
-        block = F.pmod(F.xxhash64("vec_id"), F.lit(parts[own])).alias(own)
+        # An int like the other table's exploded numbers: equal keys of two types can hash to different partitions.
+        block = F.pmod(F.xxhash64("vec_id"), F.lit(parts[own])).cast("int").alias(own)
         return frame.select("*", block, F.explode(F.sequence(F.lit(0), F.lit(parts[other] - 1))).alias(other))
 
     def call(left: pa.Table, right: pa.Table) -> pa.Table:
