@@ -83,6 +83,18 @@ def test_products_above_double_precision(spark):
     assert [(r.vec_id, r.score) for r in found] == [(i, scores[i]) for i in best]
 
 
+@pytest.mark.parametrize("scale", [1e-25, 1e25])
+def test_nearest_at_any_scale(spark, scale):
+    values = np.random.default_rng(3).normal(0, scale, (2000, 32))
+    table = spark.createDataFrame(list(enumerate(values.tolist())), "vec_id long, embedding array<double>")
+    found = nearest(table.where("vec_id % 100 = 0"), table, 20).toPandas()
+    scores = values[::100] @ values.T
+    scores[np.arange(20), np.arange(0, 2000, 100)] = -np.inf
+    best = np.argsort(-scores, axis=1)[:, :20]
+    hits = sum(len(set(found.vec_id[found.query_id == 100 * i]) & set(own)) for i, own in enumerate(best.tolist()))
+    assert hits >= 0.98 * 400
+
+
 def test_repeated_vectors_count_once(spark):
     _, table = vectors(spark, False)
     queries = table.where("vec_id % 20 = 0")

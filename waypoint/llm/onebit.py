@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from .vectors import best_rows, in_blocks, matrix, ranked, usable_vectors
 
 ERROR_DEVIATIONS = 2.5
+ROUNDING = 2.0**-18  # of estimates in single precision, relative to the vectors' lengths
 ROTATION_SEED = 7
 QUERIES_AT_ONCE = 128
 
@@ -71,12 +72,17 @@ def nearest(queries: DataFrame, vectors: DataFrame, most: int = 20) -> DataFrame
             size = values.shape[1]
             bits = np.frombuffer(b"".join(right["code"].to_pylist()), np.uint8).reshape(len(ids), -1)
             signs = np.unpackbits(bits, axis=1, count=size).astype(np.float32) * 2 - 1
+            # Estimates are for queries of length 1 and a longest vector of 1, which single precision holds at any scale.
             length, agreement = right["length"].to_numpy(), right["agreement"].to_numpy()
+            longest = length.max()
+            length = length / longest
             signs *= (length / agreement / np.sqrt(size))[:, None].astype(np.float32)
             spread = (length * np.sqrt(np.maximum(1 / agreement**2 - 1, 0) / max(1, size - 1)) * ERROR_DEVIATIONS).astype(np.float32)
+            spread += (length * ROUNDING).astype(np.float32)
             for at in range(0, len(asked), QUERIES_AT_ONCE):
                 own, query = asked[at:at + QUERIES_AT_ONCE], matrix(left["embedding"][at:at + QUERIES_AT_ONCE])
-                turned = (query @ rotation(size)).astype(np.float32)
+                norm = np.linalg.norm(query, axis=1)[:, None]
+                turned = (query / norm @ rotation(size)).astype(np.float32)
                 estimate = turned @ signs.T
                 estimate[own[:, None] == ids] = -np.inf
                 first = min(2 * most, len(ids))
@@ -84,8 +90,8 @@ def nearest(queries: DataFrame, vectors: DataFrame, most: int = 20) -> DataFrame
                 exact = np.einsum("qd,qcd->qc", query, values[likely])
                 exact[own[:, None] == ids[likely]] = -np.inf
                 to_beat = np.sort(exact, axis=1)[:, -min(most, first)]
-                estimate += np.linalg.norm(query, axis=1)[:, None].astype(np.float32) * spread
-                q, v = np.nonzero((estimate >= to_beat[:, None].astype(np.float32)) & (own[:, None] != ids))
+                estimate += spread
+                q, v = np.nonzero((estimate >= (to_beat[:, None] / norm / longest).astype(np.float32)) & (own[:, None] != ids))
                 score = np.einsum("nd,nd->n", query[q], values[v])
                 keep = best_rows(np.concatenate([q, np.repeat(np.arange(len(own)), first)]),
                                  *(both := (np.concatenate([ids[v], ids[likely].ravel()]), np.concatenate([score, exact.ravel()]))), 2 * most)
