@@ -2,6 +2,7 @@
 
 import hashlib
 import os
+import weakref
 import zlib
 
 import numpy as np
@@ -13,7 +14,8 @@ from tokenizers import Tokenizer
 from waypoint.llm.bpe import PrefixEncoder, bpe_ids, bpe_text, round_trip_digests
 from waypoint.llm.packing import OpenWindows, best_fit, pack_documents
 from waypoint.llm.token_files import read_token_files, write_token_files
-from waypoint.llm.tokens import TextEncoder
+from waypoint.llm.tokens import TextEncoder, encoder
+from waypoint.llm.words import forget_rows, kept_rows
 from waypoint.session import new_work_dir
 
 WORD, BYTE = (os.path.join(os.environ["TOKENIZER_DIR"], name) for name in ("word_bpe_49k.json", "byte_bpe_50k.json"))
@@ -107,3 +109,18 @@ def test_token_files_give_back_every_document(spark):
     empty = new_work_dir(spark, "no-tokens")
     write_token_files(documents(spark, []), BYTE, empty, end_id=0)
     assert read_token_files(spark, empty).count() == 0
+
+
+def test_a_worker_keeps_one_word_table():
+    class Table(dict):
+        def __init__(self):
+            self.make = self.items  # refers back to the table, as an encoder's functions do
+
+    first = weakref.ref(kept_rows("first", Table))
+    assert kept_rows("first", Table) is first()
+    encoder(WORD)
+    assert first() is None
+    second = weakref.ref(encoder(WORD))
+    kept_rows("third", Table)
+    assert second() is None
+    forget_rows()

@@ -7,12 +7,13 @@ therefore its words' ids in order, and each distinct word is encoded once per wo
 
 from __future__ import annotations
 
-import functools
 import re
 import struct
 
 from tokenizers import Tokenizer
 
+from .words import kept_rows
+
 MOST_CACHED = 400_000
 MOST_IDS_CACHED = 600_000  # ids alone are small
 # str.split() treats these four control characters as white space; the tokenizers do not.
@@ -113,7 +114,6 @@ class TextEncoder:
         return self.join(self.values(text))
 
 
-@functools.lru_cache(maxsize=2)
 def encoder(path: str) -> TextEncoder:
-    """One encoder per tokenizer file and Python worker, kept between tasks."""
-    return TextEncoder(path, most_cached=MOST_IDS_CACHED)
+    """The encoder of a tokenizer file, kept between tasks until the worker needs another word table."""
+    return kept_rows(path, lambda: TextEncoder(path, most_cached=MOST_IDS_CACHED))

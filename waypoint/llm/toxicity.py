@@ -133,15 +133,15 @@ class ToxicityModel:
         """What a word adds to the gates, for both reading directions."""
         return np.concatenate([inputs @ self.weights[f"{way}_in"] + self.weights[f"{way}_bias"] for way in ("ahead", "back")], axis=1)
 
-    def read(self, way: str, words: np.ndarray, there: np.ndarray, keep: list | None = None) -> np.ndarray:
-        """States after each word in one direction; `words` are projections by place and window."""
+    def read(self, way: str, table: np.ndarray, words: np.ndarray, there: np.ndarray, keep: list | None = None) -> np.ndarray:
+        """States after each word in one direction; `words` are rows of the projections in `table`, by place and window."""
         state, weight = np.zeros((words.shape[1], HIDDEN), np.float32), self.weights[f"{way}_state"]
         states = np.empty((len(words), words.shape[1], HIDDEN), np.float32)
         for t in range(len(words)) if way == "ahead" else range(len(words) - 1, -1, -1):
-            before, held = state, state @ weight
-            gates = sigmoid(words[t, :, :2 * HIDDEN] + held[:, :2 * HIDDEN])
+            before, held, word = state, state @ weight, table[words[t]]
+            gates = sigmoid(word[:, :2 * HIDDEN] + held[:, :2 * HIDDEN])
             update, reset = gates[:, :HIDDEN], gates[:, HIDDEN:]
-            fresh = np.tanh(words[t, :, 2 * HIDDEN:] + reset * held[:, 2 * HIDDEN:])
+            fresh = np.tanh(word[:, 2 * HIDDEN:] + reset * held[:, 2 * HIDDEN:])
             state = states[t] = (before + update * (fresh - before)) * there[t]
             if keep is not None:
                 keep.append((t, before, held[:, 2 * HIDDEN:], update, reset, fresh))
@@ -150,9 +150,9 @@ class ToxicityModel:
     def forward(self, table: np.ndarray, words: np.ndarray, sizes: np.ndarray, keep: dict | None = None) -> np.ndarray:
         """The score of each window, given all words' projections and the windows' word rows."""
         there = (np.arange(WINDOW)[:, None] < sizes)[:, :, None].astype(np.float32)
-        projected = table[words.T] if len(table) else np.zeros((WINDOW, len(words), 6 * HIDDEN), np.float32)
+        table = table if len(table) else np.zeros((1, 6 * HIDDEN), np.float32)
         steps = {way: None if keep is None else [] for way in ("ahead", "back")}
-        states = np.concatenate([self.read(way, projected[:, :, i * 3 * HIDDEN:(i + 1) * 3 * HIDDEN], there, steps[way])
+        states = np.concatenate([self.read(way, table[:, i * 3 * HIDDEN:(i + 1) * 3 * HIDDEN], words.T, there, steps[way])
                                  for i, way in enumerate(steps)], axis=2)
         seen = np.tanh(states @ self.weights["attend"])
         weight = np.exp(seen @ self.weights["attention"]) * there[:, :, 0]
@@ -196,12 +196,15 @@ class ToxicityModel:
             scores.append(self.forward(table, np.arange(len(table)).reshape(-1, WINDOW), sizes[at:at + WINDOWS_AT_ONCE], keep))
         return np.concatenate(scores)
 
-    def text_scores(self, table: np.ndarray, rows: list[np.ndarray]) -> np.ndarray:
-        """The highest window score of each text."""
+    def text_scores(self, inputs: np.ndarray, rows: list[np.ndarray]) -> np.ndarray:
+        """The highest window score of each text, given all words' numbers and the texts' word rows."""
         words, sizes, text = windows(rows)
-        scores = np.concatenate([self.forward(table, words[at:at + WINDOWS_AT_ONCE], sizes[at:at + WINDOWS_AT_ONCE])
-                                 for at in range(0, len(words), WINDOWS_AT_ONCE)])
-        return np.maximum.reduceat(scores, np.searchsorted(text, np.arange(len(rows))))
+        inputs, scores = inputs if len(inputs) else np.zeros((1, INPUTS), np.float32), []
+        for at in range(0, len(words), WINDOWS_AT_ONCE):
+            # Projections are twelve times as large as the numbers, so only those of these windows' words are held.
+            own, place = np.unique(words[at:at + WINDOWS_AT_ONCE], return_inverse=True)
+            scores.append(self.forward(self.projected(inputs[own]), place.reshape(-1, WINDOW), sizes[at:at + WINDOWS_AT_ONCE]))
+        return np.maximum.reduceat(np.concatenate(scores), np.searchsorted(text, np.arange(len(rows))))
 
 
 def highest(text: np.ndarray, score: np.ndarray) -> np.ndarray:
@@ -275,7 +278,7 @@ def toxicity_of(text: Column, model: ToxicityModel) -> Column:
     """The toxicity of each text from 0 to 1; null counts as empty."""
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:
-        words = kept_rows(model.name, lambda: WordRows(lambda new: model.projected(model.odds.inputs(new)), MOST_WORDS))
+        words = kept_rows(model.name, lambda: WordRows(model.odds.inputs, MOST_WORDS))
         scores = [model.text_scores(words.table, rows) for rows in map(words.rows, in_steps(texts))]
         return pa.array(np.concatenate(scores) if scores else [], pa.float64())
 

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import gc
+from collections.abc import Callable, Iterator
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
@@ -76,17 +78,19 @@ def in_steps(texts: pa.Array) -> Iterator[list[str | None]]:
         yield texts[at:at + TEXTS_AT_ONCE].to_pylist()
 
 
-_kept: dict[str, WordRows] = {}
+_kept: dict[str, Any] = {}
 
 
-def kept_rows(name: str, make) -> WordRows:
-    """The word table of the model `name`, made when this worker first needs it. A worker keeps one model's."""
+def kept_rows(name: str, make: Callable[[], Any]) -> Any:
+    """The word table of the model or tokenizer `name`, made when this worker first needs it. A worker keeps one."""
     if name not in _kept:
-        _kept.clear()
+        forget_rows()
         _kept[name] = make()
     return _kept[name]
 
 
 def forget_rows() -> None:
-    """Free the word table that an earlier model left in this worker."""
-    _kept.clear()
+    """Free the word table that an earlier model or tokenizer left in this worker."""
+    if _kept:
+        _kept.clear()
+        gc.collect()  # tables whose functions refer back to them
